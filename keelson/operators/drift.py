@@ -117,7 +117,14 @@ def psi_table(
     base_bins = binned_counts(base, cuts, by).filter(F.col("bin").isNotNull()).select(
         *by, "bin", F.col("n").alias("nb")
     )
-    batch_binned = binned_counts(batch, cuts, by, bk)
+    return psi_from_batch_bins(base_bins, cuts, binned_counts(batch, cuts, by, bk), by, bk)
+
+
+def psi_from_batch_bins(base_bins: DataFrame, cuts: DataFrame, batch_binned: DataFrame, by: Sequence[str],
+                        batch_keys: Sequence[str] = ()) -> DataFrame:
+    """PSI from baseline bin counts ``(by, bin, nb)`` and batch counts
+    ``(by, batch_keys, bin, in_range, n)`` (bin NULL when out of range)."""
+    by, bk = list(by), list(batch_keys)
     batch_tot = batch_binned.groupBy(*by, *bk).agg(
         F.sum("n").alias("n_batch"),
         F.sum(F.when(~F.col("in_range"), F.col("n")).otherwise(0)).alias("n_out_of_range"),
@@ -148,6 +155,12 @@ def psi_table(
     )
 
 
+def bin_column(value: str = "value", cuts: str = "cuts", n_cuts: str = "n_cuts"):
+    """(bin, in_range) expressions for a value against its group's cuts."""
+    in_range, b = _bin_of(value, cuts)
+    return F.when(in_range & (F.col(n_cuts) >= 3), b), in_range
+
+
 # ----------------------------------------------------------------------------- KS and W1
 
 
@@ -332,3 +345,7 @@ def drift_decision(per_feature: DataFrame, by: Sequence[str], ks_threshold=KS_TH
             (F.col("ks_mean") >= F.lit(ks_threshold)) | (F.col("psi_mean") >= F.lit(psi_threshold)),
         )
     )
+
+
+def is_number_col(c: str):
+    return is_number(c)
