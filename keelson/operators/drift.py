@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.functions.exprs import FEATURES, is_number
-from keelson.operators.ranks import DEFAULT_BUCKETS, exact_quantiles, quantiles_from_totals, running_totals
+from keelson.operators.ranks import exact_quantiles, quantiles_from_totals, running_totals
 
 KS_THRESHOLD = 0.15
 PSI_THRESHOLD = 0.25
@@ -57,7 +57,7 @@ def is_baseline(ts_col: str, cutoff: str):
 # ----------------------------------------------------------------------------- cuts and bins
 
 
-def quantile_cuts(base: DataFrame, by: Sequence[str], bins: int = 10, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def quantile_cuts(base: DataFrame, by: Sequence[str], bins: int = 10, n_buckets: int | None = None) -> DataFrame:
     """Per group, ``n_base`` and the distinct baseline quantile cuts at k / bins, ascending."""
     q = exact_quantiles(base, by, "value", "n", [(k, bins) for k in range(bins + 1)], n_buckets=n_buckets)
     cuts = F.array_distinct(F.col("_q"))
@@ -123,35 +123,41 @@ def psi_table(
 def psi_from_batch_bins(base_bins: DataFrame, cuts: DataFrame, batch_binned: DataFrame, by: Sequence[str],
                         batch_keys: Sequence[str] = ()) -> DataFrame:
     """PSI from baseline bin counts ``(by, bin, nb)`` and batch counts
-    ``(by, batch_keys, bin, in_range, n)`` (bin NULL when out of range)."""
+    ``(by, batch_keys, bin, in_range, n)`` (bin NULL when out of range).
+
+    Each side's bins (at most ``bins`` per group) are folded into a small map per
+    group, and the PSI terms are summed over the group's bin numbers in one expression,
+    so the baseline is joined once per batch group rather than once per bin.
+    """
     by, bk = list(by), list(batch_keys)
-    batch_tot = batch_binned.groupBy(*by, *bk).agg(
+    base_map = base_bins.groupBy(*by).agg(
+        F.map_from_entries(F.collect_list(F.struct("bin", "nb"))).alias("_bm"), F.sum("nb").alias("_tb")
+    )
+    batch_map = batch_binned.groupBy(*by, *bk).agg(
+        F.map_from_entries(F.collect_list(F.when(F.col("bin").isNotNull(), F.struct("bin", "n")))).alias("_am"),
         F.sum("n").alias("n_batch"),
         F.sum(F.when(~F.col("in_range"), F.col("n")).otherwise(0)).alias("n_out_of_range"),
+        F.sum(F.when(F.col("bin").isNotNull(), F.col("n")).otherwise(0)).alias("_ta"),
     )
-    batch_bins = batch_binned.filter(F.col("bin").isNotNull()).select(*by, *bk, "bin", F.col("n").alias("na"))
-    groups = batch_tot.join(cuts.select(*by, "n_base", "n_cuts"), by)
-    slots = groups.filter(F.col("n_cuts") >= 3).select(
-        *by, *bk, F.explode(F.sequence(F.lit(0), F.col("n_cuts") - 2)).alias("bin")
-    )
-    filled = (
-        slots.join(base_bins, by + ["bin"], "left")
-        .join(batch_bins, by + bk + ["bin"], "left")
-        .fillna(0, ["nb", "na"])
-    )
-    w = Window.partitionBy(*by, *bk)
-    e = F.greatest(F.col("nb") / F.greatest(F.sum("nb").over(w), F.lit(1)), F.lit(SHARE_FLOOR))
-    a = F.greatest(F.col("na") / F.greatest(F.sum("na").over(w), F.lit(1)), F.lit(SHARE_FLOOR))
-    terms = filled.select(*by, *bk, ((a - e) * F.log(a / e)).alias("term"))
-    sums = terms.groupBy(*by, *bk).agg(F.sum("term").alias("_psi"))
-    return groups.join(sums, by + bk, "left").select(
+    j = batch_map.join(cuts.select(*by, "n_base", "n_cuts"), by).join(base_map, by, "left")
+    tb = F.greatest(F.coalesce(F.col("_tb"), F.lit(0)), F.lit(1)).cast("double")
+    ta = F.greatest(F.col("_ta"), F.lit(1)).cast("double")
+
+    def term(acc, k):
+        e = F.greatest(F.coalesce(F.element_at(F.col("_bm"), k), F.lit(0)) / tb, F.lit(SHARE_FLOOR))
+        a = F.greatest(F.coalesce(F.element_at(F.col("_am"), k), F.lit(0)) / ta, F.lit(SHARE_FLOOR))
+        return acc + (a - e) * F.log(a / e)
+
+    bins = F.sequence(F.lit(0), F.greatest(F.col("n_cuts") - 2, F.lit(0)))
+    psi = F.aggregate(bins, F.lit(0.0), term)
+    return j.select(
         *by,
         *bk,
         F.col("n_base").cast("long"),
         F.col("n_batch").cast("long"),
         (F.col("n_cuts") - 1).cast("int").alias("n_bins"),
         F.col("n_out_of_range").cast("long"),
-        F.when(F.col("n_cuts") < 3, F.lit(0.0)).otherwise(F.coalesce("_psi", F.lit(0.0))).alias("psi"),
+        F.when(F.col("n_cuts") < 3, F.lit(0.0)).otherwise(psi).alias("psi"),
     )
 
 
@@ -169,7 +175,7 @@ def ks_table(
     batch: DataFrame,
     by: Sequence[str],
     batch_keys: Sequence[str] = (),
-    n_buckets: int = DEFAULT_BUCKETS,
+    n_buckets: int | None = None,
 ) -> DataFrame:
     """Two-sample KS distance per (by, batch_keys) group where both sides have values.
 
@@ -208,7 +214,7 @@ def ks_table(
     )
 
 
-def wasserstein_table(base: DataFrame, batch: DataFrame, by: Sequence[str], n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def wasserstein_table(base: DataFrame, batch: DataFrame, by: Sequence[str], n_buckets: int | None = None) -> DataFrame:
     """First Wasserstein distance per group: sum over consecutive distinct values of
     |F_base - F_batch| times the gap. Returns ``by, n_base, n_batch, w1``."""
     by = list(by)
@@ -254,7 +260,7 @@ def joint_counts(base: DataFrame, batch: DataFrame, by: Sequence[str]) -> DataFr
     )
 
 
-def joint_cdf(both: DataFrame, by: Sequence[str], with_next: bool = False, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def joint_cdf(both: DataFrame, by: Sequence[str], with_next: bool = False, n_buckets: int | None = None) -> DataFrame:
     """Both empirical distribution functions at every distinct value, in one ordered pass:
     ``cum_nb``, ``cum_na`` (counts at or below the value) and totals ``tot_nb``, ``tot_na``."""
     return running_totals(both, by, ["value"], ["nb", "na"], n_buckets=n_buckets, with_next=with_next)
@@ -292,34 +298,44 @@ def cuts_from_cdf(cdf: DataFrame, by: Sequence[str], bins: int = 10) -> DataFram
 
 
 def joint_bins(both: DataFrame, cuts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Baseline and batch counts per bin; out-of-range values get bin NULL and ``in_range`` false."""
-    j = both.join(cuts.select(*by, "cuts", "n_cuts"), list(by))
+    """Baseline and batch counts per bin; out-of-range values get bin NULL and ``in_range`` false.
+    Carries ``n_base`` and ``n_cuts`` of the group."""
+    j = both.join(cuts.select(*by, "n_base", "cuts", "n_cuts"), list(by))
     in_range, b = _bin_of()
     return j.groupBy(
-        *by, F.when(in_range & (F.col("n_cuts") >= 3), b).alias("bin"), in_range.alias("in_range")
+        *by, "n_base", "n_cuts", F.when(in_range & (F.col("n_cuts") >= 3), b).alias("bin"), in_range.alias("in_range")
     ).agg(F.sum("nb").alias("nb"), F.sum("na").alias("na"))
 
 
-def psi_from_bins(binned: DataFrame, cuts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """PSI per group with values on both sides, from :func:`joint_bins`."""
+def psi_from_bins(binned: DataFrame, cuts: DataFrame | None, by: Sequence[str]) -> DataFrame:
+    """PSI per group with values on both sides, from :func:`joint_bins`.
+
+    A bin empty on both sides adds (1e-6 - 1e-6) ln 1 = 0, so only bins holding values
+    matter; a group has at most ``bins`` of them plus its out-of-range counts, which are
+    folded in one small aggregate per group.
+    """
     by = list(by)
-    tot = binned.groupBy(*by).agg(
+    per = binned.groupBy(*by).agg(
+        F.first("n_base").alias("n_base"), F.first("n_cuts").alias("n_cuts"),
         F.sum("nb").alias("_nb"), F.sum("na").alias("n_batch"),
         F.sum(F.when(~F.col("in_range"), F.col("na")).otherwise(0)).alias("n_out_of_range"),
+        F.sum(F.when(F.col("bin").isNotNull(), F.col("nb")).otherwise(0)).alias("_tb"),
+        F.sum(F.when(F.col("bin").isNotNull(), F.col("na")).otherwise(0)).alias("_ta"),
+        F.collect_list(F.when(F.col("bin").isNotNull(), F.struct("nb", "na"))).alias("_bins"),
     ).filter((F.col("_nb") > 0) & (F.col("n_batch") > 0))
-    groups = tot.join(cuts.select(*by, "n_base", "n_cuts"), by)
-    slots = groups.filter(F.col("n_cuts") >= 3).select(*by, F.explode(F.sequence(F.lit(0), F.col("n_cuts") - 2)).alias("bin"))
-    filled = slots.join(binned.filter(F.col("bin").isNotNull()).select(*by, "bin", "nb", "na"), by + ["bin"], "left").fillna(
-        0, ["nb", "na"]
-    )
-    w = Window.partitionBy(*by)
-    e = F.greatest(F.col("nb") / F.greatest(F.sum("nb").over(w), F.lit(1)), F.lit(SHARE_FLOOR))
-    a = F.greatest(F.col("na") / F.greatest(F.sum("na").over(w), F.lit(1)), F.lit(SHARE_FLOOR))
-    sums = filled.select(*by, ((a - e) * F.log(a / e)).alias("term")).groupBy(*by).agg(F.sum("term").alias("_psi"))
-    return groups.join(sums, by, "left").select(
+    tb = F.greatest(F.col("_tb"), F.lit(1)).cast("double")
+    ta = F.greatest(F.col("_ta"), F.lit(1)).cast("double")
+
+    def term(acc, x):
+        e = F.greatest(x["nb"] / tb, F.lit(SHARE_FLOOR))
+        a = F.greatest(x["na"] / ta, F.lit(SHARE_FLOOR))
+        return acc + (a - e) * F.log(a / e)
+
+    psi = F.aggregate("_bins", F.lit(0.0), term)
+    return per.select(
         *by, F.col("n_base").cast("long"), F.col("n_batch").cast("long"),
         (F.col("n_cuts") - 1).cast("int").alias("n_bins"), F.col("n_out_of_range").cast("long"),
-        F.when(F.col("n_cuts") < 3, F.lit(0.0)).otherwise(F.coalesce("_psi", F.lit(0.0))).alias("psi"),
+        F.when(F.col("n_cuts") < 3, F.lit(0.0)).otherwise(psi).alias("psi"),
     )
 
 

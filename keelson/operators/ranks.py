@@ -16,6 +16,34 @@ from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 64
 DEFAULT_ACCURACY = 10_000
+#: Inputs smaller than this (in bytes on disk) cannot hold a group too large for one
+#: task, so their groups are ranked by one ordered window each.
+SMALL_INPUT_CONF = "spark.keelson.singleTaskGroupBytes"
+SMALL_INPUT_DEFAULT = 64 * 1024 * 1024
+
+
+def input_bytes(df: DataFrame) -> int:
+    """Total size of the files ``df`` reads (0 for data built in memory)."""
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    try:
+        files = df.inputFiles()
+    except Exception:
+        return 1 << 62
+    for f in files:
+        p = jvm.org.apache.hadoop.fs.Path(f)
+        total += p.getFileSystem(conf).getFileStatus(p).getLen()
+    return total
+
+
+def buckets_for(df: DataFrame, n_buckets: int | None) -> int:
+    """``n_buckets`` when given; otherwise 1 for inputs below the size limit, else the default."""
+    if n_buckets is not None:
+        return n_buckets
+    limit = int(df.sparkSession.conf.get(SMALL_INPUT_CONF, str(SMALL_INPUT_DEFAULT)))
+    return 1 if input_bytes(df) < limit else DEFAULT_BUCKETS
 
 
 def _range_splits(df: DataFrame, by: Sequence[str], key: str, n_buckets: int, accuracy: int) -> DataFrame:
@@ -53,7 +81,7 @@ def running_totals(
     by: Sequence[str],
     order: Sequence[str],
     sums: Sequence[str],
-    n_buckets: int = DEFAULT_BUCKETS,
+    n_buckets: int | None = None,
     accuracy: int = DEFAULT_ACCURACY,
     with_next: bool = False,
     prefix: str = "cum_",
@@ -65,9 +93,23 @@ def running_totals(
     step together. ``by`` columns must not be NULL. Adds ``cum_<s>`` and the group
     total ``tot_<s>`` for every summed column; with ``with_next``, ``_next`` holds the
     next row's ``order[0]`` in the group (NULL for the last).
+
+    ``n_buckets`` None chooses by input size (see :func:`buckets_for`); 1 ranks each
+    group in one ordered window.
     """
     by = list(by)
     key = order[0]
+    n_buckets = buckets_for(df, n_buckets)
+    if n_buckets <= 1:
+        w = Window.partitionBy(*by).orderBy(*order)
+        upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        cols = [F.col(c) for c in df.columns]
+        cols += [F.sum(s).over(upto).alias(prefix + s) for s in sums]
+        cols += [F.sum(s).over(whole).alias(f"tot_{s}") for s in sums]
+        if with_next:
+            cols.append(F.lead(key).over(w).alias("_next"))
+        return df.select(*cols)
     b = with_range_bucket(df, by, key, n_buckets, accuracy)
     totals = b.groupBy(*by, "_bucket").agg(
         *[F.sum(s).alias(f"_t_{s}") for s in sums], F.min(key).alias("_bmin")
@@ -97,7 +139,7 @@ def row_numbers(
     by: Sequence[str],
     order: Sequence[str],
     name: str = "row_num",
-    n_buckets: int = DEFAULT_BUCKETS,
+    n_buckets: int | None = None,
 ) -> DataFrame:
     """0-based position of each row within its ``by`` group, in ``order`` (which must be unique)."""
     one = "_one"
@@ -156,7 +198,7 @@ def exact_quantiles(
     value: str,
     count: str,
     fractions: Sequence[tuple[int, int]],
-    n_buckets: int = DEFAULT_BUCKETS,
+    n_buckets: int | None = None,
 ) -> DataFrame:
     """Interpolated quantiles (see :func:`quantiles_from_totals`) from one row per
     (group, distinct value) with its count."""

@@ -219,3 +219,27 @@ def run_shift_features(spark, root):
 def run_drift_check_summary(spark, root):
     """The per-model drift decision alone, without recording the run."""
     return drift_check(_labelled(spark, root))
+
+
+def drift_report(labelled: DataFrame, cutoff: str = D.DEFAULT_CUTOFF) -> DataFrame:
+    """Per model and feature, the test the report preset chooses, its score and flag."""
+    from keelson.operators.report import drift_report as report
+
+    _, base, batch, _ = side_counts(labelled, cutoff)
+    return report(base, batch, ["model"])
+
+
+def run_drift_report(spark, root):
+    return drift_report(_labelled(spark, root))
+
+
+def run_column_profile(spark, root):
+    from keelson.operators.profile import column_profile
+
+    return column_profile(distinct_rows(_labelled(spark, root)))
+
+
+def run_approx_column_profile(spark, root):
+    from keelson.operators.profile import approx_column_profile
+
+    return approx_column_profile(distinct_rows(_labelled(spark, root)))
