@@ -321,7 +321,7 @@ def psi_from_bins(binned: DataFrame, cuts: DataFrame | None, by: Sequence[str])
         F.sum(F.when(~F.col("in_range"), F.col("na")).otherwise(0)).alias("n_out_of_range"),
         F.sum(F.when(F.col("bin").isNotNull(), F.col("nb")).otherwise(0)).alias("_tb"),
         F.sum(F.when(F.col("bin").isNotNull(), F.col("na")).otherwise(0)).alias("_ta"),
-        F.collect_list(F.when(F.col("bin").isNotNull(), F.struct("nb", "na"))).alias("_bins"),
+        F.array_sort(F.collect_list(F.when(F.col("bin").isNotNull(), F.struct("bin", "nb", "na")))).alias("_bins"),
     ).filter((F.col("_nb") > 0) & (F.col("n_batch") > 0))
     tb = F.greatest(F.col("_tb"), F.lit(1)).cast("double")
     ta = F.greatest(F.col("_ta"), F.lit(1)).cast("double")

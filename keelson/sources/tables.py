@@ -18,7 +18,11 @@ WORKSPACE_CONF = "spark.keelson.workspace"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
+    """``<root>/<name>.parquet`` (a file or a folder), or a folder ``<root>/<name>``."""
+    path = os.path.join(root, f"{name}.parquet")
+    if not _exists(spark, path) and _exists(spark, os.path.join(root, name)):
+        path = os.path.join(root, name)
+    return spark.read.parquet(path)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

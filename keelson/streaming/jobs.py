@@ -253,30 +253,33 @@ def run_stream_drift(spark: SparkSession, root: str, base: str | None = None, ma
 # ----------------------------------------------------------------------------- rollout
 
 
-TICK_STATE = "ts array<timestamp>, model array<string>, version array<int>, promote_ok array<boolean>, " \
-             "stable array<boolean>, approved array<boolean>"
+TICK_STATE = ("ts array<timestamp>, model array<string>, version array<int>, promote_ok array<boolean>, "
+              "stable array<boolean>, approved array<boolean>, done boolean")
+TICK_COLUMNS = ["ts", "model", "version", "promote_ok", "stable", "approved"]
 
 
 def _track(key, frames, state):
-    """Keeps a rollout's ticks (bounded by its duration) and re-derives its outcome."""
+    """Keeps an undecided rollout's ticks (bounded by its duration) and re-derives its
+    outcome; once decided, only a marker stays, so later ticks change nothing."""
     rid = key[0]
-    cols = ["ts", "model", "version", "promote_ok", "stable", "approved"]
-    parts = [f[cols] for f in frames]
+    if state.exists and state.get[-1]:
+        return
+    parts = [f[TICK_COLUMNS] for f in frames]
     if state.exists:
         old = state.get
-        parts.insert(0, pd.DataFrame({c: list(old[i]) for i, c in enumerate(cols)}))
+        parts.insert(0, pd.DataFrame({c: list(old[i]) for i, c in enumerate(TICK_COLUMNS)}))
     ticks = pd.concat(parts, ignore_index=True)
     ticks["ts"] = pd.to_datetime(ticks["ts"], utc=True)
     ticks = ticks.drop_duplicates(subset=["ts"]).sort_values("ts", kind="stable")
     st = replay(rid, ticks)
-    if st.state == "in_progress":
-        state.update(tuple(ticks[c].tolist() for c in cols))
+    done = st.state != "in_progress"
+    if done:
+        state.update(([], [], [], [], [], [], True))
     else:
-        state.remove()
-    row = result_row(rid, st)
-    out = pd.DataFrame([row])
+        state.update(tuple(ticks[c].tolist() for c in TICK_COLUMNS) + (False,))
+    out = pd.DataFrame([result_row(rid, st)])
     out["decided_ts"] = pd.to_datetime(out["decided_ts"], utc=True)
-    out["n_ticks"] = len(ticks)
+    out["n_ticks"] = len(ticks) + (1_000_000 if done else 0)
     yield out
 
 
