@@ -243,3 +243,96 @@ def run_approx_column_profile(spark, root):
     from keelson.operators.profile import approx_column_profile
 
     return approx_column_profile(distinct_rows(_labelled(spark, root)))
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# NaN is recognised through its text form: DuckDB may fold isnan() to false from
+# Parquet statistics, which do not record NaN.
+# DuckDB SQL over the same tables, stating what each job returns with the default
+# cutoff and 10 bins.
+
+_F = ", ".join(FEATURES)
+_SIDES = f"""
+    d AS (SELECT DISTINCT * FROM labelled_rows),
+    long AS (
+        UNPIVOT (SELECT row_id, model, observed_ts < TIMESTAMPTZ '2026-11-24 00:00:00+00' AS base, {_F} FROM d)
+        ON {_F} INTO NAME feature VALUE value
+    ),
+    v AS (SELECT model, feature, base, value FROM long WHERE value IS NOT NULL AND NOT (lower(value::VARCHAR) LIKE '%nan%'))"""
+
+_CUTS = """
+    q AS (SELECT model, feature, count(*) AS n, list(value ORDER BY value) AS vs FROM v WHERE base GROUP BY ALL),
+    cuts AS (
+        SELECT model, feature, n AS n_base, list_sort(list_distinct([""" + ", ".join(
+    f"vs[(n - 1) * {k} // 10 + 1] + ((n - 1) * {k} % 10) / 10 * (vs[least((n - 1) * {k} // 10 + 1, n - 1) + 1] - vs[(n - 1) * {k} // 10 + 1])"
+    for k in range(11)) + """])) AS cuts
+        FROM q
+    )"""
+
+BASELINE_CUTS_SQL = f"""
+WITH {_SIDES},{_CUTS}
+SELECT model, feature, n_base, len(cuts)::INTEGER AS n_cuts, cuts FROM cuts
+"""
+
+_KS = """
+    c AS (SELECT model, feature, value, count(*) FILTER (base) AS nb, count(*) FILTER (NOT base) AS na FROM v GROUP BY ALL),
+    cdf AS (
+        SELECT *, sum(nb) OVER w AS cb, sum(na) OVER w AS ca,
+               sum(nb) OVER (PARTITION BY model, feature) AS tb, sum(na) OVER (PARTITION BY model, feature) AS ta
+        FROM c WINDOW w AS (PARTITION BY model, feature ORDER BY value ROWS UNBOUNDED PRECEDING)
+    ),
+    ks AS (
+        SELECT model, feature, max(tb)::BIGINT AS n_base, max(ta)::BIGINT AS n_batch, max(abs(cb / tb - ca / ta)) AS ks
+        FROM cdf WHERE tb > 0 AND ta > 0 GROUP BY ALL
+    )"""
+
+KS_BY_FEATURE_SQL = f"""
+WITH {_SIDES},{_KS}
+SELECT * FROM ks
+"""
+
+_PSI = """
+    b AS (SELECT v.model, v.feature, v.base, v.value, cuts, len(cuts) AS m FROM v JOIN cuts USING (model, feature)),
+    binned AS (
+        SELECT model, feature, base, CASE WHEN m >= 3 AND value >= cuts[1] AND value <= cuts[m]
+                                          THEN len(list_filter(cuts[2:m - 1], lambda x: x <= value)) END AS bin
+        FROM b
+    ),
+    counts AS (SELECT model, feature, bin, count(*) FILTER (base) AS nb, count(*) FILTER (NOT base) AS na
+               FROM binned WHERE bin IS NOT NULL GROUP BY ALL),
+    tot AS (SELECT model, feature, sum(nb) AS tb, sum(na) AS ta FROM counts GROUP BY ALL),
+    terms AS (
+        SELECT model, feature,
+               (greatest(na / greatest(ta, 1), 1e-6) - greatest(nb / greatest(tb, 1), 1e-6))
+               * ln(greatest(na / greatest(ta, 1), 1e-6) / greatest(nb / greatest(tb, 1), 1e-6)) AS t
+        FROM counts JOIN tot USING (model, feature)
+    ),
+    sides AS (
+        SELECT model, feature, count(*) FILTER (base) AS n_base, count(*) FILTER (NOT base) AS n_batch,
+               count(*) FILTER (NOT base AND (value < cuts[1] OR value > cuts[m])) AS n_out_of_range, max(m) AS m
+        FROM b GROUP BY ALL
+    ),
+    psi AS (
+        SELECT s.model, s.feature, s.n_base, s.n_batch, (s.m - 1)::INTEGER AS n_bins, s.n_out_of_range,
+               CASE WHEN s.m < 3 THEN 0.0 ELSE coalesce(sum(t.t), 0.0) END AS psi
+        FROM sides s LEFT JOIN terms t USING (model, feature)
+        WHERE s.n_base > 0 AND s.n_batch > 0
+        GROUP BY s.model, s.feature, s.n_base, s.n_batch, s.m, s.n_out_of_range
+    )"""
+
+PSI_BY_FEATURE_SQL = f"""
+WITH {_SIDES},{_CUTS},{_PSI}
+SELECT * FROM psi
+"""
+
+DRIFT_CHECK_SQL = f"""
+WITH {_SIDES},{_CUTS},{_PSI},{_KS},
+rows AS (SELECT model, count(*) FILTER (observed_ts < TIMESTAMPTZ '2026-11-24 00:00:00+00') AS n_base,
+                count(*) FILTER (observed_ts >= TIMESTAMPTZ '2026-11-24 00:00:00+00') AS n_batch
+         FROM d GROUP BY model),
+means AS (SELECT model, avg(ks) AS ks_mean, avg(psi) AS psi_mean FROM ks JOIN psi USING (model, feature) GROUP BY model)
+SELECT r.model, r.n_base, r.n_batch, m.ks_mean, m.psi_mean,
+       coalesce(m.ks_mean >= 0.15 OR m.psi_mean >= 0.25, false) AS drift_detected
+FROM rows r LEFT JOIN means m USING (model)
+WHERE r.n_base > 0 AND r.n_batch > 0
+"""

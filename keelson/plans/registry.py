@@ -149,3 +149,140 @@ def run_rollback_to_previous(spark: SparkSession, root: str, out: str | None = N
     plan = spark.read.parquet(path)
     record_rollbacks(store, plan)
     return plan
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# NaN is recognised through its text form: DuckDB may fold isnan() to false from
+# Parquet statistics, which do not record NaN.
+# DuckDB SQL over the same tables, stating what each job returns.
+
+_STAGE_SQL = """CASE lower(trim(stage)) WHEN 'none' THEN 'None' WHEN 'staging' THEN 'Staging'
+                 WHEN 'production' THEN 'Production' WHEN 'archived' THEN 'Archived' END"""
+
+CURRENT_STAGES_SQL = f"""
+WITH cur AS (
+    SELECT model, version, arg_max({_STAGE_SQL}, seq) AS stage, arg_max(ts, seq) AS stage_ts,
+           arg_max(run_id, seq) AS run_id
+    FROM stage_events GROUP BY model, version
+)
+SELECT model, version, stage, stage_ts, run_id,
+       version = max(version) OVER (PARTITION BY model, stage) AS is_latest
+FROM cur
+"""
+
+STAGE_DURATIONS_SQL = f"""
+WITH e AS (
+    SELECT model, version, seq, ts, {_STAGE_SQL} AS stage FROM stage_events
+),
+m AS (
+    SELECT *, CASE WHEN lag(stage) OVER w IS DISTINCT FROM stage THEN 1 ELSE 0 END AS new_stay
+    FROM e WINDOW w AS (PARTITION BY model, version ORDER BY seq)
+),
+n AS (
+    SELECT *, sum(new_stay) OVER (PARTITION BY model, version ORDER BY seq) AS stay_no FROM m
+),
+s AS (
+    SELECT model, version, stay_no, arg_min(stage, seq) AS stage, arg_min(ts, seq) AS entered_ts
+    FROM n GROUP BY ALL
+)
+SELECT model, version, stay_no::INTEGER AS stay_no, stage, entered_ts,
+       lead(entered_ts) OVER (PARTITION BY model, version ORDER BY stay_no) AS left_ts,
+       (epoch_us(lead(entered_ts) OVER (PARTITION BY model, version ORDER BY stay_no)) - epoch_us(entered_ts)) / 1e6 AS seconds
+FROM s
+"""
+
+STAGE_METRICS_SQL = f"""
+WITH cur AS (
+    SELECT model, version, arg_max({_STAGE_SQL}, seq) AS stage, arg_max(run_id, seq) AS run_id
+    FROM stage_events GROUP BY model, version
+),
+top AS (
+    SELECT model, stage, max(version) AS version, arg_max(run_id, version) AS run_id
+    FROM cur WHERE stage IN ('Production', 'Staging') GROUP BY model, stage
+)
+SELECT t.model, t.stage, t.version, t.run_id,
+       CASE WHEN (lower(r.metrics['test_auc']::VARCHAR) LIKE '%nan%') THEN NULL ELSE r.metrics['test_auc'] END AS test_auc,
+       CASE WHEN (lower(r.metrics['test_acc']::VARCHAR) LIKE '%nan%') THEN NULL ELSE r.metrics['test_acc'] END AS test_acc
+FROM top t LEFT JOIN tracking_runs r USING (run_id)
+"""
+
+NEXT_VERSION_SQL = """
+SELECT m.model, (coalesce(max(d.version), 0) + 1)::INTEGER AS next_version
+FROM (SELECT DISTINCT model FROM stage_events) m
+LEFT JOIN deployments d ON d.model = m.model AND lower(trim(d.route)) = 'canary'
+GROUP BY m.model
+"""
+
+RECENT_RUNS_SQL = """
+WITH r AS (
+    SELECT *, row_number() OVER (PARTITION BY experiment ORDER BY start_time DESC, run_id ASC) AS rank
+    FROM tracking_runs
+)
+SELECT experiment, rank::INTEGER AS rank, run_id, run_name, start_time, end_time, status,
+       params['hidden_units'] AS hidden_units, metrics['test_auc'] AS test_auc, metrics['test_acc'] AS test_acc
+FROM r WHERE rank <= 50
+"""
+
+RELEASE_HISTORY_SQL = """
+WITH rel AS (SELECT * FROM deployments WHERE action IN ('promote', 'rollback')),
+run_of AS (SELECT model, version, arg_max(run_id, seq) AS run_id FROM stage_events GROUP BY model, version),
+j AS (
+    SELECT rel.seq, rel.model, rel.action, rel.ts, rel.version, rel.source_version,
+           CASE WHEN (lower(t.metrics['test_auc']::VARCHAR) LIKE '%nan%') THEN NULL ELSE t.metrics['test_auc'] END AS test_auc
+    FROM rel
+    LEFT JOIN run_of o ON o.model = rel.model AND o.version = rel.source_version
+    LEFT JOIN tracking_runs t ON t.run_id = o.run_id
+)
+SELECT seq, model, action, ts, version, source_version, test_auc,
+       lag(source_version) OVER (PARTITION BY model ORDER BY seq) AS previous_source,
+       lag(test_auc) OVER (PARTITION BY model ORDER BY seq) AS previous_auc,
+       test_auc - lag(test_auc) OVER (PARTITION BY model ORDER BY seq) AS auc_delta
+FROM j
+"""
+
+MODEL_OVERVIEW_SQL = f"""
+WITH cur AS (
+    SELECT model, version, arg_max({_STAGE_SQL}, seq) AS stage FROM stage_events GROUP BY model, version
+),
+reg AS (
+    SELECT model, max(version) FILTER (stage = 'Production') AS production_version,
+           max(version) FILTER (stage = 'Staging') AS staging_version
+    FROM cur GROUP BY model
+),
+dep AS (
+    SELECT model, arg_max(version, seq) FILTER (lower(trim(route)) = 'primary') AS primary_version,
+           arg_max(version, seq) FILTER (lower(trim(route)) = 'canary') AS canary_version
+    FROM deployments GROUP BY model
+),
+req AS (
+    SELECT model, count(*) AS requests, count(*) FILTER (status <> '200') AS errors,
+           avg(latency_ms) FILTER (status = '200') AS mean_latency_ms
+    FROM (SELECT DISTINCT request_id, model, status, latency_ms FROM served_requests) GROUP BY model
+)
+SELECT m.model, production_version, staging_version, primary_version, canary_version,
+       coalesce(requests, 0) AS requests, coalesce(errors, 0) AS errors,
+       errors / requests AS error_share, mean_latency_ms
+FROM (SELECT DISTINCT model FROM stage_events) m
+LEFT JOIN reg USING (model) LEFT JOIN dep USING (model) LEFT JOIN req USING (model)
+"""
+
+ROLLBACK_TO_PREVIOUS_SQL = """
+WITH p AS (
+    SELECT model, list_sort(list(DISTINCT version), 'DESC') AS versions
+    FROM deployments WHERE lower(trim(route)) = 'primary' GROUP BY model
+),
+rec AS (SELECT model, arg_max(last_good_version, seq) AS recorded FROM deployments WHERE action = 'promote' GROUP BY model),
+j AS (
+    SELECT p.model, versions, recorded,
+           coalesce(recorded, CASE WHEN len(versions) >= 2 THEN versions[2] END) AS target
+    FROM p LEFT JOIN rec USING (model)
+),
+s AS (
+    SELECT *, CASE WHEN recorded IS NULL AND len(versions) < 2 THEN 'too_few_versions'
+                   WHEN NOT list_contains(versions, target) THEN 'target_missing' ELSE 'ok' END AS status
+    FROM j
+)
+SELECT model, status, CASE WHEN status = 'ok' THEN target END::INTEGER AS target_version,
+       CASE WHEN status = 'ok' THEN versions[1] + 1 END::INTEGER AS new_version
+FROM s
+"""

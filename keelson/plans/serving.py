@@ -126,3 +126,150 @@ def run_dedupe_request_log(spark, root, target: str | None = None):
         "request_id", "ts", "logged_ts", "model", "route", "status", "latency_ms", "batch_size", "accepted",
         "lateness_s",
     )
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# NaN is recognised through its text form: DuckDB may fold isnan() to false from
+# Parquet statistics, which do not record NaN.
+# DuckDB SQL over the same tables (registered as views under their names). Each states
+# what its job returns, as an independent check of the Spark plan.
+
+_DISTINCT_REQUESTS = """
+    requests AS (
+        SELECT DISTINCT request_id, ts, logged_ts, model, lower(trim(route)) AS route, status, latency_ms, batch_size
+        FROM served_requests
+    )"""
+
+
+def _window_start(seconds: int, col: str = "ts") -> str:
+    us = seconds * 1_000_000
+    return f"to_timestamp((epoch_us({col}) - epoch_us({col}) % {us}) / 1000000)"
+
+
+REQUEST_COUNTS_SQL = f"""
+WITH {_DISTINCT_REQUESTS},
+counts AS (
+    SELECT model, route, status, {_window_start(3600)} AS window_start, count(*) AS n
+    FROM requests GROUP BY ALL
+)
+SELECT model, route, status, window_start, n,
+       sum(n) OVER (PARTITION BY model, route, status ORDER BY window_start) AS cumulative
+FROM counts
+"""
+
+LATENCY_HISTOGRAM_SQL = f"""
+WITH {_DISTINCT_REQUESTS}
+SELECT model, route, {_window_start(3600)} AS window_start,
+       [count(*) FILTER (latency_ms <= 5), count(*) FILTER (latency_ms <= 10), count(*) FILTER (latency_ms <= 25),
+        count(*) FILTER (latency_ms <= 50), count(*) FILTER (latency_ms <= 100), count(*) FILTER (latency_ms <= 200),
+        count(*) FILTER (latency_ms <= 500), count(*) FILTER (latency_ms <= 1000), count(*)] AS buckets,
+       sum(latency_ms) AS total_ms, count(*) AS n
+FROM requests WHERE route IS NOT NULL AND latency_ms IS NOT NULL
+GROUP BY ALL
+"""
+
+REQUEST_RATE_SQL = f"""
+WITH {_DISTINCT_REQUESTS},
+fanned AS (
+    SELECT model, route, status,
+           to_timestamp((epoch_us(ts) - epoch_us(ts) % 60000000) / 1000000 - 60 * k) AS window_start
+    FROM requests, range(5) AS t(k)
+    WHERE route IS NOT NULL
+)
+SELECT model, route, status, window_start, count(*) AS n, count(*) / 300.0 AS rate
+FROM fanned GROUP BY ALL
+"""
+
+ERROR_RATE_SQL = f"""
+WITH {_DISTINCT_REQUESTS}
+SELECT model, route, {_window_start(300)} AS window_start,
+       count(*) FILTER (status = '200') AS ok, count(*) FILTER (status <> '200') AS errors,
+       (count(*) FILTER (status <> '200') / 300.0) / greatest(count(*) / 300.0, 1e-9) AS error_rate
+FROM requests WHERE route IS NOT NULL GROUP BY ALL
+"""
+
+TRAFFIC_SPLIT_SQL = f"""
+WITH {_DISTINCT_REQUESTS}
+SELECT model, {_window_start(60)} AS window_start,
+       count(*) FILTER (route = 'primary') / 60.0 AS primary_rps,
+       count(*) FILTER (route = 'canary') / 60.0 AS canary_rps,
+       count(*) FILTER (route = 'canary') / count(*) AS canary_share
+FROM requests WHERE status = '200' AND route IN ('primary', 'canary') GROUP BY ALL
+"""
+
+LOG_LATENESS_SQL = f"""
+WITH {_DISTINCT_REQUESTS}
+SELECT model, {_window_start(3600)} AS hour_start, count(*) AS n,
+       count(*) FILTER ((epoch_us(logged_ts) - epoch_us(ts)) / 1e6 > 300) AS late,
+       max((epoch_us(logged_ts) - epoch_us(ts)) / 1e6) AS max_lateness_s
+FROM requests GROUP BY ALL
+"""
+
+ASSIGN_ROUTES_SQL = """
+WITH r AS (SELECT DISTINCT request_id, model FROM served_requests),
+b AS (SELECT request_id, model,
+             (('0x' || substr(md5('42:' || request_id::VARCHAR), 1, 8))::BIGINT % 100)::INTEGER AS bucket FROM r)
+SELECT request_id, model, bucket, CASE WHEN bucket < 25 THEN 'canary' ELSE 'primary' END AS route FROM b
+"""
+
+
+def _bucket_quantile_sql(q: float, c: list[str]) -> str:
+    bounds = [5, 10, 25, 50, 100, 200, 500, 1000]
+    total = c[-1]
+    rank = f"({q} * {total})"
+    arms = []
+    lo, below = "0", "0"
+    for i, b in enumerate(bounds):
+        arms.append(f"WHEN {c[i]} >= {rank} THEN {lo} + ({b} - {lo}) * ({rank} - {below}) / ({c[i]} - {below})")
+        lo, below = str(b), c[i]
+    return f"CASE WHEN {total} = 0 THEN NULL {' '.join(arms)} ELSE 1000 END"
+
+
+_C = [f"c{i}" for i in range(9)]
+
+LATENCY_QUANTILES_SQL = f"""
+WITH {_DISTINCT_REQUESTS},
+h AS (
+    SELECT model, route, {_window_start(300)} AS window_start,
+           {", ".join(f"count(*) FILTER (latency_ms <= {b}) AS c{i}" for i, b in enumerate([5, 10, 25, 50, 100, 200, 500, 1000]))},
+           count(*) AS c8
+    FROM requests WHERE route IS NOT NULL AND latency_ms IS NOT NULL GROUP BY ALL
+)
+SELECT model, route, window_start, c8 AS n,
+       {_bucket_quantile_sql(0.5, _C)} AS p50, {_bucket_quantile_sql(0.9, _C)} AS p90
+FROM h
+"""
+
+
+def _gate_counts_sql(seconds: int) -> str:
+    bounds = [5, 10, 25, 50, 100, 200, 500, 1000]
+    cols = []
+    for r in ("primary", "canary"):
+        cols.append(f"count(*) FILTER (route = '{r}' AND status = '200') AS ok_{r}")
+        cols.append(f"count(*) FILTER (route = '{r}' AND status <> '200') AS e_{r}")
+        cols += [f"count(*) FILTER (route = '{r}' AND latency_ms <= {b}) AS b{i}_{r}" for i, b in enumerate(bounds)]
+        cols.append(f"count(latency_ms) FILTER (route = '{r}') AS b8_{r}")
+    return f"""
+WITH {_DISTINCT_REQUESTS},
+g AS (
+    SELECT model, {_window_start(seconds)} AS window_start, {", ".join(cols)}
+    FROM requests WHERE route IS NOT NULL GROUP BY ALL
+),
+r AS (
+    SELECT model, window_start,
+           ok_primary / {seconds}.0 AS rps_primary, ok_canary / {seconds}.0 AS rps_canary,
+           (e_primary / {seconds}.0) / greatest(ok_primary / {seconds}.0 + e_primary / {seconds}.0, 1e-9) AS err_primary,
+           (e_canary / {seconds}.0) / greatest(ok_canary / {seconds}.0 + e_canary / {seconds}.0, 1e-9) AS err_canary,
+           {_bucket_quantile_sql(0.9, [f"b{i}_primary" for i in range(9)])} AS p90_primary,
+           {_bucket_quantile_sql(0.9, [f"b{i}_canary" for i in range(9)])} AS p90_canary
+    FROM g
+)"""
+
+
+ROLLBACK_GATE_SQL = _gate_counts_sql(300) + """
+SELECT model, window_start, p90_primary, p90_canary, err_primary,
+       coalesce(p90_primary > p90_canary * 1.3, false) AS latency_bad,
+       err_primary > 0.05 AS errors_bad,
+       coalesce(p90_primary > p90_canary * 1.3, false) OR err_primary > 0.05 AS rollback
+FROM r
+"""
