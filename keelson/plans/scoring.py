@@ -125,20 +125,18 @@ def score_requests(spark: SparkSession, checked: DataFrame, deployments: DataFra
     iv = deployment_intervals(deployments)
     have = artefact_versions(scaler_params, layer_weights)
     iv = iv.join(have, ["model", "version"], "left_semi")
-    valid = r.filter(F.col("reason").isNull() & F.col("route").isNotNull())
     cond = (
-        (valid["model"] == iv["model"]) & (valid["route"] == iv["route"]) & (valid["ts"] >= iv["valid_from"])
-        & (iv["valid_to"].isNull() | (valid["ts"] < iv["valid_to"]))
+        (r["model"] == iv["model"]) & (r["route"] == iv["route"]) & (r["ts"] >= iv["valid_from"])
+        & (iv["valid_to"].isNull() | (r["ts"] < iv["valid_to"]))
     )
-    routed = valid.join(iv, cond, "left").select(valid["*"], iv["version"])
-    rejected = r.filter(F.col("reason").isNotNull()).select("request_id", "model", "ts", "reason").unionByName(
-        r.filter(F.col("reason").isNull() & F.col("route").isNull()).select(
-            "request_id", "model", "ts", F.lit("no_route").alias("reason"))
-    ).unionByName(
-        routed.filter(F.col("version").isNull()).select("request_id", "model", "ts", F.lit("no_deployed_version").alias("reason"))
+    routed = r.join(iv, cond, "left").select(r["*"], iv["version"])
+    why = F.coalesce(
+        F.col("reason"),
+        F.when(F.col("route").isNull(), F.lit("no_route")),
+        F.when(F.col("version").isNull(), F.lit("no_deployed_version")),
     )
-    served = routed.filter(F.col("version").isNotNull())
-    versions = served.select("model", "version").distinct()
+    rejected = REQ.rows_where(routed, why.isNotNull(), ["request_id", "model", "ts", why.alias("reason")])
+    served = routed.withColumn("instances", F.when(why.isNull(), F.col("instances")))
     arrays = P.scaler_arrays(
         scaler_params.dropDuplicates(["model", "version", "feature"]).join(have, ["model", "version"], "left_semi"),
         ["model", "version"],

@@ -17,43 +17,56 @@ WIDTH = 20
 REASONS = ("unparsable", "not_two_dimensional", "empty", "wrong_width", "non_number")
 
 
-def _is_json_array(text):
-    return F.json_array_length(text).isNotNull()
-
-
 def with_validation(req: DataFrame, body: str = "body", width: int = WIDTH) -> DataFrame:
-    """Adds ``reason`` (NULL when valid) and ``instances`` (array<array<double>>, valid rows only)."""
+    """Adds ``reason`` (NULL when valid) and ``instances`` (array<array<double>>, valid rows only).
+
+    Each parse runs once and is kept as a column: the body (for validity and for the
+    raw ``instances`` text), the instances text as raw elements and as numbers.
+    """
     b = F.col(body)
-    parsed = F.from_json(b, "struct<instances:string>")
-    valid_json = F.get_json_object(b, "$").isNotNull() & F.trim(b).startswith("{")
-    inst_text = parsed["instances"]
-    rows = F.from_json(inst_text, "array<string>")
-    all_lists = F.forall(rows, lambda e: F.coalesce(_is_json_array(e), F.lit(False)))
-    widths_ok = F.forall(rows, lambda e: F.json_array_length(e) == F.lit(width))
-    values = F.from_json(inst_text, "array<array<double>>")
-    numbers_ok = F.forall(values, lambda r: F.forall(r, lambda x: x.isNotNull())) & ~F.coalesce(
-        inst_text.contains('"'), F.lit(False)
+    step1 = req.withColumn("_keys", F.json_object_keys(b)).withColumn(
+        "_inst", F.from_json(b, "struct<instances:string>")["instances"]
+    )
+    step2 = step1.withColumn("_rows", F.from_json("_inst", "array<string>")).withColumn(
+        "_vals", F.from_json("_inst", "array<array<double>>")
+    )
+    step3 = step2.withColumn("_lens", F.transform("_rows", lambda e: F.json_array_length(e)))
+    inst = F.col("_inst")
+    all_lists = F.forall("_lens", lambda n: n.isNotNull())
+    widths_ok = F.forall("_lens", lambda n: n == F.lit(width))
+    numbers_ok = F.forall("_vals", lambda r: F.forall(r, lambda x: x.isNotNull())) & ~F.coalesce(
+        inst.contains('"'), F.lit(False)
     )
     reason = (
-        F.when(~F.coalesce(valid_json, F.lit(False)), F.lit("unparsable"))
-        .when(inst_text.isNull() | ~_is_json_array(inst_text), F.lit("not_two_dimensional"))
-        .when(F.json_array_length(inst_text) == 0, F.lit("empty"))
+        F.when(F.col("_keys").isNull(), F.lit("unparsable"))
+        .when(inst.isNull() | F.col("_rows").isNull(), F.lit("not_two_dimensional"))
+        .when(F.size("_rows") == 0, F.lit("empty"))
         .when(~F.coalesce(all_lists, F.lit(False)), F.lit("not_two_dimensional"))
         .when(~F.coalesce(widths_ok, F.lit(False)), F.lit("wrong_width"))
         .when(~F.coalesce(numbers_ok, F.lit(False)), F.lit("non_number"))
     )
-    return req.withColumn("reason", reason).withColumn(
-        "instances", F.when(F.col("reason").isNull(), values)
-    )
+    return step3.withColumn("reason", reason).withColumn(
+        "instances", F.when(F.col("reason").isNull(), F.col("_vals"))
+    ).drop("_keys", "_inst", "_rows", "_vals", "_lens")
 
 
 def instances(validated: DataFrame, keep=("request_id", "model")) -> DataFrame:
-    """One row per instance of every valid body: ``position`` and ``values``."""
-    v = validated.filter(F.col("reason").isNull())
-    return v.select(*keep, F.posexplode("instances").alias("position", "values")).withColumn(
+    """One row per instance of every valid body: ``position`` and ``values``.
+
+    ``instances`` is NULL for invalid bodies, so exploding it drops them without a
+    filter; a filter on ``reason`` would be pushed below the parse and repeat it.
+    """
+    return validated.select(*keep, F.posexplode("instances").alias("position", "values")).withColumn(
         "position", F.col("position").cast("int")
     )
 
 
+def rows_where(df: DataFrame, cond, cols) -> DataFrame:
+    """Rows of ``df`` meeting ``cond``, as a generator rather than a filter, so that the
+    expressions ``cond`` depends on are evaluated once."""
+    picked = F.explode(F.when(cond, F.array(F.struct(*cols)))).alias("_r")
+    return df.select(picked).select("_r.*")
+
+
 def quarantine(validated: DataFrame, keep=("request_id", "model", "ts")) -> DataFrame:
-    return validated.filter(F.col("reason").isNotNull()).select(*keep, "reason")
+    return rows_where(validated, F.col("reason").isNotNull(), [*keep, "reason"])
