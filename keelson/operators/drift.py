@@ -66,13 +66,24 @@ def quantile_cuts(base: DataFrame, by: Sequence[str], bins: int = 10, n_buckets:
     )
 
 
-def _bin_of(value: str = "value", cuts: str = "cuts"):
+MAX_BINS = 10
+
+
+def _bin_of(value: str = "value", cuts: str = "cuts", max_bins: int = MAX_BINS):
+    """(in_range, bin): bin = the number of inner cuts at or below the value.
+
+    Cuts number at most ``max_bins + 1``, so the count is unrolled into plain
+    comparisons that whole-stage code generation compiles.
+    """
     c = F.col(cuts)
     m = F.size(c)
     v = F.col(value)
     in_range = (v >= F.element_at(c, 1)) & (v <= F.element_at(c, -1))
-    inner = F.slice(c, 2, F.greatest(m - 2, F.lit(0)))
-    return in_range, F.size(F.filter(inner, lambda x: x <= v)).cast("int")
+    below = [
+        F.when((F.lit(j) <= m - 1) & (F.try_element_at(c, F.lit(j)) <= v), F.lit(1)).otherwise(F.lit(0))
+        for j in range(2, max_bins + 1)
+    ]
+    return in_range, sum(below[1:], below[0]).cast("int")
 
 
 def bin_table(cuts: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -341,7 +352,11 @@ def psi_from_bins(binned: DataFrame, cuts: DataFrame | None, by: Sequence[str])
 
 def single_batch_drift(base: DataFrame, batch: DataFrame, by: Sequence[str], bins: int = 10) -> DataFrame:
     """KS and PSI per group for one batch, sharing one ordered pass over the joint counts."""
-    both = joint_counts(base, batch, by)
+    return single_batch_drift_joint(joint_counts(base, batch, by), by, bins)
+
+
+def single_batch_drift_joint(both: DataFrame, by: Sequence[str], bins: int = 10) -> DataFrame:
+    """:func:`single_batch_drift` from joint counts ``(by..., value, nb, na)``."""
     cdf = joint_cdf(both, by)
     cuts = cuts_from_cdf(cdf, by, bins)
     psi = psi_from_bins(joint_bins(both, cuts, by), cuts, by).drop("n_base", "n_batch")

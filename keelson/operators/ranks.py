@@ -173,7 +173,7 @@ def quantiles_from_totals(
     ranks = F.array_distinct(F.array(*lo_hi))
     cum = F.col("cum_" + count)
     first = cum - F.col(count)
-    hits = rt.filter(F.col(count) > 0).select(
+    hits = rt.filter((F.col(count) > 0) & _may_hold_target(first, cum, n, fractions)).select(
         *by, value, n.alias("_n"), F.explode(F.filter(ranks, lambda r: (r >= first) & (r < cum))).alias("_rank")
     )
     per_group = hits.groupBy(*by).agg(
@@ -192,6 +192,30 @@ def quantiles_from_totals(
     return per_group.select(*by, "_n", F.array(*qs).alias("_q"))
 
 
+def _may_hold_target(first, cum, n, fractions):
+    """Cheap test (plain arithmetic) that the ranks [first, cum) can hold a needed rank.
+
+    For den and k, the lower rank floor((n - 1) k / den) lies in [a, b) exactly when
+    ceil(a den / (n - 1)) <= k <= ceil(b den / (n - 1)) - 1; the upper rank is one more,
+    so it uses [a - 1, b - 1). Rows failing this for every requested k are skipped
+    before the per-rank selection.
+    """
+    m = n - 1
+
+    def ceil_div(x, d):
+        return F.floor((x + d - 1) / d)
+
+    conds = []
+    for den in sorted({d for _, d in fractions}):
+        ks = [k for k, d in fractions if d == den]
+        k_lo, k_hi = F.lit(min(ks)), F.lit(max(ks))
+        for a, b in ((first, cum), (first - 1, cum - 1)):
+            kmin = ceil_div(a * den, m)
+            kmax = ceil_div(b * den, m) - 1
+            conds.append((F.greatest(kmin, k_lo) <= F.least(kmax, k_hi)))
+    return (m <= 0) | F.greatest(*conds) if len(conds) > 1 else (m <= 0) | conds[0]
+
+
 def exact_quantiles(
     counts: DataFrame,
     by: Sequence[str],

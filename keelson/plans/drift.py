@@ -47,14 +47,23 @@ def side_counts(
     return rows, base, batch, bk
 
 
+def joint_side_counts(labelled: DataFrame, cutoff: str = D.DEFAULT_CUTOFF, features=FEATURES) -> DataFrame:
+    """Baseline and batch counts of every distinct value side by side (``nb``, ``na``),
+    from one aggregation over the unpivoted rows."""
+    rows = distinct_rows(labelled, features).withColumn("_base", D.is_baseline("observed_ts", cutoff))
+    long = D.long_values(rows, ["model", "_base"], features)
+    return long.groupBy(*G, "value").agg(
+        F.count_if(F.col("_base")).alias("nb"), F.count_if(~F.col("_base")).alias("na")
+    )
+
+
 def baseline_cuts(labelled: DataFrame, cutoff: str = D.DEFAULT_CUTOFF, bins: int = 10) -> DataFrame:
     _, base, _, _ = side_counts(labelled, cutoff)
     return D.quantile_cuts(base, G, bins).select("model", "feature", "n_base", "n_cuts", "cuts")
 
 
 def bin_counts(labelled: DataFrame, cutoff: str = D.DEFAULT_CUTOFF, bins: int = 10) -> DataFrame:
-    _, base, batch, _ = side_counts(labelled, cutoff)
-    both = D.joint_counts(base, batch, G)
+    both = joint_side_counts(labelled, cutoff)
     cuts = D.cuts_from_cdf(D.joint_cdf(both, G), G, bins)
     slots = D.bin_table(cuts, G)
     counts = D.joint_bins(both, cuts, G).filter(F.col("bin").isNotNull()).select(
@@ -70,8 +79,7 @@ def bin_counts(labelled: DataFrame, cutoff: str = D.DEFAULT_CUTOFF, bins: int =
 
 
 def psi_by_feature(labelled: DataFrame, cutoff: str = D.DEFAULT_CUTOFF, bins: int = 10) -> DataFrame:
-    _, base, batch, _ = side_counts(labelled, cutoff)
-    both = D.joint_counts(base, batch, G)
+    both = joint_side_counts(labelled, cutoff)
     cuts = D.cuts_from_cdf(D.joint_cdf(both, G), G, bins)
     return D.psi_from_bins(D.joint_bins(both, cuts, G), cuts, G).select(
         *G, "n_base", "n_batch", "n_bins", "n_out_of_range", "psi"
@@ -79,13 +87,13 @@ def psi_by_feature(labelled: DataFrame, cutoff: str = D.DEFAULT_CUTOFF, bins: in
 
 
 def ks_by_feature(labelled: DataFrame, cutoff: str = D.DEFAULT_CUTOFF) -> DataFrame:
-    _, base, batch, _ = side_counts(labelled, cutoff)
-    return D.ks_from_cdf(D.joint_cdf(D.joint_counts(base, batch, G), G), G).select(*G, "n_base", "n_batch", "ks")
+    return D.ks_from_cdf(D.joint_cdf(joint_side_counts(labelled, cutoff), G), G).select(*G, "n_base", "n_batch", "ks")
 
 
 def wasserstein_by_feature(labelled: DataFrame, cutoff: str = D.DEFAULT_CUTOFF, threshold: float = 0.1) -> DataFrame:
-    _, base, batch, _ = side_counts(labelled, cutoff)
-    w = D.w1_from_cdf(D.joint_cdf(D.joint_counts(base, batch, G), G, with_next=True), G)
+    both = joint_side_counts(labelled, cutoff)
+    w = D.w1_from_cdf(D.joint_cdf(both, G, with_next=True), G)
+    base = both.filter(F.col("nb") > 0).select(*G, "value", F.col("nb").alias("n"))
     std = D.population_std(base, G)
     score = F.col("w1") / F.greatest(F.col("std_base"), F.lit(0.001))
     return w.join(std, G).select(
@@ -111,8 +119,8 @@ def _side_rows(rows: DataFrame, by) -> DataFrame:
 
 def drift_check_tables(labelled: DataFrame, cutoff: str = D.DEFAULT_CUTOFF, bins: int = 10):
     """Per-feature KS and PSI, and the per-model decision."""
-    rows, base, batch, _ = side_counts(labelled, cutoff)
-    per_feature = per_feature_drift(base, batch, bins=bins)
+    rows = distinct_rows(labelled).withColumn("_base", D.is_baseline("observed_ts", cutoff))
+    per_feature = D.single_batch_drift_joint(joint_side_counts(labelled, cutoff), G, bins)
     sides = _side_rows(rows, ["model"]).filter((F.col("n_base") > 0) & (F.col("n_batch") > 0))
     decision = D.drift_decision(per_feature, ["model"])
     summary = sides.join(decision, "model", "left").select(

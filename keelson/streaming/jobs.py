@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from keelson.functions.exprs import FEATURES, floor_time, norm_route
+from keelson.functions.exprs import FEATURES, floor_time, norm_route, utc_day
 from keelson.operators import drift as D
 from keelson.operators import history as H
 from keelson.operators import release as R
@@ -163,11 +163,14 @@ def start_score(spark, root, dirs: StreamDirs, max_files=None):
     weights = read_table(spark, root, "layer_weights")
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        req = batch.select("request_id", "ts", "model", "route", "body").dropDuplicates(["request_id"])
-        if sinks.exists(spark, os.path.join(dirs.base, "seen")):
-            # only earlier batches count, so a replayed batch rewrites the same output
-            seen = spark.read.parquet(os.path.join(dirs.base, "seen")).filter(F.col("batch_id") < batch_id)
-            req = req.join(seen.select("request_id"), "request_id", "left_anti")
+        req = batch.select("request_id", "ts", "model", "route", "body").dropDuplicates(["request_id"]).withColumn(
+            "day", utc_day("ts"))
+        seen_path = os.path.join(dirs.base, "seen")
+        if sinks.exists(spark, seen_path):
+            # only earlier batches count, so a replayed batch rewrites the same output; the
+            # join on (day, request_id) reads only the days of this batch
+            seen = spark.read.parquet(seen_path).filter(F.col("batch_id") < batch_id)
+            req = req.join(seen.select("day", "request_id"), ["day", "request_id"], "left_anti")
         checked = REQ.with_validation(req).drop("body")
         scored, rejected = SC.score_requests(spark, checked, deployments, scaler, weights)
         tag = F.lit(batch_id)
@@ -175,8 +178,8 @@ def start_score(spark, root, dirs: StreamDirs, max_files=None):
             .partitionBy("batch_id").parquet(dirs.sink)
         rejected.withColumn("batch_id", tag).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("batch_id").parquet(dirs.quarantine)
-        req.select("request_id").withColumn("batch_id", tag).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(os.path.join(dirs.base, "seen"))
+        req.select("day", "request_id").withColumn("batch_id", tag).write.mode("append").partitionBy("day") \
+            .parquet(seen_path)
 
     return (raw.writeStream.foreachBatch(score).option("checkpointLocation", dirs.checkpoint)
             .trigger(availableNow=True).start())

@@ -95,3 +95,16 @@ def test_stream_drift_counts_every_hour(spark, small, scratch):
     hours = rows.filter(~D.is_baseline("observed_ts", D.DEFAULT_CUTOFF)).groupBy(
         "model", floor_time("observed_ts", 3600).alias("hour_start")).count()
     assert sorted((r.model, r.hour_start, r.n_batch) for r in out.collect()) == sorted(tuple(r) for r in hours.collect())
+
+
+def test_score_stream_scores_each_request_once(spark, small, scratch):
+    split_table(spark, small, "served_requests", scratch, parts=3, order="logged_ts")
+    copy_static(spark, small, scratch, ["deployments", "scaler_params", "layer_weights"])
+    out = jobs.run_stream_score(spark, scratch, base=os.path.join(scratch, "score"), max_files=1)
+    from keelson.plans import scoring
+
+    batch = scoring.run_score_logged_requests(spark, small)
+    key = ["request_id", "position"]
+    assert out.count() == out.select(*key).distinct().count() == batch.count()
+    joined = out.alias("s").join(batch.alias("b"), key)
+    assert joined.filter("abs(s.probability - b.probability) > 1e-12 or s.version <> b.version").count() == 0
