@@ -71,6 +71,7 @@ JOBS = {
     "score_rows": scoring.run_score_rows,
     "evaluate_versions": scoring.run_evaluate_versions,
     "score_logged_requests": scoring.run_score_logged_requests,
+    "routed_score": scoring.run_routed_score,
     "prediction_drift": scoring.run_prediction_drift,
     "serving_skew": scoring.run_serving_skew,
     "latest_features": features.run_latest_features,

@@ -103,3 +103,12 @@ def standardise(rows: DataFrame, arrays: DataFrame, by: Sequence[str], features:
         else:
             out.append(F.col(c))
     return j.select(*out)
+
+
+def assemble_features(rows: DataFrame, features: Sequence[str] = FEATURES, label: str = "target") -> DataFrame:
+    """Ordered float32 feature vector ``x`` and int label ``y``, the model's input matrix."""
+    return rows.select(
+        *[c for c in rows.columns if c not in features and c != label],
+        F.array(*[F.col(f) for f in features]).cast("array<float>").alias("x"),
+        F.col(label).cast("int").alias("y"),
+    )

@@ -79,12 +79,17 @@ def ks_pvalue(d: Column, n: Column, m: Column, terms: int = 100) -> Column:
     return F.least(F.greatest(F.lit(2.0) * series, F.lit(0.0)), F.lit(1.0))
 
 
-def drift_report(base: DataFrame, batch: DataFrame, by: Sequence[str]) -> DataFrame:
+def drift_report(base: DataFrame | None, batch: DataFrame | None, by: Sequence[str],
+                 both: DataFrame | None = None) -> DataFrame:
     """One row per (by, feature): test, score, threshold, drifted; plus the group's share
     of drifted columns and its data-set flag. ``base`` and ``batch`` are distinct-value
-    counts ``(by..., feature, value, n)``."""
+    counts ``(by..., feature, value, n)``; or pass their joint counts as ``both``
+    ``(by..., feature, value, nb, na)``."""
     g = list(by) + ["feature"]
-    both = D.joint_counts(base, batch, g)
+    if both is None:
+        both = D.joint_counts(base, batch, g)
+    else:
+        base = both.filter(F.col("nb") > 0).select(*g, "value", F.col("nb").alias("n"))
     cdf = D.joint_cdf(both, g, with_next=True)
     nb, na = F.col("tot_nb"), F.col("tot_na")
     fb, fa = F.col("nb") / nb, F.col("na") / na

@@ -233,8 +233,7 @@ def drift_report(labelled: DataFrame, cutoff: str = D.DEFAULT_CUTOFF) -> DataFra
     """Per model and feature, the test the report preset chooses, its score and flag."""
     from keelson.operators.report import drift_report as report
 
-    _, base, batch, _ = side_counts(labelled, cutoff)
-    return report(base, batch, ["model"])
+    return report(None, None, ["model"], both=joint_side_counts(labelled, cutoff))
 
 
 def run_drift_report(spark, root):

@@ -149,6 +149,32 @@ def score_requests(spark: SparkSession, checked: DataFrame, deployments: DataFra
     return out, rejected
 
 
+def routed_score(spark: SparkSession, raw_requests: DataFrame, deployments: DataFrame, scaler_params: DataFrame,
+                 layer_weights: DataFrame, percent: int = 25, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """Validate, route, standardise and score, the way the serving endpoint handles a request.
+
+    Each request goes to the canary when its seeded id hash falls below ``percent`` and
+    to primary otherwise, so all instances of a request share a route; the version is the
+    one deployed on that route at request time. The plan adds no shuffle beyond the
+    de-duplication of the log: routing is a projection and the version, scaler and
+    weights tables are broadcast.
+    """
+    from keelson.functions.exprs import key_bucket
+
+    req = raw_requests.select("request_id", "ts", "model", "body").dropDuplicates(["request_id"])
+    routed = req.withColumn(
+        "route", F.when(key_bucket("request_id", seed, 100) < F.lit(percent), F.lit("canary")).otherwise(F.lit("primary"))
+    )
+    checked = REQ.with_validation(routed).drop("body")
+    return score_requests(spark, checked, deployments, scaler_params, layer_weights)
+
+
+def run_routed_score(spark: SparkSession, root: str) -> DataFrame:
+    scored, _ = routed_score(spark, read_table(spark, root, "served_requests"), read_table(spark, root, "deployments"),
+                             read_table(spark, root, "scaler_params"), read_table(spark, root, "layer_weights"))
+    return scored
+
+
 def _checked_requests(spark: SparkSession, root: str) -> DataFrame:
     raw = read_table(spark, root, "served_requests")
     req = raw.select("request_id", "ts", "model", "route", "body").dropDuplicates(["request_id"])

@@ -22,7 +22,7 @@ def test_gradient_matches_finite_differences():
     def loss(p):
         return float(NN._bce(NN.forward(x, NN.unflatten(p, shapes)), y).mean())
 
-    # one Adam step with lr tiny is -lr * sign-ish; instead recover the gradient from a pass without dropout
+    # central differences on a sample of parameters; the analytic gradient comes from one pass without dropout
     grad = np.zeros_like(p0)
     eps = 1e-6
     for i in range(0, len(p0), 7):
@@ -98,3 +98,15 @@ def test_body_validation(spark):
     inst = REQ.instances(REQ.with_validation(df)).orderBy("request_id", "position").collect()
     assert [(r.request_id, r.position) for r in inst] == [(1, 0), (2, 0), (2, 1)]
     assert inst[1]["values"] == [-2.0] * 20
+
+
+def test_routed_score_keeps_requests_on_one_route(spark, small):
+    from keelson.plans import scoring
+    from keelson.sources.tables import read_table
+
+    scored, _ = scoring.routed_score(spark, read_table(spark, small, "served_requests"), read_table(spark, small, "deployments"),
+                                     read_table(spark, small, "scaler_params"), read_table(spark, small, "layer_weights"))
+    per = scored.groupBy("request_id").agg(F.countDistinct("route").alias("r"))
+    assert per.filter("r > 1").count() == 0
+    share = scored.select("request_id", "route").distinct().groupBy().agg(F.avg((F.col("route") == "canary").cast("double"))).first()[0]
+    assert 0.15 < share < 0.35

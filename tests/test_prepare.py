@@ -96,3 +96,14 @@ def test_one_class_auc_is_null(spark):
     df = spark.createDataFrame([("m", 1, 0.3), ("m", 1, 0.7)], "model string, label long, probability double")
     r = M.binary_metrics(df, ["model"]).first()
     assert r.auc is None and r.precision == 1.0
+
+
+def test_csv_round_trip_and_assembly(spark, scratch):
+    from keelson.sources.files import read_csv, write_csv_splits
+
+    df = spark.createDataFrame([(1, "train", 0.5, 1), (2, "test", -1.25, 0)], "row_id long, split string, f0 double, target long")
+    write_csv_splits(df, f"{scratch}/splits")
+    back = read_csv(spark, f"{scratch}/splits", "row_id long, f0 double, target long, split string")
+    assert sorted(back.collect()) == sorted(df.select("row_id", "f0", "target", "split").collect())
+    a = P.assemble_features(df, ["f0"]).first()
+    assert a.x == [0.5] and a.y == 1 and "f0" not in P.assemble_features(df, ["f0"]).columns
