@@ -343,3 +343,27 @@ SELECT r.model, r.n_base, r.n_batch, m.ks_mean, m.psi_mean,
 FROM rows r LEFT JOIN means m USING (model)
 WHERE r.n_base > 0 AND r.n_batch > 0
 """
+
+BIN_COUNTS_SQL = f"""
+WITH {_SIDES},{_CUTS},{_PSI},
+slots AS (
+    SELECT model, feature, i, cuts FROM (SELECT model, feature, cuts, unnest(range(1, len(cuts))) AS i FROM cuts WHERE len(cuts) >= 3)
+)
+SELECT s.model, s.feature, (s.i - 1)::INTEGER AS bin, s.cuts[s.i] AS lo, s.cuts[s.i + 1] AS hi,
+       coalesce(c.nb, 0) AS n_base, coalesce(c.na, 0) AS n_batch
+FROM slots s LEFT JOIN counts c ON c.model = s.model AND c.feature = s.feature AND c.bin = s.i - 1
+"""
+
+COLUMN_PROFILE_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM labelled_rows),
+w AS (SELECT model, {_F} FROM d),
+long AS (FROM w UNPIVOT INCLUDE NULLS (value FOR feature IN ({_F}))),
+x AS (SELECT model, feature, value,
+             CASE WHEN value IS NOT NULL AND NOT (lower(value::VARCHAR) LIKE '%nan%') THEN value END AS x FROM long)
+SELECT model, feature, count(*) AS n_rows, count(*) FILTER (value IS NULL) AS n_null,
+       count(*) FILTER (lower(value::VARCHAR) LIKE '%nan%') AS n_nan,
+       min(x) AS min, max(x) AS max, avg(x) AS mean, CASE WHEN count(x) >= 2 THEN stddev_samp(x) END AS stddev,
+       quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75,
+       count(DISTINCT x) AS n_distinct
+FROM x GROUP BY model, feature
+"""

@@ -273,3 +273,23 @@ SELECT model, window_start, p90_primary, p90_canary, err_primary,
        coalesce(p90_primary > p90_canary * 1.3, false) OR err_primary > 0.05 AS rollback
 FROM r
 """
+
+GAUGE_LATEST_SQL = """
+SELECT metric, labels['model'] AS model, labels['instance'] AS instance, labels['stage'] AS stage,
+       labels['route'] AS route, max(ts) AS ts, arg_max(value, ts) AS value
+FROM metric_samples
+WHERE metric IN ('model_test_auc', 'model_test_acc', 'model_version', 'canary_traffic_percent')
+  AND NOT (lower(value::VARCHAR) LIKE '%nan%')
+GROUP BY metric, labels
+"""
+
+COUNTER_RATE_SQL = f"""
+WITH s AS (
+    SELECT ts, labels, value, lag(value) OVER (PARTITION BY labels ORDER BY ts) AS prev
+    FROM metric_samples WHERE metric = 'fastapi_requests_total'
+),
+inc AS (SELECT *, CASE WHEN prev IS NULL THEN NULL WHEN value >= prev THEN value - prev ELSE value END AS inc FROM s)
+SELECT labels['model'] AS model, labels['instance'] AS instance, labels['route'] AS route, labels['status'] AS status,
+       {_window_start(300)} AS window_start, coalesce(sum(inc), 0.0) AS increase, coalesce(sum(inc), 0.0) / 300 AS rate
+FROM inc GROUP BY labels, window_start
+"""

@@ -171,3 +171,19 @@ def test_drift_report_tests_and_flags(spark):
     assert out["wide"].test == "wasserstein" and out["wide"].drifted
     assert out["cat"].test == "jensenshannon" and not out["cat"].drifted
     assert out["wide"].share_drifted == pytest.approx(0.5)
+
+
+def test_approx_profile_within_stated_error(spark, small):
+    from keelson.operators.profile import approx_column_profile, column_profile
+
+    rows = DP.distinct_rows(spark.read.parquet(f"{small}/labelled_rows.parquet"))
+    exact = {(r.model, r.feature): r for r in column_profile(rows).collect()}
+    pdf = rows.toPandas()
+    for r in approx_column_profile(rows).collect():
+        e = exact[(r.model, r.feature)]
+        assert (r.n_rows, r.n_null, r.n_nan, r.min, r.max) == (e.n_rows, e.n_null, e.n_nan, e.min, e.max)
+        assert abs(r.n_distinct - e.n_distinct) <= 0.05 * e.n_distinct
+        vals = pdf[pdf.model == r.model][r.feature].dropna().to_numpy()
+        n = len(vals)
+        for q, v in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75)):
+            assert (vals < v).sum() <= (q + 0.01) * n and (vals <= v).sum() >= (q - 0.01) * n

@@ -99,3 +99,16 @@ def test_gauges_skip_nan(spark):
     s = spark.createDataFrame(rows, "ts timestamp, metric string, labels map<string,string>, value double")
     r = T.gauge_latest(s).first()
     assert r.value == 0.8 and r.stage == "Production"
+
+
+def test_approx_latency_quantiles_within_rank_error(spark, small):
+    got = serving.run_approx_latency_quantiles(spark, small).toPandas()
+    req = serving.requests(spark, small).toPandas()
+    req = req[req["route"].notna() & req["latency_ms"].notna()]
+    req["day"] = pd.to_datetime(req["ts"], utc=True).dt.date
+    for _, g in got.iterrows():
+        vals = req[(req.model == g.model) & (req.route == g.route) & (req.day == g.day)]["latency_ms"].to_numpy()
+        n = len(vals)
+        assert n == g.n
+        for q, v in ((0.5, g.p50), (0.9, g.p90), (0.99, g.p99)):
+            assert (vals < v).sum() <= (q + 0.01) * n and (vals <= v).sum() >= (q - 0.01) * n
