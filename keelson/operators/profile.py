@@ -21,7 +21,9 @@ from keelson.operators.ranks import exact_quantiles
 QUARTILES = [(1, 4), (2, 4), (3, 4)]
 
 
-def _moments(rows: DataFrame, by: Sequence[str], features: Sequence[str], extra=None) -> DataFrame:
+def _moments(rows: DataFrame, by: Sequence[str], features: Sequence[str], extra=None, extra_names=()) -> DataFrame:
+    """Per group and feature: row, NULL and NaN counts, min, max, mean and sample deviation;
+    ``extra(feature, clean column)`` adds aggregates named ``<feature>__<name>``."""
     by = list(by)
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     for f in features:
@@ -35,17 +37,13 @@ def _moments(rows: DataFrame, by: Sequence[str], features: Sequence[str], extra=
         if extra:
             aggs += extra(f, c)
     wide = rows.groupBy(*by).agg(*aggs)
-    names = ["null", "nan", "min", "max", "mean", "sd"] + ([n for n, _ in (extra_names(extra) or [])])
+    names = ["null", "nan", "min", "max", "mean", "sd", *extra_names]
     stack = F.explode(F.array(*[
         F.struct(F.lit(f).alias("feature"), *[F.col(f"{f}__{k}").alias(k) for k in names]) for f in features
     ])).alias("_s")
     return wide.select(*by, "n_rows", stack).select(*by, "n_rows", "_s.*")
 
 
-def extra_names(extra):
-    return getattr(extra, "names", None)
-
-
 def column_profile(rows: DataFrame, by: Sequence[str] = ("model",), features: Sequence[str] = FEATURES) -> DataFrame:
     """Exact profile; ``rows`` holds one row per record (already de-duplicated)."""
     by = list(by)
@@ -65,8 +63,7 @@ def approx_column_profile(rows: DataFrame, by: Sequence[str] = ("model",), featu
         return [F.percentile_approx(c, [0.25, 0.5, 0.75], accuracy).alias(f"{f}__q"),
                 F.approx_count_distinct(c, rsd).alias(f"{f}__nd")]
 
-    extra.names = [("q", None), ("nd", None)]
-    m = _moments(rows, by, features, extra)
+    m = _moments(rows, by, features, extra, ("q", "nd"))
     return _finish(m.withColumnRenamed("nd", "n_distinct"), by, "q")
 
 

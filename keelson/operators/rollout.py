@@ -14,11 +14,10 @@ never grows with the data.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, asdict
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 STEPS = (10, 25, 50, 100)
 WAIT_LIMIT_US = 30 * 60 * 1_000_000
@@ -101,17 +100,3 @@ def release_rollout(ticks: DataFrame) -> DataFrame:
     return ticks.select(*cols).dropDuplicates(["rollout_id", "ts"]).groupBy("rollout_id").applyInPandas(
         run, OUTPUT_SCHEMA
     )
-
-
-def state_to_tuple(st: RolloutState) -> tuple:
-    d = asdict(st)
-    return tuple(d[k] for k in STATE_FIELDS)
-
-
-def state_from_tuple(t) -> RolloutState:
-    return RolloutState(**dict(zip(STATE_FIELDS, t)))
-
-
-STATE_FIELDS = ["model", "version", "phase", "wait_start_us", "percent", "state", "decided_us", "last_us"]
-STATE_SCHEMA = ("model string, version int, phase int, wait_start_us long, percent int, state string, "
-                "decided_us long, last_us long")

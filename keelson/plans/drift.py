@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.functions.exprs import FEATURES, utc_day, floor_time
+from keelson.functions.exprs import FEATURES, utc_day
 from keelson.operators import drift as D
 from keelson.sources.tables import read_table
 

@@ -10,13 +10,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from keelson.functions.exprs import utc_day
 from keelson.operators import history as H
 from keelson.operators import release as R
 from keelson.operators import telemetry as T
-from keelson.sources.tables import Store, read_table, workspace
+from keelson.sources.tables import read_table, workspace
 
 TELEMETRY_COLUMNS = ["request_id", "ts", "logged_ts", "model", "route", "status", "latency_ms"]
 

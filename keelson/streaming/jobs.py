@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from keelson.functions.exprs import FEATURES, floor_time, norm_route, utc_day
+from keelson.functions.exprs import FEATURES, is_number, norm_route, utc_day
 from keelson.operators import drift as D
 from keelson.operators import history as H
 from keelson.operators import release as R
@@ -220,7 +220,7 @@ def start_drift(spark, root, dirs: StreamDirs, cutoff=D.DEFAULT_CUTOFF, bins: in
     ]
     long = s.select("model", "observed_ts", F.explode(F.array(*entries)).alias("_e")).select(
         "model", "observed_ts", "_e.feature", "_e.value"
-    ).filter((F.col("feature") == "_rows") | D.is_number_col("value"))
+    ).filter((F.col("feature") == "_rows") | is_number("value"))
     binned = long.join(F.broadcast(cuts.select(*DP.G, "cuts", "n_cuts")), DP.G, "left")
     bin_, in_range = D.bin_column()
     counts = binned.groupBy(

@@ -5,9 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
-import pytest
 
-from keelson.functions.exprs import FEATURES
 from keelson.operators import features as FS
 from keelson.operators import history as H
 from keelson.sources.tables import read_table

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from keelson.operators.features import latest_features
@@ -17,7 +17,7 @@ def split_table(spark, src_root, name, dest_root, parts=3, order="ts"):
     """Writes a table as several time-ordered files, the way a log folder fills up."""
     df = spark.read.parquet(f"{src_root}/{name}.parquet")
     folder = os.path.join(dest_root, name)
-    bucket = F.ntile(parts).over(__import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(order))
+    bucket = F.ntile(parts).over(Window.orderBy(order))
     tagged = df.withColumn("_part", bucket)
     for p in range(1, parts + 1):
         tagged.filter(F.col("_part") == p).drop("_part").coalesce(1).write.mode("append").parquet(folder)
