@@ -193,34 +193,42 @@ def _labelled(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_baseline_cuts(spark, root):
+    """Per model and feature, the distinct baseline quantile cuts (deciles) that define the drift bins."""
     return baseline_cuts(_labelled(spark, root))
 
 
 def run_bin_counts(spark, root):
+    """Per model, feature and bin, how many baseline and batch values fall in each baseline bin."""
     return bin_counts(_labelled(spark, root))
 
 
 def run_psi_by_feature(spark, root):
+    """PSI of every feature of every model, batch against baseline, with its bin and range counts."""
     return psi_by_feature(_labelled(spark, root))
 
 
 def run_ks_by_feature(spark, root):
+    """Two-sample KS distance of every feature of every model, batch against baseline."""
     return ks_by_feature(_labelled(spark, root))
 
 
 def run_wasserstein_by_feature(spark, root):
+    """W1 distance per model and feature over the baseline deviation, with the drift flag."""
     return wasserstein_by_feature(_labelled(spark, root))
 
 
 def run_daily_drift(spark, root):
+    """Mean KS and PSI of each day's rows against the frozen baseline, per model."""
     return daily_drift(_labelled(spark, root))
 
 
 def run_simulated_drift_check(spark, root):
+    """The drift check of each baseline against itself shifted by 0.7 on even features."""
     return simulated_drift_check(_labelled(spark, root))
 
 
 def run_shift_features(spark, root):
+    """A copy of the labelled rows with 0.5 added to every even-positioned feature."""
     return shift_features(_labelled(spark, root), 0.5)
 
 
@@ -237,16 +245,19 @@ def drift_report(labelled: DataFrame, cutoff: str = D.DEFAULT_CUTOFF) -> DataFra
 
 
 def run_drift_report(spark, root):
+    """Per model and feature, the test chosen by size and cardinality, its score and flag."""
     return drift_report(_labelled(spark, root))
 
 
 def run_column_profile(spark, root):
+    """Exact per-feature profile of each model's rows: counts, extremes, moments, quartiles, distinct values."""
     from keelson.operators.profile import column_profile
 
     return column_profile(distinct_rows(_labelled(spark, root)))
 
 
 def run_approx_column_profile(spark, root):
+    """The column profile with sketch quartiles and distinct counts."""
     from keelson.operators.profile import approx_column_profile
 
     return approx_column_profile(distinct_rows(_labelled(spark, root)))

@@ -7,10 +7,12 @@ from keelson.sources.tables import read_table
 
 
 def run_latest_features(spark, root):
+    """The current feature row of every entity."""
     return FS.latest_features(read_table(spark, root, "feature_history"))
 
 
 def run_point_in_time_features(spark, root):
+    """Each outcome with its entity's features as of the outcome time, within one day."""
     return FS.point_in_time_features(read_table(spark, root, "outcome_events"), read_table(spark, root, "feature_history"))
 
 

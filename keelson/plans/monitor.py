@@ -65,6 +65,7 @@ def drift_check_job(spark: SparkSession, store: Store, labelled: DataFrame, cuto
 
 
 def run_drift_check(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Per-model drift decision; writes per-feature results, run rows, gauges and alerts."""
     return drift_check_job(spark, Store(spark, root, out), read_table(spark, root, "labelled_rows"))
 
 
@@ -86,6 +87,7 @@ def retrain_on_drift(spark: SparkSession, store: Store, labelled: DataFrame, cut
 
 
 def run_retrain_on_drift(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Drift check, then a new registered version for every drifted model."""
     return retrain_on_drift(spark, Store(spark, root, out), read_table(spark, root, "labelled_rows"))
 
 
@@ -144,4 +146,5 @@ def hourly_release_cycle(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_hourly_release_cycle(spark, root):
+    """Per model and hour, the drift, canary, rollout and rollback decisions of the hourly schedule."""
     return hourly_release_cycle(spark, root)

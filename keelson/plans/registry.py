@@ -17,30 +17,37 @@ from keelson.sources.tables import Store, fresh_folder, read_table
 
 
 def run_current_stages(spark, root):
+    """Current registry stage of every model version and whether it is the latest in that stage."""
     return H.current_stages(read_table(spark, root, "stage_events"))
 
 
 def run_stage_durations(spark, root):
+    """Every stay of every model version in a registry stage, with its length."""
     return H.stage_durations(read_table(spark, root, "stage_events"))
 
 
 def run_stage_metrics(spark, root):
+    """Test AUC and accuracy of each model's latest Production and Staging versions."""
     return H.stage_metrics(read_table(spark, root, "stage_events"), read_table(spark, root, "tracking_runs"))
 
 
 def run_next_version(spark, root):
+    """The version number the next trained model of each model is published under."""
     return H.next_version(read_table(spark, root, "stage_events"), read_table(spark, root, "deployments"))
 
 
 def run_recent_runs(spark, root):
+    """The latest 50 runs of each experiment."""
     return H.recent_runs(read_table(spark, root, "tracking_runs"))
 
 
 def run_compare_runs(spark, root):
+    """Params and metrics of consecutive finished training runs side by side."""
     return H.compare_runs(read_table(spark, root, "tracking_runs"))
 
 
 def run_release_history(spark, root):
+    """Every promotion and rollback with the AUC it brought and the one it replaced."""
     return H.release_history(
         read_table(spark, root, "deployments"), read_table(spark, root, "stage_events"),
         read_table(spark, root, "tracking_runs"),
@@ -48,6 +55,7 @@ def run_release_history(spark, root):
 
 
 def run_model_overview(spark, root):
+    """One row per model: registry and deployed versions and traffic summary."""
     return H.model_overview(
         read_table(spark, root, "stage_events"), read_table(spark, root, "deployments"),
         requests(spark, root, ["request_id", "model", "status", "latency_ms"]),
@@ -55,10 +63,12 @@ def run_model_overview(spark, root):
 
 
 def run_alert_events(spark, root):
+    """One notification row per detected drift, promotion and rollback."""
     return H.alert_events(read_table(spark, root, "tracking_runs"), read_table(spark, root, "deployments"))
 
 
 def run_release_rollout(spark, root):
+    """Where every staged canary rollout ended."""
     return release_rollout(read_table(spark, root, "rollout_ticks"))
 
 
@@ -115,6 +125,7 @@ def record_promotions(store: Store, plan: DataFrame, now=None) -> None:
 
 
 def run_promote_canary(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Per model, the promotion decision; appends the promote, stage and alert rows."""
     store = Store(spark, root, out)
     path = fresh_folder(spark, "promotion-plan")
     H.promotion_plan(store.read("deployments"), store.read("stage_events")).write.parquet(path)
@@ -143,6 +154,7 @@ def record_rollbacks(store: Store, plan: DataFrame, now=None) -> None:
 
 
 def run_rollback_to_previous(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Per model, the rollback decision; appends the rollback and alert rows."""
     store = Store(spark, root, out)
     path = fresh_folder(spark, "rollback-plan")
     H.rollback_plan(store.read("deployments")).write.parquet(path)

@@ -62,6 +62,7 @@ def score_rows(spark: SparkSession, labelled: DataFrame, scaler_params: DataFram
 
 
 def run_score_rows(spark, root):
+    """Probability of every labelled row under its model's newest complete version."""
     return score_rows(spark, read_table(spark, root, "labelled_rows"), read_table(spark, root, "scaler_params"),
                       read_table(spark, root, "layer_weights"))
 
@@ -76,6 +77,7 @@ def evaluate_versions(spark: SparkSession, labelled: DataFrame, scaler_params: D
 
 
 def run_evaluate_versions(spark, root):
+    """Confusion counts, AUC, accuracy, precision, recall and F1 of every stored version."""
     return evaluate_versions(spark, read_table(spark, root, "labelled_rows"), read_table(spark, root, "scaler_params"),
                              read_table(spark, root, "layer_weights"))
 
@@ -91,6 +93,7 @@ def parse_request_bodies(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def run_parse_request_bodies(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One row per instance of every valid body; writes rejected bodies to a quarantine table."""
     out = out or fresh_folder(spark, "parsed-requests")
     raw = read_table(spark, root, "served_requests")
     req = raw.select("request_id", "ts", "model", "route", "body").dropDuplicates(["request_id"])
@@ -170,6 +173,7 @@ def routed_score(spark: SparkSession, raw_requests: DataFrame, deployments: Data
 
 
 def run_routed_score(spark: SparkSession, root: str) -> DataFrame:
+    """Every logged body scored on the route its seeded hash picks."""
     scored, _ = routed_score(spark, read_table(spark, root, "served_requests"), read_table(spark, root, "deployments"),
                              read_table(spark, root, "scaler_params"), read_table(spark, root, "layer_weights"))
     return scored
@@ -182,6 +186,7 @@ def _checked_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_score_logged_requests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every logged instance scored by the version serving its route; writes rejects to quarantine."""
     out = out or fresh_folder(spark, "scored-requests")
     scored, rejected = score_requests(
         spark, _checked_requests(spark, root), read_table(spark, root, "deployments"),
@@ -209,6 +214,7 @@ def prediction_drift(scored: DataFrame) -> DataFrame:
 
 
 def run_prediction_drift(spark, root):
+    """Per model, canary against primary predicted probabilities: counts, means and KS."""
     scored, _ = score_requests(
         spark, _checked_requests(spark, root), read_table(spark, root, "deployments"),
         read_table(spark, root, "scaler_params"), read_table(spark, root, "layer_weights"),
@@ -230,4 +236,5 @@ def serving_skew(labelled: DataFrame, raw_requests: DataFrame, bins: int = 10) -
 
 
 def run_serving_skew(spark, root):
+    """Per model and feature, KS and PSI of the served inputs against the labelled rows."""
     return serving_skew(read_table(spark, root, "labelled_rows"), read_table(spark, root, "served_requests"))

@@ -25,52 +25,64 @@ def requests(spark: SparkSession, root: str, columns=TELEMETRY_COLUMNS) -> DataF
 
 
 def run_request_counts(spark, root):
+    """Requests per model, route, status and hour, with running totals."""
     return T.request_counts(requests(spark, root)).select(
         "model", "route", "status", "window_start", "n", "cumulative"
     )
 
 
 def run_latency_histogram(spark, root):
+    """Cumulative latency buckets, sum and count per model, route and hour."""
     return T.latency_histogram(requests(spark, root))
 
 
 def run_request_rate(spark, root):
+    """Requests per second per model, route and status over sliding five-minute windows."""
     return T.request_rate(requests(spark, root)).select("model", "route", "status", "window_start", "n", "rate")
 
 
 def run_latency_quantiles(spark, root):
+    """Bucket-interpolated p50 and p90 latency per model, route and five minutes."""
     return T.latency_quantiles(requests(spark, root))
 
 
 def run_error_rate(spark, root):
+    """Share of non-200 requests per model, route and five minutes."""
     return T.error_rate(requests(spark, root))
 
 
 def run_traffic_split(spark, root):
+    """Successful requests per second per route and the canary share, per model and minute."""
     return T.traffic_split(requests(spark, root))
 
 
 def run_log_lateness(spark, root):
+    """How late request rows reach the log, per model and hour."""
     return T.log_lateness(requests(spark, root))
 
 
 def run_approx_latency_quantiles(spark, root):
+    """Sketch p50, p90 and p99 latency per model, route and day."""
     return T.approx_latency_quantiles(requests(spark, root))
 
 
 def run_assign_routes(spark, root):
+    """The route a seeded id hash assigns to every request (25% canary)."""
     return T.assign_routes(read_table(spark, root, "served_requests"))
 
 
 def run_counter_rate(spark, root):
+    """Rates from scraped request counters per series and five minutes, across resets."""
     return T.counter_rate(read_table(spark, root, "metric_samples"))
 
 
 def run_scraped_latency_quantile(spark, root):
+    """p50 and p90 latency from scraped histogram buckets per model, route and five minutes."""
     return T.scraped_latency_quantile(read_table(spark, root, "metric_samples"))
 
 
 def run_gauge_latest(spark, root):
+    """Last non-NaN value of every model gauge series."""
     return T.gauge_latest(read_table(spark, root, "metric_samples"))
 
 
@@ -79,14 +91,17 @@ def stage_aucs(spark, root):
 
 
 def run_promotion_gate(spark, root):
+    """The four canary promotion criteria and the decision per model and five minutes."""
     return R.promotion_gate(requests(spark, root), stage_aucs(spark, root))
 
 
 def run_rollback_gate(spark, root):
+    """Whether the primary is slow against the canary or failing, per model and five minutes."""
     return R.rollback_gate(requests(spark, root))
 
 
 def run_stability_gate(spark, root):
+    """Whether the canary is stable enough to continue, per model and sliding fifteen minutes."""
     return R.stability_gate(requests(spark, root))
 
 

@@ -109,6 +109,7 @@ def start_request_counts(spark, root, dirs: StreamDirs, delay=DEFAULT_DELAY, max
 
 def run_stream_request_counts(spark: SparkSession, root: str, base: str | None = None, delay=DEFAULT_DELAY,
                               max_files=None) -> DataFrame:
+    """Request counts per model, route, status and minute from the streamed log."""
     dirs = _dirs(spark, "stream-request-counts", base)
     schema = sinks.table_stream(spark, root, "served_requests").schema
     _run(lambda: start_request_counts(spark, root, dirs, delay, max_files), spark, dirs, (schema, "ts"))
