@@ -378,3 +378,20 @@ SELECT model, feature, count(*) AS n_rows, count(*) FILTER (value IS NULL) AS n_
        count(DISTINCT x) AS n_distinct
 FROM x GROUP BY model, feature
 """
+
+WASSERSTEIN_BY_FEATURE_SQL = f"""
+WITH {_SIDES},{_KS},
+steps AS (
+    SELECT *, lead(value) OVER (PARTITION BY model, feature ORDER BY value) AS next_value FROM cdf
+    WHERE tb > 0 AND ta > 0
+),
+w AS (
+    SELECT model, feature, max(tb)::BIGINT AS n_base, max(ta)::BIGINT AS n_batch,
+           sum(abs(cb / tb - ca / ta) * coalesce(next_value - value, 0)) AS w1
+    FROM steps GROUP BY ALL
+),
+s AS (SELECT model, feature, stddev_pop(value) AS std_base FROM v WHERE base GROUP BY ALL)
+SELECT w.model, w.feature, n_base, n_batch, w1, std_base, w1 / greatest(std_base, 0.001) AS score,
+       w1 / greatest(std_base, 0.001) >= 0.1 AS drifted
+FROM w JOIN s USING (model, feature)
+"""

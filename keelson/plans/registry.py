@@ -298,3 +298,43 @@ SELECT model, status, CASE WHEN status = 'ok' THEN target END::INTEGER AS target
        CASE WHEN status = 'ok' THEN versions[1] + 1 END::INTEGER AS new_version
 FROM s
 """
+
+PROMOTE_CANARY_SQL = """
+WITH d AS (SELECT *, lower(trim(route)) AS r FROM deployments),
+per AS (
+    SELECT model, max(version) FILTER (r = 'canary') AS canary_version, max(version) FILTER (r = 'primary') AS max_prod,
+           list(DISTINCT version) FILTER (r = 'primary') AS prod
+    FROM d GROUP BY model
+),
+reg AS (SELECT model, max(version) AS registry_version FROM stage_events GROUP BY model)
+SELECT model, CASE WHEN canary_version IS NULL THEN 'no_canary' ELSE 'ok' END AS status,
+       canary_version::INTEGER AS canary_version,
+       CASE WHEN canary_version IS NULL THEN NULL
+            WHEN list_contains(coalesce(prod, []), canary_version) THEN max_prod + 1 ELSE canary_version END::INTEGER AS publish_as,
+       CASE WHEN canary_version IS NULL THEN NULL ELSE max_prod END::INTEGER AS last_good_version,
+       CASE WHEN canary_version IS NULL THEN NULL ELSE registry_version END::INTEGER AS registry_version
+FROM per LEFT JOIN reg USING (model)
+"""
+
+COMPARE_RUNS_SQL = """
+WITH f AS (
+    SELECT *, lead(run_id) OVER w AS run_b, lead(params) OVER w AS pb, lead(metrics) OVER w AS mb
+    FROM tracking_runs WHERE status = 'FINISHED' AND run_name = 'keras_tabular'
+    WINDOW w AS (PARTITION BY experiment ORDER BY start_time, run_id)
+),
+pairs AS (SELECT run_id AS run_a, run_b, params AS pa, pb, metrics AS ma, mb FROM f WHERE run_b IS NOT NULL),
+p AS (
+    SELECT run_a, run_b, 'param' AS kind, name, pa[name] AS param_a, pb[name] AS param_b,
+           NULL::DOUBLE AS metric_a, NULL::DOUBLE AS metric_b
+    FROM (SELECT *, unnest(list_distinct(list_concat(map_keys(pa), map_keys(pb)))) AS name FROM pairs)
+),
+m AS (
+    SELECT run_a, run_b, 'metric' AS kind, name, NULL::VARCHAR AS param_a, NULL::VARCHAR AS param_b,
+           ma[name] AS metric_a, mb[name] AS metric_b
+    FROM (SELECT *, unnest(list_distinct(list_concat(map_keys(ma), map_keys(mb)))) AS name FROM pairs)
+)
+SELECT *, param_a IS DISTINCT FROM param_b AS differs FROM p
+UNION ALL
+SELECT *, (metric_a IS DISTINCT FROM metric_b)
+          AND NOT (lower(metric_a::VARCHAR) LIKE '%nan%' AND lower(metric_b::VARCHAR) LIKE '%nan%') AS differs FROM m
+"""

@@ -307,3 +307,57 @@ SELECT labels['model'] AS model, labels['instance'] AS instance, labels['route']
        {_window_start(300)} AS window_start, coalesce(sum(inc), 0.0) AS increase, coalesce(sum(inc), 0.0) / 300 AS rate
 FROM inc GROUP BY labels, window_start
 """
+
+DEDUPE_REQUEST_LOG_SQL = f"""
+WITH {_DISTINCT_REQUESTS}
+SELECT request_id, ts, logged_ts, model, route, status, latency_ms, batch_size,
+       status NOT IN ('400', '422') AS accepted, (epoch_us(logged_ts) - epoch_us(ts)) / 1e6 AS lateness_s
+FROM requests
+"""
+
+STABILITY_GATE_SQL = f"""
+WITH {_DISTINCT_REQUESTS},
+fanned AS (
+    SELECT model, route, status,
+           to_timestamp((epoch_us(ts) - epoch_us(ts) % 60000000) / 1000000 - 60 * k) AS window_start
+    FROM requests, range(15) AS t(k)
+    WHERE route IS NOT NULL
+),
+c AS (
+    SELECT model, window_start, count(*) FILTER (route = 'canary' AND status = '200') AS ok,
+           count(*) FILTER (route = 'canary' AND status <> '200') AS e
+    FROM fanned GROUP BY ALL
+)
+SELECT model, window_start, ok / 900.0 AS rps_canary,
+       (e / 900.0) / greatest(ok / 900.0 + e / 900.0, 1e-9) AS err_canary,
+       ok / 900.0 >= 0.02 AND (e / 900.0) / greatest(ok / 900.0 + e / 900.0, 1e-9) <= 0.02 AS stable
+FROM c
+"""
+
+PROMOTION_GATE_SQL = _gate_counts_sql(300) + """,
+cur AS (
+    SELECT model, version, arg_max(CASE lower(trim(stage)) WHEN 'staging' THEN 'Staging'
+               WHEN 'production' THEN 'Production' END, seq) AS stage, arg_max(run_id, seq) AS run_id
+    FROM stage_events GROUP BY model, version
+),
+top AS (SELECT model, stage, arg_max(run_id, version) AS run_id FROM cur WHERE stage IS NOT NULL GROUP BY model, stage),
+auc AS (
+    SELECT t.model, t.stage,
+           CASE WHEN lower(x.metrics['test_auc']::VARCHAR) LIKE '%nan%' THEN NULL ELSE x.metrics['test_auc'] END AS a
+    FROM top t LEFT JOIN tracking_runs x USING (run_id)
+),
+aucs AS (SELECT model, max(a) FILTER (stage = 'Production') AS auc_prod, max(a) FILTER (stage = 'Staging') AS auc_canary
+         FROM auc GROUP BY model),
+j AS (SELECT r.*, aucs.auc_prod, aucs.auc_canary FROM r LEFT JOIN aucs USING (model)),
+k AS (
+    SELECT *,
+           (auc_canary - auc_prod >= -0.005) OR auc_canary IS NULL OR auc_prod IS NULL AS auc_ok,
+           rps_canary >= 0.02 AS traffic_ok,
+           (p90_canary <= p90_primary * 1.1) OR p90_canary IS NULL OR p90_primary IS NULL AS latency_ok,
+           err_canary <= 0.01 AND err_canary <= err_primary * 1.2 AS error_ok
+    FROM j
+)
+SELECT model, window_start, rps_primary, rps_canary, err_primary, err_canary, p90_primary, p90_canary, auc_prod,
+       auc_canary, auc_ok, traffic_ok, latency_ok, error_ok, auc_ok AND traffic_ok AND latency_ok AND error_ok AS promote
+FROM k
+"""

@@ -47,6 +47,12 @@ CASES = {
     "column_profile": (drift.run_column_profile, drift.COLUMN_PROFILE_SQL),
     "gauge_latest": (serving.run_gauge_latest, serving.GAUGE_LATEST_SQL),
     "counter_rate": (serving.run_counter_rate, serving.COUNTER_RATE_SQL),
+    "dedupe_request_log": (serving.run_dedupe_request_log, serving.DEDUPE_REQUEST_LOG_SQL),
+    "stability_gate": (serving.run_stability_gate, serving.STABILITY_GATE_SQL),
+    "promotion_gate": (serving.run_promotion_gate, serving.PROMOTION_GATE_SQL),
+    "promote_canary": (registry.run_promote_canary, registry.PROMOTE_CANARY_SQL),
+    "compare_runs": (registry.run_compare_runs, registry.COMPARE_RUNS_SQL),
+    "wasserstein_by_feature": (drift.run_wasserstein_by_feature, drift.WASSERSTEIN_BY_FEATURE_SQL),
 }
 
 
