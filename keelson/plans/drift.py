@@ -395,3 +395,21 @@ SELECT w.model, w.feature, n_base, n_batch, w1, std_base, w1 / greatest(std_base
        w1 / greatest(std_base, 0.001) >= 0.1 AS drifted
 FROM w JOIN s USING (model, feature)
 """
+
+_EVEN = ", ".join(f"'{f}'" for i, f in enumerate(FEATURES) if i % 2 == 0)
+
+SIMULATED_DRIFT_CHECK_SQL = f"""
+WITH
+    d AS (SELECT DISTINCT * FROM labelled_rows WHERE observed_ts < TIMESTAMPTZ '2026-11-24 00:00:00+00'),
+    long AS (UNPIVOT (SELECT row_id, model, {_F} FROM d) ON {_F} INTO NAME feature VALUE value),
+    clean AS (SELECT model, feature, value FROM long WHERE value IS NOT NULL AND NOT (lower(value::VARCHAR) LIKE '%nan%')),
+    v AS (
+        SELECT model, feature, true AS base, value FROM clean
+        UNION ALL
+        SELECT model, feature, false AS base, CASE WHEN feature IN ({_EVEN}) THEN value + 0.7 ELSE value END FROM clean
+    ),{_CUTS},{_PSI},{_KS},
+rows AS (SELECT model, count(*) AS n FROM d GROUP BY model),
+means AS (SELECT model, avg(ks) AS ks_mean, avg(psi) AS psi_mean FROM ks JOIN psi USING (model, feature) GROUP BY model)
+SELECT r.model, r.n AS n_base, r.n AS n_batch, m.ks_mean, m.psi_mean, m.ks_mean >= 0.15 OR m.psi_mean >= 0.25 AS drift_detected
+FROM rows r JOIN means m USING (model)
+"""

@@ -53,6 +53,7 @@ CASES = {
     "promote_canary": (registry.run_promote_canary, registry.PROMOTE_CANARY_SQL),
     "compare_runs": (registry.run_compare_runs, registry.COMPARE_RUNS_SQL),
     "wasserstein_by_feature": (drift.run_wasserstein_by_feature, drift.WASSERSTEIN_BY_FEATURE_SQL),
+    "simulated_drift_check": (drift.run_simulated_drift_check, drift.SIMULATED_DRIFT_CHECK_SQL),
 }
 
 
