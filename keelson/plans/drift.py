@@ -413,3 +413,57 @@ means AS (SELECT model, avg(ks) AS ks_mean, avg(psi) AS psi_mean FROM ks JOIN ps
 SELECT r.model, r.n AS n_base, r.n AS n_batch, m.ks_mean, m.psi_mean, m.ks_mean >= 0.15 OR m.psi_mean >= 0.25 AS drift_detected
 FROM rows r JOIN means m USING (model)
 """
+
+DAILY_DRIFT_SQL = f"""
+WITH
+    d AS (SELECT DISTINCT * FROM labelled_rows),
+    r AS (SELECT *, observed_ts < TIMESTAMPTZ '2026-11-24 00:00:00+00' AS base,
+                 ('1970-01-01'::DATE + (epoch_us(observed_ts) // 86400000000)::INTEGER) AS day FROM d),
+    long AS (UNPIVOT (SELECT model, base, day, {_F} FROM r) ON {_F} INTO NAME feature VALUE value),
+    v AS (SELECT model, feature, base, day, value FROM long
+          WHERE value IS NOT NULL AND NOT (lower(value::VARCHAR) LIKE '%nan%')),{_CUTS},
+    days AS (SELECT model, day, count(*) AS n_batch FROM r WHERE NOT base GROUP BY ALL),
+    models AS (SELECT DISTINCT model FROM r WHERE base),
+    c AS (
+        SELECT model, dd.day, feature, value, count(*) AS nb, 0 AS na
+        FROM v JOIN (SELECT model, day FROM days) dd USING (model) WHERE v.base GROUP BY ALL
+        UNION ALL
+        SELECT model, day, feature, value, 0 AS nb, count(*) AS na FROM v WHERE NOT base GROUP BY ALL
+    ),
+    c2 AS (SELECT model, day, feature, value, sum(nb) AS nb, sum(na) AS na FROM c GROUP BY ALL),
+    cdf AS (
+        SELECT *, sum(nb) OVER w AS cb, sum(na) OVER w AS ca,
+               sum(nb) OVER (PARTITION BY model, day, feature) AS tb, sum(na) OVER (PARTITION BY model, day, feature) AS ta
+        FROM c2 WINDOW w AS (PARTITION BY model, day, feature ORDER BY value ROWS UNBOUNDED PRECEDING)
+    ),
+    ks AS (SELECT model, day, feature, max(abs(cb / tb - ca / ta)) AS ks FROM cdf WHERE tb > 0 AND ta > 0 GROUP BY ALL),
+    b AS (SELECT v.*, cuts, len(cuts) AS m FROM v JOIN cuts USING (model, feature)),
+    binned AS (
+        SELECT model, feature, base, day, CASE WHEN m >= 3 AND value >= cuts[1] AND value <= cuts[m]
+                                               THEN len(list_filter(cuts[2:m - 1], lambda x: x <= value)) END AS bin, m
+        FROM b
+    ),
+    base_bins AS (SELECT model, feature, bin, count(*) AS nb FROM binned WHERE base AND bin IS NOT NULL GROUP BY ALL),
+    batch_bins AS (SELECT model, day, feature, bin, count(*) AS na FROM binned WHERE NOT base AND bin IS NOT NULL GROUP BY ALL),
+    groups AS (SELECT model, day, feature, max(m) AS m FROM binned WHERE NOT base GROUP BY ALL),
+    slots AS (SELECT model, day, feature, m, unnest(range(0, m - 1)) AS bin FROM groups WHERE m >= 3),
+    filled AS (
+        SELECT s.model, s.day, s.feature, coalesce(bb.nb, 0) AS nb, coalesce(ab.na, 0) AS na
+        FROM slots s LEFT JOIN base_bins bb ON bb.model = s.model AND bb.feature = s.feature AND bb.bin = s.bin
+        LEFT JOIN batch_bins ab ON ab.model = s.model AND ab.day = s.day AND ab.feature = s.feature AND ab.bin = s.bin
+    ),
+    shares AS (
+        SELECT model, day, feature,
+               greatest(nb / greatest(sum(nb) OVER g, 1), 1e-6) AS e, greatest(na / greatest(sum(na) OVER g, 1), 1e-6) AS a
+        FROM filled WINDOW g AS (PARTITION BY model, day, feature)
+    ),
+    psi AS (
+        SELECT g.model, g.day, g.feature, CASE WHEN g.m < 3 THEN 0.0 ELSE coalesce(sum((a - e) * ln(a / e)), 0.0) END AS psi
+        FROM groups g LEFT JOIN shares s USING (model, day, feature)
+        GROUP BY g.model, g.day, g.feature, g.m
+    ),
+    means AS (SELECT model, day, avg(ks) AS ks_mean, avg(psi) AS psi_mean FROM ks JOIN psi USING (model, day, feature) GROUP BY ALL)
+SELECT dd.model, dd.day, dd.n_batch, m.ks_mean, m.psi_mean,
+       coalesce(m.ks_mean >= 0.15 OR m.psi_mean >= 0.25, false) AS drift_detected
+FROM days dd JOIN models USING (model) LEFT JOIN means m USING (model, day)
+"""

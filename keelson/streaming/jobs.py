@@ -28,7 +28,9 @@ from keelson.operators.rollout import (
     result_row,
 )
 from keelson.plans import drift as DP
+from keelson.plans import features as FP
 from keelson.plans import scoring as SC
+from keelson.plans import serving as SV
 from keelson.sources import requests as REQ
 from keelson.sources.tables import fresh_folder, read_table
 from keelson.streaming import sinks
@@ -327,3 +329,23 @@ def run_stream_latest_features(spark: SparkSession, root: str, base: str | None
     dirs = _dirs(spark, "stream-latest-features", base)
     _run(lambda: start_latest_features(spark, root, dirs, max_files), spark, dirs)
     return sinks.read_upserted(spark, dirs.sink)
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# DuckDB SQL stating the final table of each stream over the whole input: the batch answer.
+
+STREAM_REQUEST_INGEST_SQL = SV.DEDUPE_REQUEST_LOG_SQL
+STREAM_LATEST_FEATURES_SQL = FP.LATEST_FEATURES_SQL
+
+STREAM_REQUEST_COUNTS_SQL = f"""
+WITH {SV._DISTINCT_REQUESTS}
+SELECT model, route, status, {SV._window_start(60)} AS window_start, count(*) AS n
+FROM requests GROUP BY ALL
+"""
+
+STREAM_GATES_SQL = f"""
+WITH p AS ({SV.PROMOTION_GATE_SQL}),
+     b AS ({SV.ROLLBACK_GATE_SQL})
+SELECT p.model, p.window_start, p.rps_canary, p.err_canary, p.p90_primary, p.p90_canary, p.promote, b.rollback
+FROM p JOIN b USING (model, window_start)
+"""

@@ -11,6 +11,7 @@ import duckdb
 import pytest
 
 from keelson.plans import drift, features, prepare, registry, serving
+from keelson.streaming import jobs as streams
 
 TABLES = ["served_requests", "labelled_rows", "feature_history", "outcome_events", "tracking_runs", "stage_events",
           "deployments", "rollout_ticks", "metric_samples", "scaler_params", "layer_weights"]
@@ -54,6 +55,11 @@ CASES = {
     "compare_runs": (registry.run_compare_runs, registry.COMPARE_RUNS_SQL),
     "wasserstein_by_feature": (drift.run_wasserstein_by_feature, drift.WASSERSTEIN_BY_FEATURE_SQL),
     "simulated_drift_check": (drift.run_simulated_drift_check, drift.SIMULATED_DRIFT_CHECK_SQL),
+    "daily_drift": (drift.run_daily_drift, drift.DAILY_DRIFT_SQL),
+    "stream_request_ingest": (streams.run_stream_request_ingest, streams.STREAM_REQUEST_INGEST_SQL),
+    "stream_latest_features": (streams.run_stream_latest_features, streams.STREAM_LATEST_FEATURES_SQL),
+    "stream_request_counts": (streams.run_stream_request_counts, streams.STREAM_REQUEST_COUNTS_SQL),
+    "stream_gates": (streams.run_stream_gates, streams.STREAM_GATES_SQL),
 }
 
 
