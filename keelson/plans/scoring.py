@@ -238,3 +238,51 @@ def serving_skew(labelled: DataFrame, raw_requests: DataFrame, bins: int = 10) -
 def run_serving_skew(spark, root):
     """Per model and feature, KS and PSI of the served inputs against the labelled rows."""
     return serving_skew(read_table(spark, root, "labelled_rows"), read_table(spark, root, "served_requests"))
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# DuckDB SQL over the same tables: the forward pass written as joins on the weights in
+# long form (one row per weight), an independent check of the vectorised scorer.
+
+SCORE_ROWS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM labelled_rows),
+have AS (SELECT DISTINCT s.model, s.version FROM scaler_params s JOIN layer_weights w USING (model, version)),
+ver AS (SELECT model, max(version) AS version FROM have GROUP BY model),
+sp AS (SELECT DISTINCT * FROM scaler_params),
+long AS (FROM (SELECT row_id, model, """ + ", ".join(FEATURES) + """ FROM d)
+         UNPIVOT INCLUDE NULLS (value FOR feature IN (""" + ", ".join(FEATURES) + """))),
+x0 AS (
+    SELECT l.row_id, l.model, v.version, p.position AS i, (l.value - p.mean) / p.scale AS x,
+           l.value IS NULL OR lower(l.value::VARCHAR) LIKE '%nan%' AS bad
+    FROM long l JOIN ver v USING (model) JOIN sp p ON p.model = l.model AND p.version = v.version AND p.feature = l.feature
+),
+bad AS (SELECT row_id, bool_or(bad) AS bad FROM x0 GROUP BY row_id),
+wl AS (SELECT DISTINCT model, version, layer, weights, bias, activation FROM layer_weights),
+wr AS (SELECT model, version, layer, i, weights[i + 1] AS row FROM (SELECT *, unnest(range(len(weights))) AS i FROM wl)),
+w AS (SELECT model, version, layer, i, j, row[j + 1] AS w FROM (SELECT *, unnest(range(len(row))) AS j FROM wr)),
+b AS (SELECT model, version, layer, j, bias[j + 1] AS b, activation FROM (SELECT *, unnest(range(len(bias))) AS j FROM wl)),
+h1 AS (
+    SELECT x0.row_id, x0.model, x0.version, w.j AS i, sum(x0.x * w.w) AS z
+    FROM x0 JOIN w ON w.model = x0.model AND w.version = x0.version AND w.layer = 0 AND w.i = x0.i
+    GROUP BY ALL
+),
+a1 AS (SELECT h.row_id, h.model, h.version, h.i, greatest(h.z + b.b, 0) AS x
+       FROM h1 h JOIN b ON b.model = h.model AND b.version = h.version AND b.layer = 0 AND b.j = h.i),
+h2 AS (
+    SELECT a.row_id, a.model, a.version, w.j AS i, sum(a.x * w.w) AS z
+    FROM a1 a JOIN w ON w.model = a.model AND w.version = a.version AND w.layer = 1 AND w.i = a.i
+    GROUP BY ALL
+),
+a2 AS (SELECT h.row_id, h.model, h.version, h.i, greatest(h.z + b.b, 0) AS x
+       FROM h2 h JOIN b ON b.model = h.model AND b.version = h.version AND b.layer = 1 AND b.j = h.i),
+h3 AS (
+    SELECT a.row_id, a.model, a.version, sum(a.x * w.w) AS z
+    FROM a2 a JOIN w ON w.model = a.model AND w.version = a.version AND w.layer = 2 AND w.i = a.i
+    GROUP BY ALL
+),
+p AS (SELECT h.row_id, h.model, h.version, 1 / (1 + exp(-(h.z + b.b))) AS probability
+      FROM h3 h JOIN b ON b.model = h.model AND b.version = h.version AND b.layer = 2 AND b.j = 0)
+SELECT d.row_id, d.model, v.version, CASE WHEN bad.bad THEN NULL ELSE p.probability END AS probability,
+       d.target AS label, CASE WHEN bad.bad THEN NULL ELSE (p.probability >= 0.5)::INTEGER END AS predicted
+FROM d JOIN ver v USING (model) LEFT JOIN p USING (row_id) LEFT JOIN bad USING (row_id)
+"""

@@ -361,3 +361,19 @@ SELECT model, window_start, rps_primary, rps_canary, err_primary, err_canary, p9
        auc_canary, auc_ok, traffic_ok, latency_ok, error_ok, auc_ok AND traffic_ok AND latency_ok AND error_ok AS promote
 FROM k
 """
+
+SCRAPED_LATENCY_QUANTILE_SQL = f"""
+WITH s AS (
+    SELECT ts, labels, value, lag(value) OVER (PARTITION BY labels ORDER BY ts) AS prev
+    FROM metric_samples WHERE metric = 'fastapi_inference_latency_ms_bucket'
+),
+inc AS (SELECT *, CASE WHEN prev IS NULL THEN NULL WHEN value >= prev THEN value - prev ELSE value END AS inc FROM s),
+g AS (
+    SELECT labels['model'] AS model, labels['route'] AS route, {_window_start(300)} AS window_start,
+           {", ".join(f"coalesce(sum(inc) FILTER (labels['le'] = '{b}'), 0.0) AS c{i}" for i, b in enumerate(['5', '10', '25', '50', '100', '200', '500', '1000', '+Inf']))}
+    FROM inc GROUP BY ALL
+)
+SELECT model, route, window_start, c8 AS total,
+       {_bucket_quantile_sql(0.5, _C)} AS p50, {_bucket_quantile_sql(0.9, _C)} AS p90
+FROM g
+"""

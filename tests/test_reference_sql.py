@@ -10,7 +10,7 @@ import os
 import duckdb
 import pytest
 
-from keelson.plans import drift, features, prepare, registry, serving
+from keelson.plans import drift, features, prepare, registry, scoring, serving
 from keelson.streaming import jobs as streams
 
 TABLES = ["served_requests", "labelled_rows", "feature_history", "outcome_events", "tracking_runs", "stage_events",
@@ -60,6 +60,8 @@ CASES = {
     "stream_latest_features": (streams.run_stream_latest_features, streams.STREAM_LATEST_FEATURES_SQL),
     "stream_request_counts": (streams.run_stream_request_counts, streams.STREAM_REQUEST_COUNTS_SQL),
     "stream_gates": (streams.run_stream_gates, streams.STREAM_GATES_SQL),
+    "score_rows": (scoring.run_score_rows, scoring.SCORE_ROWS_SQL),
+    "scraped_latency_quantile": (serving.run_scraped_latency_quantile, serving.SCRAPED_LATENCY_QUANTILE_SQL),
 }
 
 
