@@ -286,3 +286,38 @@ SELECT d.row_id, d.model, v.version, CASE WHEN bad.bad THEN NULL ELSE p.probabil
        d.target AS label, CASE WHEN bad.bad THEN NULL ELSE (p.probability >= 0.5)::INTEGER END AS predicted
 FROM d JOIN ver v USING (model) LEFT JOIN p USING (row_id) LEFT JOIN bad USING (row_id)
 """
+
+_USABLE = " AND ".join(f"{f} IS NOT NULL AND NOT (lower({f}::VARCHAR) LIKE '%nan%')" for f in FEATURES)
+
+EVALUATE_VERSIONS_SQL = (
+    SCORE_ROWS_SQL
+    .replace("WITH d AS (SELECT DISTINCT * FROM labelled_rows),",
+             f"WITH d AS (SELECT DISTINCT * FROM labelled_rows WHERE target IN (0, 1) AND {_USABLE}),", 1)
+    .replace("ver AS (SELECT model, max(version) AS version FROM have GROUP BY model),", "ver AS (SELECT model, version FROM have),", 1)
+    .replace("bad AS (SELECT row_id, bool_or(bad) AS bad FROM x0 GROUP BY row_id),",
+             "bad AS (SELECT row_id, version, bool_or(bad) AS bad FROM x0 GROUP BY row_id, version),", 1)
+    .rsplit("SELECT d.row_id", 1)[0].rstrip()
+    + """,
+scored AS (
+    SELECT d.model, v.version, p.probability, d.target AS label
+    FROM d JOIN ver v USING (model) JOIN p ON p.row_id = d.row_id AND p.version = v.version
+),
+counts AS (
+    SELECT model, version, count(*) AS n,
+           count(*) FILTER (probability >= 0.5 AND label = 1) AS tp, count(*) FILTER (probability >= 0.5 AND label = 0) AS fp,
+           count(*) FILTER (probability < 0.5 AND label = 1) AS fn, count(*) FILTER (probability < 0.5 AND label = 0) AS tn
+    FROM scored GROUP BY ALL
+),
+ps AS (SELECT model, version, probability, count(*) FILTER (label = 1) AS pos, count(*) FILTER (label = 0) AS neg
+       FROM scored GROUP BY ALL),
+ranked AS (SELECT *, sum(neg) OVER (PARTITION BY model, version ORDER BY probability ROWS UNBOUNDED PRECEDING) - neg AS below
+           FROM ps),
+auc AS (SELECT model, version, CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+                                    THEN sum(pos * (below + neg / 2.0)) / (sum(pos) * sum(neg)) END AS auc
+        FROM ranked GROUP BY ALL)
+SELECT c.model, c.version, n, tp, fp, fn, tn, auc, (tp + tn) / n AS accuracy,
+       coalesce(tp / nullif(tp + fp, 0), 0.0) AS precision, coalesce(tp / nullif(tp + fn, 0), 0.0) AS recall,
+       coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0.0) AS f1
+FROM counts c JOIN auc USING (model, version)
+"""
+)

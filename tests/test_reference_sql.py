@@ -61,6 +61,7 @@ CASES = {
     "stream_request_counts": (streams.run_stream_request_counts, streams.STREAM_REQUEST_COUNTS_SQL),
     "stream_gates": (streams.run_stream_gates, streams.STREAM_GATES_SQL),
     "score_rows": (scoring.run_score_rows, scoring.SCORE_ROWS_SQL),
+    "evaluate_versions": (scoring.run_evaluate_versions, scoring.EVALUATE_VERSIONS_SQL),
     "scraped_latency_quantile": (serving.run_scraped_latency_quantile, serving.SCRAPED_LATENCY_QUANTILE_SQL),
 }
 
