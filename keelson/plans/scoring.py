@@ -321,3 +321,63 @@ SELECT c.model, c.version, n, tp, fp, fn, tn, auc, (tp + tn) / n AS accuracy,
 FROM counts c JOIN auc USING (model, version)
 """
 )
+
+_FORWARD = "wl AS" + SCORE_ROWS_SQL.split("wl AS", 1)[1].rsplit("SELECT d.row_id", 1)[0].rstrip()
+
+SCORE_LOGGED_REQUESTS_SQL = """
+WITH r AS (SELECT DISTINCT request_id, ts, model, lower(trim(route)) AS route, body FROM served_requests),
+k AS (SELECT *, CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN json_extract(body, '$.instances') END AS inst
+      FROM r),
+e AS (SELECT *, CASE WHEN json_type(inst) = 'ARRAY' THEN json_extract(inst, '$[*]') END AS rows FROM k),
+valid AS (
+    SELECT * FROM e
+    WHERE rows IS NOT NULL AND len(rows) > 0 AND route IS NOT NULL
+      AND list_bool_and(list_transform(rows, lambda x: json_type(x) = 'ARRAY' AND json_array_length(x) = 20
+              AND list_bool_and(list_transform(json_extract(x, '$[*]'),
+                                               lambda y: json_type(y) IN ('BIGINT', 'UBIGINT', 'DOUBLE')))))
+),
+dep AS (SELECT model, lower(trim(route)) AS route, seq, ts, source_version FROM deployments),
+pick AS (
+    SELECT v.request_id, arg_max(d.source_version, d.seq) AS version
+    FROM valid v JOIN dep d ON d.model = v.model AND d.route = v.route AND d.ts <= v.ts
+    GROUP BY v.request_id
+),
+have AS (SELECT DISTINCT s.model, s.version FROM scaler_params s JOIN layer_weights w USING (model, version)),
+sp AS (SELECT DISTINCT * FROM scaler_params),
+inst AS (
+    SELECT v.request_id, v.model, v.route, p.version, position, v.rows[position + 1] AS row
+    FROM (SELECT *, unnest(range(len(rows))) AS position FROM valid) v
+    JOIN pick p USING (request_id)
+    JOIN have h ON h.model = v.model AND h.version = p.version
+),
+x0 AS (
+    SELECT inst.request_id * 1000 + inst.position AS row_id, inst.model, inst.version, inst.i AS i,
+           (json_extract(row, '$[' || i || ']')::DOUBLE - sp.mean) / sp.scale AS x
+    FROM (SELECT *, unnest(range(20)) AS i FROM inst) inst
+    JOIN sp ON sp.model = inst.model AND sp.version = inst.version AND sp.position = inst.i
+),
+""" + _FORWARD + """
+SELECT i.request_id, i.position::INTEGER AS position, i.model, i.route, i.version::INTEGER AS version, p.probability
+FROM inst i JOIN p ON p.row_id = i.request_id * 1000 + i.position
+"""
+
+PREDICTION_DRIFT_SQL = f"""
+WITH s AS ({SCORE_LOGGED_REQUESTS_SQL}),
+c AS (
+    SELECT model, probability AS value, count(*) FILTER (route = 'primary') AS nb, count(*) FILTER (route = 'canary') AS na
+    FROM s WHERE probability IS NOT NULL GROUP BY ALL
+),
+cdf AS (
+    SELECT *, sum(nb) OVER w AS cb, sum(na) OVER w AS ca,
+           sum(nb) OVER (PARTITION BY model) AS tb, sum(na) OVER (PARTITION BY model) AS ta
+    FROM c WINDOW w AS (PARTITION BY model ORDER BY value ROWS UNBOUNDED PRECEDING)
+),
+ks AS (SELECT model, max(abs(cb / tb - ca / ta)) AS ks FROM cdf WHERE tb > 0 AND ta > 0 GROUP BY model),
+m AS (
+    SELECT model, count(*) FILTER (route = 'primary') AS n_primary, count(*) FILTER (route = 'canary') AS n_canary,
+           avg(probability) FILTER (route = 'primary') AS mean_primary, avg(probability) FILTER (route = 'canary') AS mean_canary
+    FROM s WHERE probability IS NOT NULL GROUP BY model
+)
+SELECT model, n_primary, n_canary, mean_primary, mean_canary, ks FROM m JOIN ks USING (model)
+WHERE n_primary > 0 AND n_canary > 0
+"""

@@ -336,6 +336,7 @@ def run_stream_latest_features(spark: SparkSession, root: str, base: str | None
 
 STREAM_REQUEST_INGEST_SQL = SV.DEDUPE_REQUEST_LOG_SQL
 STREAM_LATEST_FEATURES_SQL = FP.LATEST_FEATURES_SQL
+STREAM_SCORE_SQL = SC.SCORE_LOGGED_REQUESTS_SQL
 
 STREAM_REQUEST_COUNTS_SQL = f"""
 WITH {SV._DISTINCT_REQUESTS}

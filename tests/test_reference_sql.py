@@ -62,6 +62,9 @@ CASES = {
     "stream_gates": (streams.run_stream_gates, streams.STREAM_GATES_SQL),
     "score_rows": (scoring.run_score_rows, scoring.SCORE_ROWS_SQL),
     "evaluate_versions": (scoring.run_evaluate_versions, scoring.EVALUATE_VERSIONS_SQL),
+    "score_logged_requests": (scoring.run_score_logged_requests, scoring.SCORE_LOGGED_REQUESTS_SQL),
+    "prediction_drift": (scoring.run_prediction_drift, scoring.PREDICTION_DRIFT_SQL),
+    "stream_score": (streams.run_stream_score, streams.STREAM_SCORE_SQL),
     "scraped_latency_quantile": (serving.run_scraped_latency_quantile, serving.SCRAPED_LATENCY_QUANTILE_SQL),
 }
 
