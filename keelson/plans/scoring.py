@@ -381,3 +381,44 @@ m AS (
 SELECT model, n_primary, n_canary, mean_primary, mean_canary, ks FROM m JOIN ks USING (model)
 WHERE n_primary > 0 AND n_canary > 0
 """
+
+PARSE_REQUEST_BODIES_SQL = (
+    SCORE_LOGGED_REQUESTS_SQL.split("dep AS (", 1)[0].replace(" AND route IS NOT NULL", "", 1).rstrip().rstrip(",")
+    + """
+SELECT request_id, model, position::INTEGER AS position,
+       list_transform(json_extract(rows[position + 1], '$[*]'), lambda y: y::DOUBLE) AS "values"
+FROM (SELECT *, unnest(range(len(rows))) AS position FROM valid)
+"""
+)
+
+ROUTED_SCORE_SQL = SCORE_LOGGED_REQUESTS_SQL.replace(
+    "WITH r AS (SELECT DISTINCT request_id, ts, model, lower(trim(route)) AS route, body FROM served_requests),",
+    "WITH r AS (SELECT request_id, ts, model, CASE WHEN (('0x' || substr(md5('42:' || request_id::VARCHAR), 1, 8))::BIGINT"
+    " % 100) < 25 THEN 'canary' ELSE 'primary' END AS route, body"
+    " FROM (SELECT DISTINCT request_id, ts, model, body FROM served_requests)),",
+    1,
+)
+
+
+def _serving_skew_sql() -> str:
+    from keelson.plans import drift as DPL
+
+    parsed = SCORE_LOGGED_REQUESTS_SQL.split("dep AS (", 1)[0].replace(" AND route IS NOT NULL", "", 1).rstrip()
+    feats = ", ".join(FEATURES)
+    return parsed + f"""
+inst AS (SELECT model, rows[position + 1] AS row FROM (SELECT *, unnest(range(len(rows))) AS position FROM valid)),
+bv AS (SELECT model, 'f' || i AS feature, json_extract(row, '$[' || i || ']')::DOUBLE AS value
+       FROM (SELECT *, unnest(range(20)) AS i FROM inst)),
+d AS (SELECT DISTINCT * FROM labelled_rows),
+long AS (UNPIVOT (SELECT row_id, model, {feats} FROM d) ON {feats} INTO NAME feature VALUE value),
+v AS (
+    SELECT model, feature, true AS base, value FROM long
+    WHERE value IS NOT NULL AND NOT (lower(value::VARCHAR) LIKE '%nan%')
+    UNION ALL
+    SELECT model, feature, false AS base, value FROM bv
+),{DPL._CUTS},{DPL._PSI},{DPL._KS}
+SELECT ks.model, ks.feature, ks.n_base, ks.n_batch, ks.ks, psi.psi FROM ks JOIN psi USING (model, feature)
+"""
+
+
+SERVING_SKEW_SQL = _serving_skew_sql()

@@ -350,3 +350,13 @@ WITH p AS ({SV.PROMOTION_GATE_SQL}),
 SELECT p.model, p.window_start, p.rps_canary, p.err_canary, p.p90_primary, p.p90_canary, p.promote, b.rollback
 FROM p JOIN b USING (model, window_start)
 """
+
+STREAM_DRIFT_SQL = (
+    DP.DAILY_DRIFT_SQL.replace(
+        "('1970-01-01'::DATE + (epoch_us(observed_ts) // 86400000000)::INTEGER) AS day",
+        "to_timestamp((epoch_us(observed_ts) - epoch_us(observed_ts) % 3600000000) / 1000000) AS day", 1)
+    .rsplit("SELECT dd.model", 1)[0]
+    + """SELECT dd.model, dd.day AS hour_start, dd.n_batch, m.psi_mean, coalesce(m.psi_mean >= 0.25, false) AS drifted
+FROM days dd LEFT JOIN means m USING (model, day)
+"""
+)

@@ -64,6 +64,10 @@ CASES = {
     "evaluate_versions": (scoring.run_evaluate_versions, scoring.EVALUATE_VERSIONS_SQL),
     "score_logged_requests": (scoring.run_score_logged_requests, scoring.SCORE_LOGGED_REQUESTS_SQL),
     "prediction_drift": (scoring.run_prediction_drift, scoring.PREDICTION_DRIFT_SQL),
+    "parse_request_bodies": (scoring.run_parse_request_bodies, scoring.PARSE_REQUEST_BODIES_SQL),
+    "routed_score": (scoring.run_routed_score, scoring.ROUTED_SCORE_SQL),
+    "serving_skew": (scoring.run_serving_skew, scoring.SERVING_SKEW_SQL),
+    "stream_drift": (streams.run_stream_drift, streams.STREAM_DRIFT_SQL),
     "stream_score": (streams.run_stream_score, streams.STREAM_SCORE_SQL),
     "scraped_latency_quantile": (serving.run_scraped_latency_quantile, serving.SCRAPED_LATENCY_QUANTILE_SQL),
 }
