@@ -338,3 +338,45 @@ UNION ALL
 SELECT *, (metric_a IS DISTINCT FROM metric_b)
           AND NOT (lower(metric_a::VARCHAR) LIKE '%nan%' AND lower(metric_b::VARCHAR) LIKE '%nan%') AS differs FROM m
 """
+
+RELEASE_ROLLOUT_SQL = """
+WITH RECURSIVE
+t AS (
+    SELECT rollout_id, ts, model, version, promote_ok, coalesce(stable, false) AS stable, approved,
+           row_number() OVER (PARTITION BY rollout_id ORDER BY ts) AS k
+    FROM (SELECT DISTINCT rollout_id, ts, model, version, promote_ok, stable, approved FROM rollout_ticks)
+),
+walk(rollout_id, step, start_k, state, decided_k) AS (
+    SELECT rollout_id, 0, 1, CASE WHEN promote_ok THEN 'go' ELSE 'blocked' END, CASE WHEN promote_ok THEN NULL ELSE 1 END
+    FROM t WHERE k = 1
+    UNION ALL
+    SELECT w.rollout_id,
+           CASE WHEN n.m IS NOT NULL THEN w.step + 1 ELSE w.step END,
+           CASE WHEN n.m IS NOT NULL THEN n.m + 1 ELSE w.start_k END,
+           CASE WHEN n.m IS NOT NULL THEN 'go' WHEN n.o IS NOT NULL THEN 'timed_out' ELSE 'in_progress' END,
+           CASE WHEN n.m IS NULL THEN n.o END
+    FROM walk w, LATERAL (
+        SELECT min(t2.k) FILTER (t2.stable AND t2.ts <= s.ts + INTERVAL 30 MINUTE) AS m,
+               min(t2.k) FILTER (t2.ts > s.ts + INTERVAL 30 MINUTE) AS o
+        FROM t s JOIN t t2 ON t2.rollout_id = s.rollout_id AND t2.k >= s.k
+        WHERE s.rollout_id = w.rollout_id AND s.k = w.start_k
+    ) n
+    WHERE w.state = 'go' AND w.step < 4
+),
+last AS (
+    SELECT * FROM walk
+    QUALIFY row_number() OVER (PARTITION BY rollout_id ORDER BY step DESC, (state = 'go') ASC) = 1
+),
+res AS (
+    SELECT l.rollout_id, l.step,
+           CASE WHEN l.state = 'go' AND l.step = 4 THEN
+                    CASE WHEN a.k IS NULL THEN 'in_progress' WHEN a.approved THEN 'approved' ELSE 'rejected' END
+                WHEN l.state = 'go' THEN 'in_progress' ELSE l.state END AS state,
+           CASE WHEN l.state = 'go' AND l.step = 4 THEN a.ts ELSE d.ts END AS decided_ts
+    FROM last l
+    LEFT JOIN t a ON a.rollout_id = l.rollout_id AND a.k = l.start_k
+    LEFT JOIN t d ON d.rollout_id = l.rollout_id AND d.k = l.decided_k
+)
+SELECT r.rollout_id, f.model, f.version, r.state, [0, 10, 25, 50, 100][r.step + 1]::INTEGER AS percent, r.decided_ts
+FROM res r JOIN t f ON f.rollout_id = r.rollout_id AND f.k = 1
+"""

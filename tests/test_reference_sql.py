@@ -68,6 +68,8 @@ CASES = {
     "routed_score": (scoring.run_routed_score, scoring.ROUTED_SCORE_SQL),
     "serving_skew": (scoring.run_serving_skew, scoring.SERVING_SKEW_SQL),
     "stream_drift": (streams.run_stream_drift, streams.STREAM_DRIFT_SQL),
+    "release_rollout": (registry.run_release_rollout, registry.RELEASE_ROLLOUT_SQL),
+    "stream_rollout": (streams.run_stream_rollout, registry.RELEASE_ROLLOUT_SQL),
     "stream_score": (streams.run_stream_score, streams.STREAM_SCORE_SQL),
     "scraped_latency_quantile": (serving.run_scraped_latency_quantile, serving.SCRAPED_LATENCY_QUANTILE_SQL),
 }
@@ -109,3 +111,24 @@ def test_matches_reference_sql(spark, small, con, name):
     rel = con.sql(sql)
     assert got.columns == list(rel.columns)
     assert rows_of(got.collect()) == rows_of(rel.fetchall())
+
+
+def test_rollout_sql_covers_every_outcome(spark):
+    import pandas as pd
+
+    from keelson.operators.rollout import release_rollout
+
+    t0 = dt.datetime(2026, 11, 3, 12, 0, tzinfo=dt.timezone.utc)
+    cases = {
+        "approved": ([True] * 5, True, True), "rejected": ([True] * 4 + [False], True, False),
+        "in_progress": ([True, None, True], True, True), "blocked": ([True], False, True),
+        "timed_out": ([True, False] + [False] * 31, True, True),
+    }
+    rows = [(rid, "m", 1, t0 + dt.timedelta(minutes=k), ok, s, ap)
+            for rid, (flags, ok, ap) in cases.items() for k, s in enumerate(flags)]
+    schema = "rollout_id string, model string, version int, ts timestamp, promote_ok boolean, stable boolean, approved boolean"
+    ticks = spark.createDataFrame(rows, schema)
+    c = duckdb.connect()
+    c.execute("SET TimeZone = 'UTC'")
+    c.register("rollout_ticks", pd.DataFrame(rows, columns=[f.split()[0] for f in schema.split(", ")]))
+    assert rows_of(release_rollout(ticks).collect()) == rows_of(c.sql(registry.RELEASE_ROLLOUT_SQL).fetchall())
