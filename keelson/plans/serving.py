@@ -15,7 +15,7 @@ from keelson.functions.exprs import utc_day
 from keelson.operators import history as H
 from keelson.operators import release as R
 from keelson.operators import telemetry as T
-from keelson.sources.tables import read_table, workspace
+from keelson.sources.tables import fresh_folder, read_table
 
 TELEMETRY_COLUMNS = ["request_id", "ts", "logged_ts", "model", "route", "status", "latency_ms"]
 
@@ -133,7 +133,7 @@ def _has_table(spark: SparkSession, path: str) -> bool:
 def run_dedupe_request_log(spark, root, target: str | None = None):
     """Cleans the log, merges it into the clean table and returns the clean rows of this input."""
     clean = T.clean_request_log(read_table(spark, root, "served_requests"))
-    target = target or os.path.join(workspace(spark), "tables", "clean_requests")
+    target = target or os.path.join(fresh_folder(spark, "clean-requests"), "clean_requests")
     merge_clean_log(spark, clean, target)
     ids = clean.select("request_id")
     return spark.read.parquet(target).join(ids, "request_id", "left_semi").select(

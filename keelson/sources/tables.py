@@ -71,12 +71,16 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 class Store:
-    """The platform tables of one folder, plus the rows jobs appended under ``out``."""
+    """The platform tables of one folder, plus the rows jobs appended under ``out``.
+
+    Without ``out`` a new folder is taken, so one run's records never leak into another
+    run's reads; pass the same ``out`` to chain runs on one store.
+    """
 
     def __init__(self, spark: SparkSession, root: str, out: str | None = None):
         self.spark = spark
         self.root = root
-        self.out = out or os.path.join(workspace(spark), "tables")
+        self.out = out or fresh_folder(spark, "tables")
 
     def base(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)

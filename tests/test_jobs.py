@@ -99,3 +99,11 @@ def test_validation_writes_clean_and_quarantine(spark, small, scratch):
     quarantined = spark.read.parquet(os.path.join(out, "quarantine"))
     assert clean + quarantined.count() == checked.count()
     assert quarantined.filter("status = 'ok'").count() == 0
+
+
+def test_registered_runs_do_not_see_each_others_records(spark, small):
+    first = sorted(registry.run_promote_canary(spark, small).collect())
+    again = sorted(registry.run_promote_canary(spark, small).collect())
+    back = sorted(registry.run_rollback_to_previous(spark, small).collect())
+    assert first == again
+    assert back == sorted(registry.run_rollback_to_previous(spark, small).collect())
