@@ -108,3 +108,53 @@ def test_score_stream_scores_each_request_once(spark, small, scratch):
     assert out.count() == out.select(*key).distinct().count() == batch.count()
     joined = out.alias("s").join(batch.alias("b"), key)
     assert joined.filter("abs(s.probability - b.probability) > 1e-12 or s.version <> b.version").count() == 0
+
+
+def test_gates_survive_a_stop_and_restart(spark, small, scratch):
+    df = spark.read.parquet(f"{small}/served_requests.parquet")
+    half = df.select(F.percentile_approx(F.unix_micros("logged_ts"), 0.5)).first()[0]
+    folder = os.path.join(scratch, "served_requests")
+    copy_static(spark, small, scratch, ["stage_events", "tracking_runs"])
+    df.filter(F.unix_micros("logged_ts") <= half).coalesce(1).write.mode("append").parquet(folder)
+    base = os.path.join(scratch, "gates")
+    jobs.start_gates(spark, scratch, jobs.StreamDirs(base)).awaitTermination()
+    df.filter(F.unix_micros("logged_ts") > half).coalesce(1).write.mode("append").parquet(folder)
+    out = jobs.run_stream_gates(spark, scratch, base=base)
+    promo = serving.run_promotion_gate(spark, small)
+    back = serving.run_rollback_gate(spark, small)
+    batch = promo.join(back.select("model", "window_start", "rollback"), ["model", "window_start"]).select(*out.columns)
+    assert out.count() == batch.count()
+    assert out.exceptAll(batch).count() == 0
+
+
+def _two_halves(spark, small, scratch, name, ts_col):
+    df = spark.read.parquet(f"{small}/{name}.parquet")
+    half = df.select(F.percentile_approx(F.unix_micros(ts_col), 0.5)).first()[0]
+    folder = os.path.join(scratch, name)
+    df.filter(F.unix_micros(ts_col) <= half).coalesce(1).write.mode("append").parquet(folder)
+    return lambda: df.filter(F.unix_micros(ts_col) > half).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_counts_and_hourly_drift_survive_a_restart(spark, small, scratch):
+    from keelson.functions.exprs import floor_time
+    from keelson.operators import drift as D
+    from keelson.plans import drift as DP
+
+    rest = _two_halves(spark, small, scratch, "served_requests", "logged_ts")
+    counts_base = os.path.join(scratch, "counts")
+    jobs.start_request_counts(spark, scratch, jobs.StreamDirs(counts_base)).awaitTermination()
+    rest()
+    counts = jobs.run_stream_request_counts(spark, scratch, base=counts_base)
+    batch = serving.requests(spark, small).groupBy("model", "route", "status", floor_time("ts", 60).alias("window_start")).count()
+    key = lambda r: tuple("" if v is None else str(v) for v in r)
+    assert sorted(map(key, counts.collect())) == sorted(map(key, batch.collect()))
+
+    rest = _two_halves(spark, small, scratch, "labelled_rows", "observed_ts")
+    drift_base = os.path.join(scratch, "drift")
+    jobs.start_drift(spark, scratch, jobs.StreamDirs(drift_base)).awaitTermination()
+    rest()
+    out = jobs.run_stream_drift(spark, scratch, base=drift_base)
+    rows = DP.distinct_rows(spark.read.parquet(f"{small}/labelled_rows.parquet"))
+    hours = rows.filter(~D.is_baseline("observed_ts", D.DEFAULT_CUTOFF)).groupBy(
+        "model", floor_time("observed_ts", 3600).alias("hour_start")).count()
+    assert sorted((r.model, r.hour_start, r.n_batch) for r in out.collect()) == sorted(tuple(r) for r in hours.collect())
