@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from keelson.functions.exprs import FEATURES, norm_route
 from keelson.operators import drift as D
+from keelson.operators.joins import broadcast_if_small
 from keelson.operators import metrics as M
 from keelson.operators import model as NN
 from keelson.operators import prepare as P
@@ -48,13 +49,13 @@ def score_rows(spark: SparkSession, labelled: DataFrame, scaler_params: DataFram
         versions = have.groupBy("model").agg(F.max("version").alias("version"))
     else:
         versions = versions.join(have, ["model", "version"])
-    arrays = P.scaler_arrays(
+    arrays = broadcast_if_small(P.scaler_arrays(
         scaler_params.dropDuplicates(["model", "version", "feature"]).join(versions, ["model", "version"]),
         ["model", "version"],
-    )
+    ))
     bank = NN.collect_bank(layer_weights, versions)
     vec = rows.select("row_id", "model", "target", F.array(*[F.col(f).cast("double") for f in FEATURES]).alias("raw"))
-    scored = NN.score_vectors(standardised_vector(vec.join(versions, "model"), arrays, "raw"), bank, spark)
+    scored = NN.score_vectors(standardised_vector(vec.join(broadcast_if_small(versions), "model"), arrays, "raw"), bank, spark)
     return scored.select(
         "row_id", "model", "version", "probability", F.col("target").alias("label"),
         M.threshold_predict("probability").alias("predicted"),
@@ -127,7 +128,7 @@ def score_requests(spark: SparkSession, checked: DataFrame, deployments: DataFra
     r = checked.withColumn("route", norm_route("route"))
     iv = deployment_intervals(deployments)
     have = artefact_versions(scaler_params, layer_weights)
-    iv = iv.join(have, ["model", "version"], "left_semi")
+    iv = broadcast_if_small(iv.join(have, ["model", "version"], "left_semi"))
     cond = (
         (r["model"] == iv["model"]) & (r["route"] == iv["route"]) & (r["ts"] >= iv["valid_from"])
         & (iv["valid_to"].isNull() | (r["ts"] < iv["valid_to"]))
@@ -140,10 +141,10 @@ def score_requests(spark: SparkSession, checked: DataFrame, deployments: DataFra
     )
     rejected = REQ.rows_where(routed, why.isNotNull(), ["request_id", "model", "ts", why.alias("reason")])
     served = routed.withColumn("instances", F.when(why.isNull(), F.col("instances")))
-    arrays = P.scaler_arrays(
+    arrays = broadcast_if_small(P.scaler_arrays(
         scaler_params.dropDuplicates(["model", "version", "feature"]).join(have, ["model", "version"], "left_semi"),
         ["model", "version"],
-    )
+    ))
     bank = NN.collect_bank(layer_weights, have)
     inst = served.select("request_id", "model", "route", "version", F.posexplode("instances").alias("position", "raw"))
     scored = NN.score_vectors(standardised_vector(inst, arrays, "raw"), bank, spark)
