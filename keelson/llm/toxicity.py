@@ -79,9 +79,9 @@ def label_model(cast: np.ndarray, labels: np.ndarray, rounds: int = 20) -> np.nd
 
     Expectation-maximisation over the voters' hit rates in toxic and in other texts. Rates
     are estimated half from the posterior, half from ``labels``, which keeps voters for
-    rare kinds of toxic text from being outvoted. A voter's evidence is divided by the number of voters that it agrees
-    with beyond what the class explains: the sum of its positive correlations. Silence of
-    all voters counts as a vote of its own.
+    rare kinds of toxic text from being outvoted. A vote's evidence is divided by the number
+    of like votes on the same text: the sum of the voters' correlations beyond what the
+    class explains. Silence of all voters counts as a vote of its own.
     """
     cast = np.hstack([cast, ~cast.any(axis=1, keepdims=True)])
     posterior = labels.astype(float)
@@ -93,8 +93,8 @@ def label_model(cast: np.ndarray, labels: np.ndarray, rounds: int = 20) -> np.nd
         rest = cast - np.outer(toxic, hit) - np.outer(1 - toxic, false)
         spread = np.sqrt((rest**2).mean(0)) + 1e-6
         correlation = (rest.T @ rest) / len(rest) / np.outer(spread, spread)
-        weight = 1 / np.maximum(1, np.where(correlation > 0.3, correlation, 0).sum(0))
-        odds = np.log(prior / (1 - prior)) + cast @ (weight * np.log(hit / false))
+        crowd = np.maximum(1, cast @ np.where(correlation > 0.3, correlation, 0))
+        odds = np.log(prior / (1 - prior)) + (cast / crowd) @ np.log(hit / false)
         posterior = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     return posterior
 
