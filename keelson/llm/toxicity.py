@@ -74,6 +74,21 @@ def find_voters(sample: DataFrame) -> list[str]:
     return list(dict.fromkeys([*kept, *(i for i in INSULTS if i[:STEM] + "*" not in stems), *SIGNS]))
 
 
+def needed_voters(cast: np.ndarray, toxic: np.ndarray, voters: Sequence[str]) -> list[int]:
+    """Columns of the voters that find toxic texts which no stronger voter finds.
+
+    ``voters`` come strongest first. Words that merely stand beside an insult, as in copies
+    of one text, find nothing of their own. The fixed insults and signs always stay.
+    """
+    fixed, found, kept = {*INSULTS, *SIGNS}, np.zeros(len(cast), bool), []
+    for i, voter in enumerate(voters):
+        own = (cast[:, i] > 0) & (toxic > 0) & ~found
+        if voter in fixed or own.sum() >= max(2, MIN_SHARE * toxic.sum() / 4):
+            kept.append(i)
+            found |= cast[:, i] > 0 if voter not in SIGNS else False
+    return kept
+
+
 def label_model(cast: np.ndarray, labels: np.ndarray, rounds: int = 20) -> np.ndarray:
     """Posterior probability of "toxic" for each row of a 0/1 matrix of votes.
 
@@ -131,6 +146,8 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     cast = np.zeros((len(rows), len(voters)))
     for i, found in enumerate(rows["votes"]):
         cast[i, [at[v] for v in found]] = 1
+    kept = needed_voters(cast, toxic, voters)
+    cast, voters = cast[:, kept], [voters[i] for i in kept]
     weights = fit_linear(cast, label_model(cast, toxic))
     return {v: float(w) for v, w in zip([*voters, ""], weights)}
 
