@@ -11,7 +11,9 @@ segments are equal in both sets, so documents that share no segment need no comp
   on a segment's content alone, so both documents of a pair leave out the same ones.
 * Very small sets may differ in one shingle only. There, where that costs less, the whole
   set is indexed with every subset that lacks one shingle.
-* Documents that share a segment are compared exactly. In each segment all are compared
+* A sketch of each set bounds from below in how many shingles two sets differ, which spares
+  most comparisons of texts that are alike but not enough.
+* The other documents that share a segment are compared exactly. In each segment all are compared
   with one document first; those that this joins need no comparison with each other.
 """
 
@@ -22,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.llm.components import connected_components
@@ -37,6 +39,7 @@ CHANCE_COST = 20.0
 #: Common shingles are looked for in so many documents; they order segments and decide nothing.
 SAMPLE_DOCS, COMMON_SHARE = 5_000, 0.002
 BROADCAST_ROWS = 4_000_000
+SKETCH = [f"sketch{i}" for i in range(4)]
 
 _ODD = 0x9E3779B97F4A7C15
 
@@ -150,16 +153,35 @@ def _fingerprint(shingles: np.ndarray) -> int:
     return int(_mix(total + np.uint64(len(shingles))).view(np.int64)[0])
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """Four integers whose bits tell whether an odd number of shingles fell on each."""
+    odd = np.bincount((_mix(shingles) >> np.uint64(56)).astype(np.int64), minlength=64 * len(SKETCH)) & 1
+    return np.packbits(odd.astype(bool)).view("i8")
+
+
+def _may_match(a: str, b: str, percent: int) -> Column:
+    """False if sizes or sketches show that two sets are not similar enough.
+
+    Sets that differ in d shingles have sketches that differ in d bits at most, and similar
+    ones differ in (100 - percent) / (100 + percent) of the sum of their sizes at most.
+    """
+    size_a, size_b = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+    bits = sum(F.bit_count(F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}"))) for s in SKETCH)
+    return ((100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b))
+            & (bits * (100 + percent) <= (100 - percent) * (size_a + size_b)))
+
+
 def _profiles(docs: DataFrame, size: int) -> DataFrame:
-    """(doc_id, n_shingles, set_id) of every document: equal sets share a 64-bit set_id."""
+    """(doc_id, n_shingles, set_id, sketch) of every document: equal sets share a 64-bit set_id."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, sets in _each_set(batches, size):
+            sketches = np.array([_sketch(s) for s in sets], "i8").reshape(-1, len(SKETCH))
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(list(map(len, sets)), pa.int64()), pa.array(list(map(_fingerprint, sets)), pa.int64())],
-                ["doc_id", "n_shingles", "set_id"])
+                [ids, pa.array(list(map(len, sets)), pa.int64()), pa.array(list(map(_fingerprint, sets)), pa.int64()),
+                 *map(pa.array, sketches.T)], ["doc_id", "n_shingles", "set_id", *SKETCH])
 
-    return _word_hashes(docs).mapInArrow(build, "doc_id long, n_shingles long, set_id long")
+    return _word_hashes(docs).mapInArrow(build, "doc_id long, n_shingles long, set_id long, " + ", ".join(f"{s} long" for s in SKETCH))
 
 
 def _contents(docs: DataFrame, size: int) -> DataFrame:
@@ -238,13 +260,14 @@ def similar_documents(docs: DataFrame, size: int = WORDS, percent: int = PERCENT
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     profile = staged(_profiles(docs, size), "set-profiles")
     named = profile.filter("n_shingles > 0 AND doc_id IS NOT NULL")
-    sets = staged(named.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "sets")
+    about = ["n_shingles", *SKETCH]
+    sets = staged(named.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), *[F.max(c).alias(c) for c in about]), "sets")
 
     docs = docs.filter("doc_id IS NOT NULL")
     index = _index(docs, size, percent, _common_shingles(docs, size, profile.count()))
-    shared = staged(_shared_keys(index).join(sets, "set_id").select("key", F.col("doc_id").alias("member"), "set_id"), "shared-keys")
+    shared = staged(_shared_keys(index).join(sets, "set_id").select(
+        "key", F.col("doc_id").alias("member"), "set_id", F.struct(*about).alias("about")), "shared-keys")
     members = staged(shared.select(F.col("member").alias("doc_id"), F.col("set_id").alias("wanted")).distinct(), "candidates")
-    shared = shared.drop("set_id")
     texts = docs.join(gather_small(members.select("doc_id").distinct(), BROADCAST_ROWS), "doc_id", "left_semi")
     contents = staged(_contents(texts, size).join(gather_small(members, BROADCAST_ROWS), "doc_id")
                       .filter("set_id = wanted").select("doc_id", "shingles"), "candidate-sets")
@@ -256,19 +279,22 @@ def similar_documents(docs: DataFrame, size: int = WORDS, percent: int = PERCENT
         union = F.size("of_a") + F.size("of_b") - both
         return staged(pairs.join(one, "a").join(two, "b").filter(100 * both >= percent * union).select("a", "b"), "similar-pairs")
 
-    ends = shared.groupBy("key").agg(F.min("member").alias("b"))
-    stars = staged(shared.join(ends, "key").filter("member <> b").select(F.col("member").alias("a"), "b").distinct(), "first-pairs")
+    ends = shared.groupBy("key").agg(F.min_by(F.struct("member", "about"), "member").alias("end"))
+    ends = ends.select("key", F.col("end.member").alias("b"), F.col("end.about").alias("of_b"))
+    stars = staged(shared.join(ends, "key").filter((F.col("member") != F.col("b")) & _may_match("about", "of_b", percent))
+                   .select(F.col("member").alias("a"), "b").distinct(), "first-pairs")
     links = linked(stars)
     groups = connected_components(links)
 
     known = shared.join(groups.withColumnRenamed("node", "member"), "member", "left").select(
-        "key", "member", F.coalesce("component", "member").alias("component"))
+        "key", "member", "about", F.coalesce("component", "member").alias("component"))
     parts = known.groupBy("key", "component").agg(F.count("*").alias("n"))
     main = parts.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
     split = staged(known.join(main.filter("parts > 1").select("key", "main"), "key"), "split-keys")
-    one = split.filter("component <> main").select("key", F.col("member").alias("one"), F.col("component").alias("part"))
-    rest = (one.join(split, "key").filter((F.col("part") != F.col("component")))
-            .select(F.greatest("one", "member").alias("a"), F.least("one", "member").alias("b")).distinct()
+    one = split.filter("component <> main").select(
+        "key", F.col("member").alias("one"), F.col("component").alias("part"), F.col("about").alias("of_one"))
+    apart = (one["key"] == split["key"]) & (F.col("part") != F.col("component")) & _may_match("about", "of_one", percent)
+    rest = (one.join(split, apart).select(F.greatest("one", "member").alias("a"), F.least("one", "member").alias("b")).distinct()
             .join(stars, ["a", "b"], "left_anti"))
     more = linked(staged(rest, "other-pairs"))
     if not more.isEmpty():
@@ -276,7 +302,7 @@ def similar_documents(docs: DataFrame, size: int = WORDS, percent: int = PERCENT
 
     found = sets.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "set_id", F.coalesce("component", "doc_id").alias("component_id"))
-    return (profile.join(found, "set_id", "left")
+    return (profile.select("doc_id", "n_shingles", "set_id").join(found, "set_id", "left")
             .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id"))
                     .otherwise(F.col("doc_id")).alias("component_id"))
             .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.col("component_id"))))
