@@ -16,10 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keelson.llm.tables import bounded_batches, fresh_folder, read_table
+from keelson.llm.tables import bounded_batches, fresh_folder, gather_small, read_table, staged
 from keelson.llm.wordpieces import WordEncoder, tokenizer_file
 
 END_ID = 2
+#: Offsets of so many files are broadcast (some 100 bytes each); those of more are joined by a shuffle.
+MAX_FILES = 200_000
 LAYOUT = {
     "parquet.writer.version": "v2",
     "parquet.block.size": str(16 << 20),
@@ -69,6 +71,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     files = (rows.groupBy("file").agg(F.sum("n_tokens").alias("total")).withColumn("part", part)
              .select("file", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("offset")))
+    files = gather_small(staged(files, "token-file-offsets"), MAX_FILES)
     return rows.join(files, "file").select("doc_id", (F.col("start") + F.col("offset")).alias("start"), "n_tokens", "tokens")
 
 
