@@ -39,10 +39,10 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select(words.alias("word")).filter("word <> ''").groupBy("word").count()
 
 
-def frequent_words(counts: DataFrame) -> dict[str, tuple[int, int]]:
-    """word: (id, count) of the most frequent words; as many as have ids of their own."""
-    top = counts.orderBy(F.desc("count"), "word").limit(EDGE - SHARED).collect()
-    return {r["word"]: (i, r["count"]) for i, r in enumerate(top)}
+def frequent_words(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """(hashes, counts) of the most frequent words, in order of their ids: as many as have one of their own."""
+    top = counts.orderBy(F.desc("count"), "word").limit(EDGE - SHARED).select(F.xxhash64("word"), "count").collect()
+    return np.array([r[0] for r in top], "i8"), np.array([r[1] for r in top], "i8")
 
 
 class Network:
@@ -104,53 +104,56 @@ class Network:
         np.subtract.at(w["embed"], around.ravel(), rate * into)
 
 
-def _word_hash_id(word: str) -> int:
-    import zlib
+class WordIds:
+    """Finds ids by word hash: those of frequent words, a shared one for any other."""
 
-    return EDGE - SHARED + zlib.crc32(word.encode()) % SHARED
+    def __init__(self, hashes: np.ndarray):
+        self.order = np.argsort(hashes)
+        self.hashes = hashes[self.order]
 
+    def __call__(self, words: np.ndarray) -> np.ndarray:
+        shared = EDGE - SHARED + (words.view("u8") % np.uint64(SHARED)).astype("i8")
+        if not len(self.hashes):
+            return shared
+        at = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == words, self.order[at], shared)
 
-class _Ids(dict):
-    """Ids of words; rare ones are looked up by hash and not kept."""
 
-    def __missing__(self, word: str) -> int:
-        return _word_hash_id(word)
-
-
-def _windows(batch: pa.RecordBatch, ids: _Ids) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _windows(batch: pa.RecordBatch, ids: WordIds) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(ids with edges around each text, where each word stands, number of words of each text)."""
-    texts = [np.fromiter(map(ids.__getitem__, filter(None, words)), "i8") for words in batch["words"].to_pylist()]
-    edge = np.full(SIDE, EDGE)
-    flat = np.concatenate([edge, *[part for text in texts for part in (text, edge)]])
-    sizes = np.array([len(t) for t in texts], "i8")
-    starts = SIDE + np.cumsum(sizes + SIDE) - sizes - SIDE
-    return flat, np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum()), sizes
+    words, ends = np.asarray(batch["words"].values), np.asarray(batch["words"].offsets).astype("i8")
+    sizes = np.diff(ends)
+    at = np.arange(ends[0], ends[-1]) - ends[0] + SIDE * np.repeat(np.arange(1, len(sizes) + 1), sizes)
+    flat = np.full(sizes.sum() + SIDE * (len(sizes) + 1), EDGE)
+    flat[at] = ids(words[ends[0]:ends[-1]])
+    return flat, at, sizes
 
 
 _AROUND = np.array([i for i in range(-SIDE, SIDE + 1) if i])
 
 
 def _words(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", F.split(F.lower(whole_text()), r"[^\p{L}\p{M}\p{N}]+").alias("words"))
+    words = F.filter(F.split(F.lower(whole_text()), r"[^\p{L}\p{M}\p{N}]+"), lambda w: w != "")
+    return docs.select("doc_id", F.transform(words, lambda w: F.xxhash64(w)).alias("words"))
 
 
-def train_network(docs: DataFrame, known: dict[str, tuple[int, int]], total: int) -> Network:
+def train_network(docs: DataFrame, known: tuple[np.ndarray, np.ndarray], total: int) -> Network:
     """Trains on every document once. Each task's copy counts by the words it has seen.
 
     ``total`` is the number of words in all texts; those not ``known`` share the common ids.
     """
+    hashes, frequent = known
     counts = np.zeros(VOCABULARY)
-    counts[EDGE - SHARED:EDGE] = (total - sum(n for _, n in known.values())) / SHARED
-    for i, n in known.values():
-        counts[i] = n
-    network, ids = Network.fresh(counts), {word: i for word, (i, _) in known.items()}
+    counts[EDGE - SHARED:EDGE] = (total - frequent.sum()) / SHARED
+    counts[:len(frequent)] = frequent
+    network = Network.fresh(counts)
 
     def fit(flat: np.ndarray):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own, table, seen = Network.unpacked(flat), _Ids(ids), 0
+            own, ids, seen = Network.unpacked(flat), WordIds(hashes), 0
             random = np.random.default_rng(11)
             for batch in batches:
-                words, at, _ = _windows(batch, table)
+                words, at, _ = _windows(batch, ids)
                 at = random.permutation(at[random.integers(0, MASKED, len(at)) == 0])
                 for i in range(0, len(at), BATCH):
                     part = at[i:i + BATCH]
@@ -182,12 +185,12 @@ def score_documents(docs: DataFrame) -> DataFrame:
     bounded_batches(docs.sparkSession, "8m")
     counts = staged(count_words(docs), "word-counts")
     known, total = frequent_words(counts), counts.agg(F.sum("count")).first()[0] or 0
-    flat, ids = train_network(docs, known, total).packed(), {word: i for word, (i, _) in known.items()}
+    flat, hashes = train_network(docs, known, total).packed(), known[0]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, table = Network.unpacked(flat), _Ids(ids)
+        network, ids = Network.unpacked(flat), WordIds(hashes)
         for batch in batches:
-            words, at, sizes = _windows(batch, table)
+            words, at, sizes = _windows(batch, ids)
             logs = [np.zeros(0)] + [
                 network.log_probability(words[part[:, None] + _AROUND], words[part])
                 for part in (at[i:i + CHUNK] for i in range(0, len(at), CHUNK))]
