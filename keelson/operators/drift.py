@@ -66,14 +66,14 @@ def quantile_cuts(base: DataFrame, by: Sequence[str], bins: int = 10, n_buckets:
     )
 
 
-MAX_BINS = 10
+UNROLLED_CUTS = 10
 
 
-def _bin_of(value: str = "value", cuts: str = "cuts", max_bins: int = MAX_BINS):
+def _bin_of(value: str = "value", cuts: str = "cuts"):
     """(in_range, bin): bin = the number of inner cuts at or below the value.
 
-    Cuts number at most ``max_bins + 1``, so the count is unrolled into plain
-    comparisons that whole-stage code generation compiles.
+    The first ``UNROLLED_CUTS`` are counted by plain comparisons that whole-stage code
+    generation compiles, any further ones by a lambda.
     """
     c = F.col(cuts)
     m = F.size(c)
@@ -81,8 +81,10 @@ def _bin_of(value: str = "value", cuts: str = "cuts", max_bins: int = MAX_BINS):
     in_range = (v >= F.element_at(c, 1)) & (v <= F.element_at(c, -1))
     below = [
         F.when((F.lit(j) <= m - 1) & (F.try_element_at(c, F.lit(j)) <= v), F.lit(1)).otherwise(F.lit(0))
-        for j in range(2, max_bins + 1)
+        for j in range(2, UNROLLED_CUTS + 1)
     ]
+    further = F.filter(F.slice(c, UNROLLED_CUTS + 1, F.greatest(m - UNROLLED_CUTS - 1, F.lit(0))), lambda cut: cut <= v)
+    below.append(F.when(m > UNROLLED_CUTS + 1, F.size(further)).otherwise(F.lit(0)))
     return in_range, sum(below[1:], below[0]).cast("int")
 
 

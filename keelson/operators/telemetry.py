@@ -175,7 +175,7 @@ def counter_increases(samples: DataFrame, metric: str) -> DataFrame:
     within a series is a small per-key sort.
     """
     s = samples.filter(F.col("metric") == metric).withColumn("_series", series_key())
-    w = Window.partitionBy("_series").orderBy("ts")
+    w = Window.partitionBy("_series").orderBy("ts", "value")
     prev = F.lag("value").over(w)
     inc = F.when(prev.isNull(), F.lit(None).cast("double")).when(F.col("value") >= prev, F.col("value") - prev).otherwise(
         F.col("value")

@@ -24,7 +24,10 @@ def with_validation(req: DataFrame, body: str = "body", width: int = WIDTH) -> D
     raw ``instances`` text), the instances text as raw elements and as numbers.
     """
     b = F.col(body)
-    step1 = req.withColumn("_keys", F.json_object_keys(b)).withColumn(
+    parsed = req.withColumn("_keys", F.json_object_keys(b)).withColumn("_body", F.try_parse_json(b)).withColumn(
+        "_values", F.json_array_length(F.concat(F.lit("["), b, F.lit("]")))
+    )
+    step1 = parsed.withColumn(
         "_inst", F.from_json(b, "struct<instances:string>")["instances"]
     )
     step2 = step1.withColumn("_rows", F.from_json("_inst", "array<string>")).withColumn(
@@ -37,9 +40,12 @@ def with_validation(req: DataFrame, body: str = "body", width: int = WIDTH) -> D
     numbers_ok = F.forall("_vals", lambda r: F.forall(r, lambda x: x.isNotNull())) & ~F.coalesce(
         inst.contains('"'), F.lit(False)
     )
+    # The plain JSON functions accept single quotes and text after the object; these checks don't.
+    one_value = F.col("_keys").isNotNull() & F.col("_body").isNotNull() & (F.coalesce("_values", F.lit(0)) == 1)
+    is_list = F.try_variant_get("_body", "$.instances", "array<variant>").isNotNull()
     reason = (
-        F.when(F.col("_keys").isNull(), F.lit("unparsable"))
-        .when(inst.isNull() | F.col("_rows").isNull(), F.lit("not_two_dimensional"))
+        F.when(~one_value, F.lit("unparsable"))
+        .when(~is_list | inst.isNull() | F.col("_rows").isNull(), F.lit("not_two_dimensional"))
         .when(F.size("_rows") == 0, F.lit("empty"))
         .when(~F.coalesce(all_lists, F.lit(False)), F.lit("not_two_dimensional"))
         .when(~F.coalesce(widths_ok, F.lit(False)), F.lit("wrong_width"))
@@ -47,7 +53,7 @@ def with_validation(req: DataFrame, body: str = "body", width: int = WIDTH) -> D
     )
     return step3.withColumn("reason", reason).withColumn(
         "instances", F.when(F.col("reason").isNull(), F.col("_vals"))
-    ).drop("_keys", "_inst", "_rows", "_vals", "_lens")
+    ).drop("_keys", "_body", "_values", "_inst", "_rows", "_vals", "_lens")
 
 
 def instances(validated: DataFrame, keep=("request_id", "model")) -> DataFrame:

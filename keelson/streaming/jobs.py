@@ -36,6 +36,8 @@ from keelson.sources.tables import fresh_folder, read_table
 from keelson.streaming import sinks
 
 DEFAULT_DELAY = "7 hours"
+#: Labelled rows are loaded in bulk, so rows of the last month may come in any order.
+LABEL_DELAY = "31 days"
 
 
 class StreamDirs:
@@ -53,16 +55,26 @@ def _dirs(spark: SparkSession, name: str, base: str | None) -> StreamDirs:
     return StreamDirs(base or fresh_folder(spark, name))
 
 
-def _run(query_factory, spark: SparkSession, dirs: StreamDirs, marker=None):
-    """Runs a query to the end of the available input; with ``marker`` (schema, ts column)
-    it then writes the end-of-input row and runs once more so every window closes."""
-    q = query_factory()
-    q.awaitTermination()
-    if marker is not None:
-        schema, ts_col = marker
-        sinks.write_end_marker(spark, dirs.control, schema, ts_col)
-        q = query_factory()
-        q.awaitTermination()
+def _run(query_factory, spark: SparkSession, dirs: StreamDirs):
+    """Runs a query to the end of the available input."""
+    query_factory().awaitTermination()
+
+
+def _run_windows(start, spark: SparkSession, dirs: StreamDirs, schema, ts_col: str) -> DataFrame:
+    """Runs a windowed query, ``start(dirs)``, to the end of the available input and returns
+    all windows so far, those still open included.
+
+    Open windows are closed from a throwaway copy of the checkpoint: an end-of-input row
+    moves the copy's watermark past them. The job's own checkpoint never sees that row, so
+    a later run goes on where this one stopped.
+    """
+    start(dirs).awaitTermination()
+    end = StreamDirs(fresh_folder(spark, "stream-end"))
+    sinks.copy_folder(spark, dirs.checkpoint, end.checkpoint)
+    sinks.write_end_marker(spark, end.control, schema, ts_col)
+    end.base = dirs.base
+    start(end).awaitTermination()
+    return sinks.read_batches(spark, dirs.sink, end.sink)
 
 
 def _requests_stream(spark: SparkSession, root: str, dirs: StreamDirs, delay: str, max_files=None):
@@ -105,8 +117,12 @@ def start_request_counts(spark, root, dirs: StreamDirs, delay=DEFAULT_DELAY, max
         .agg(F.count(F.lit(1)).alias("n"))
         .select("model", "route", "status", F.col("window.start").alias("window_start"), "n")
     )
-    return (counts.writeStream.format("parquet").outputMode("append").option("path", dirs.sink)
-            .option("checkpointLocation", dirs.checkpoint).trigger(availableNow=True).start())
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        sinks.write_batch(batch, dirs.sink, batch_id)
+
+    return (counts.writeStream.foreachBatch(emit).outputMode("append").option("checkpointLocation", dirs.checkpoint)
+            .trigger(availableNow=True).start())
 
 
 def run_stream_request_counts(spark: SparkSession, root: str, base: str | None = None, delay=DEFAULT_DELAY,
@@ -114,8 +130,7 @@ def run_stream_request_counts(spark: SparkSession, root: str, base: str | None =
     """Request counts per model, route, status and minute from the streamed log."""
     dirs = _dirs(spark, "stream-request-counts", base)
     schema = sinks.table_stream(spark, root, "served_requests").schema
-    _run(lambda: start_request_counts(spark, root, dirs, delay, max_files), spark, dirs, (schema, "ts"))
-    return spark.read.parquet(dirs.sink)
+    return _run_windows(lambda d: start_request_counts(spark, root, d, delay, max_files), spark, dirs, schema, "ts")
 
 
 # ----------------------------------------------------------------------------- gates
@@ -140,8 +155,8 @@ def start_gates(spark, root, dirs: StreamDirs, delay=DEFAULT_DELAY, size_s: int
         promo = R.promotion_criteria(g, aucs).select("model", "window_start", "rps_canary", "err_canary",
                                                      "p90_primary", "p90_canary", "promote")
         back = R.rollback_criteria(g).select("model", "window_start", "rollback")
-        out = promo.join(back, ["model", "window_start"]).withColumn("batch_id", F.lit(batch_id))
-        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(dirs.sink)
+        out = promo.join(back, ["model", "window_start"])
+        sinks.write_batch(out, dirs.sink, batch_id)
 
     return (counts.writeStream.foreachBatch(emit).outputMode("append").option("checkpointLocation", dirs.checkpoint)
             .trigger(availableNow=True).start())
@@ -152,8 +167,7 @@ def run_stream_gates(spark: SparkSession, root: str, base: str | None = None, de
     """Promotion and rollback decisions per model and five-minute window, each window emitted once."""
     dirs = _dirs(spark, "stream-gates", base)
     schema = sinks.table_stream(spark, root, "served_requests").schema
-    _run(lambda: start_gates(spark, root, dirs, delay, max_files=max_files), spark, dirs, (schema, "ts"))
-    return spark.read.parquet(dirs.sink).drop("batch_id")
+    return _run_windows(lambda d: start_gates(spark, root, d, delay, max_files=max_files), spark, dirs, schema, "ts")
 
 
 # ----------------------------------------------------------------------------- scoring
@@ -198,7 +212,7 @@ def run_stream_score(spark: SparkSession, root: str, base: str | None = None, ma
 # ----------------------------------------------------------------------------- drift
 
 
-def start_drift(spark, root, dirs: StreamDirs, cutoff=D.DEFAULT_CUTOFF, bins: int = 10, delay="2 days", max_files=None):
+def start_drift(spark, root, dirs: StreamDirs, cutoff=D.DEFAULT_CUTOFF, bins: int = 10, delay=LABEL_DELAY, max_files=None):
     """Bins every arriving value against the frozen baseline's cuts (a stream-static
     join) and counts per (model, hour, feature, bin); PSI is taken when an hour closes."""
     static = read_table(spark, root, "labelled_rows")
@@ -241,35 +255,33 @@ def start_drift(spark, root, dirs: StreamDirs, cutoff=D.DEFAULT_CUTOFF, bins: in
             "model", "hour_start", F.col("n_batch").cast("long"), "psi_mean",
             F.coalesce(F.col("psi_mean") >= F.lit(D.PSI_THRESHOLD), F.lit(False)).alias("drifted"),
         )
-        out.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(dirs.sink)
+        sinks.write_batch(out, dirs.sink, batch_id)
 
     return (counts.writeStream.foreachBatch(emit).outputMode("append").option("checkpointLocation", dirs.checkpoint)
             .trigger(availableNow=True).start())
 
 
-def run_stream_drift(spark: SparkSession, root: str, base: str | None = None, max_files=None) -> DataFrame:
-    """Hourly mean PSI of newly observed rows against the frozen baseline."""
+def run_stream_drift(spark: SparkSession, root: str, base: str | None = None, max_files=None,
+                     delay: str = LABEL_DELAY) -> DataFrame:
+    """Hourly mean PSI of newly observed rows against the frozen baseline. Rows may arrive
+    in any order within ``delay``."""
     dirs = _dirs(spark, "stream-drift", base)
     schema = sinks.table_stream(spark, root, "labelled_rows").schema
-    _run(lambda: start_drift(spark, root, dirs, max_files=max_files), spark, dirs, (schema, "observed_ts"))
-    return spark.read.parquet(dirs.sink).drop("batch_id")
+    return _run_windows(lambda d: start_drift(spark, root, d, delay=delay, max_files=max_files), spark, dirs, schema, "observed_ts")
 
 
 # ----------------------------------------------------------------------------- rollout
 
 
 TICK_STATE = ("ts array<timestamp>, model array<string>, version array<int>, promote_ok array<boolean>, "
-              "stable array<boolean>, approved array<boolean>, done boolean")
+              "stable array<boolean>, approved array<boolean>")
 TICK_COLUMNS = ["ts", "model", "version", "promote_ok", "stable", "approved"]
 
 
 def _track(key, frames, state):
-    """Keeps an undecided rollout's ticks (bounded by its duration) and re-derives its
-    outcome; once decided, only a marker stays, so later ticks change nothing."""
+    """Keeps a rollout's ticks (bounded by its duration) and re-derives its outcome, so a
+    tick that arrives after later ones still counts."""
     rid = key[0]
-    if state.exists and state.get[-1]:
-        return
     parts = [f[TICK_COLUMNS] for f in frames]
     if state.exists:
         old = state.get
@@ -278,14 +290,10 @@ def _track(key, frames, state):
     ticks["ts"] = pd.to_datetime(ticks["ts"], utc=True)
     ticks = ticks.drop_duplicates(subset=["ts"]).sort_values("ts", kind="stable")
     st = replay(rid, ticks)
-    done = st.state != "in_progress"
-    if done:
-        state.update(([], [], [], [], [], [], True))
-    else:
-        state.update(tuple(ticks[c].tolist() for c in TICK_COLUMNS) + (False,))
+    state.update(tuple(ticks[c].tolist() for c in TICK_COLUMNS))
     out = pd.DataFrame([result_row(rid, st)])
     out["decided_ts"] = pd.to_datetime(out["decided_ts"], utc=True)
-    out["n_ticks"] = len(ticks) + (1_000_000 if done else 0)
+    out["n_ticks"] = len(ticks)
     yield out
 
 

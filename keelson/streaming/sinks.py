@@ -92,6 +92,28 @@ def write_end_marker(spark: SparkSession, control: str, schema, ts_col: str) ->
     row.write.mode("append").parquet(control)
 
 
+def copy_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Copies a folder with all it holds."""
+    (fs, a), (to, b) = _fs(spark, source), _fs(spark, target)
+    to.mkdirs(b.getParent())
+    spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil.copy(fs, a, to, b, False, spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def write_batch(rows: DataFrame, target: str, batch_id: int) -> None:
+    """Writes a micro-batch to a partition of its own, which a replay of the batch replaces."""
+    path = os.path.join(target, f"batch_id={batch_id}")
+    rows.write.mode("overwrite").parquet(path)
+
+
+def read_batches(spark: SparkSession, *targets: str) -> DataFrame:
+    """All rows that :func:`write_batch` has written under ``targets``."""
+    frames = [spark.read.parquet(t).drop("batch_id") for t in targets if exists(spark, t)]
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
 def append_new(batch: DataFrame, target: str, key: str, ts_col: str) -> None:
     """Appends batch rows whose ``key`` is not yet in ``target`` (partitioned by UTC day of ``ts_col``)."""
     spark = batch.sparkSession
@@ -107,6 +129,8 @@ def upsert(batch: DataFrame, target: str, keys: list[str], order: list[str] | No
     older row never replaces a newer one. Only the hash buckets the batch touches are
     rewritten (staged first, then swapped in with a dynamic partition overwrite)."""
     spark = batch.sparkSession
+    if batch.isEmpty():
+        return
     bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
     new = batch.withColumn("_bucket", bucket)
     if exists(spark, target):

@@ -187,3 +187,12 @@ def test_approx_profile_within_stated_error(spark, small):
         n = len(vals)
         for q, v in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75)):
             assert (vals < v).sum() <= (q + 0.01) * n and (vals <= v).sum() >= (q - 0.01) * n
+
+
+@pytest.mark.parametrize("bins", [5, 10, 20, 50])
+def test_bin_counts_equal_numpy_at_any_number_of_bins(spark, bins):
+    values = np.random.default_rng(bins).normal(size=1000)
+    table = D.value_counts(spark.createDataFrame([("f", float(v)) for v in values], "feature string, value double"), ["feature"])
+    counted = D.binned_counts(table, D.quantile_cuts(table, ["feature"], bins), ["feature"]).filter("bin IS NOT NULL")
+    edges = np.quantile(values, np.linspace(0, 1, bins + 1))
+    assert [r["n"] for r in counted.orderBy("bin").collect()] == np.histogram(values, edges)[0].tolist()

@@ -158,3 +158,14 @@ def test_counts_and_hourly_drift_survive_a_restart(spark, small, scratch):
     hours = rows.filter(~D.is_baseline("observed_ts", D.DEFAULT_CUTOFF)).groupBy(
         "model", floor_time("observed_ts", 3600).alias("hour_start")).count()
     assert sorted((r.model, r.hour_start, r.n_batch) for r in out.collect()) == sorted(tuple(r) for r in hours.collect())
+
+
+def test_request_counts_go_on_after_more_files_arrive(spark, data_dir, scratch):
+    full = spark.read.parquet(os.path.join(data_dir, "sf0.001", "served_requests.parquet"))
+    halves = full.withColumn("half", F.ntile(2).over(Window.orderBy("logged_ts")))
+    for half in (1, 2):
+        halves.filter(F.col("half") == half).drop("half").coalesce(1).write.mode("append").parquet(
+            os.path.join(scratch, "served_requests"))
+        out = jobs.run_stream_request_counts(spark, scratch, base=os.path.join(scratch, "job"))
+        seen = halves.filter(F.col("half") <= half).select("request_id").distinct().count()
+        assert out.agg(F.sum("n")).first()[0] == seen
