@@ -14,7 +14,8 @@ segments are equal in both sets, so documents that share no segment need no comp
 * A sketch of each set bounds from below in how many shingles two sets differ, which spares
   most comparisons of texts that are alike but not enough.
 * The other documents that share a segment are compared exactly. In each segment all are compared
-  with one document first; those that this joins need no comparison with each other.
+  with one document first, then with a few more those that are not in their groups yet; documents
+  that this joins need no comparison with each other.
 """
 
 from __future__ import annotations
@@ -39,6 +40,8 @@ CHANCE_COST = 20.0
 #: Common shingles are looked for in so many documents; they order segments and decide nothing.
 SAMPLE_DOCS, COMMON_SHARE = 5_000, 0.002
 BROADCAST_ROWS = 4_000_000
+#: With so many documents of each segment its others are compared, turn by turn, before any other pairs are.
+PIVOTS = (1, 12)
 SKETCH = [f"sketch{i}" for i in range(4)]
 
 _ODD = 0x9E3779B97F4A7C15
@@ -279,15 +282,29 @@ def similar_documents(docs: DataFrame, size: int = WORDS, percent: int = PERCENT
         union = F.size("of_a") + F.size("of_b") - both
         return staged(pairs.join(one, "a").join(two, "b").filter(100 * both >= percent * union).select("a", "b"), "similar-pairs")
 
-    ends = shared.groupBy("key").agg(F.min_by(F.struct("member", "about"), "member").alias("end"))
-    ends = ends.select("key", F.col("end.member").alias("b"), F.col("end.about").alias("of_b"))
-    stars = staged(shared.join(ends, "key").filter((F.col("member") != F.col("b")) & _may_match("about", "of_b", percent))
-                   .select(F.col("member").alias("a"), "b").distinct(), "first-pairs")
-    links = linked(stars)
-    groups = connected_components(links)
-
-    known = shared.join(groups.withColumnRenamed("node", "member"), "member", "left").select(
-        "key", "member", "about", F.coalesce("component", "member").alias("component"))
+    def grouped(groups: DataFrame | None) -> DataFrame:
+        """``shared`` with the group that each member is known to be in, its own at first."""
+        if groups is None:
+            return shared.withColumn("component", F.col("member"))
+        return shared.join(groups.withColumnRenamed("node", "member"), "member", "left").withColumn(
+            "component", F.coalesce("component", "member"))
+
+    links = groups = tried = None
+    for turn, n_pivots in enumerate(PIVOTS):
+        known = grouped(groups)
+        drawn = [F.min_by(F.struct("member", "about", "component"), F.xxhash64("member", F.lit(turn), F.lit(i)))
+                 for i in range(n_pivots)]
+        pivots = known.groupBy("key").agg(F.array_distinct(F.array(*drawn)).alias("pivots")).select(
+            "key", F.explode("pivots").alias("pivot"))
+        apart = (F.col("component") != F.col("pivot.component")) & _may_match("about", "pivot.about", percent)
+        pairs = known.join(pivots, "key").filter(apart).select(
+            F.greatest("member", "pivot.member").alias("a"), F.least("member", "pivot.member").alias("b")).distinct()
+        pairs = staged(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pivot-pairs")
+        tried = pairs if tried is None else tried.unionByName(pairs)
+        links = linked(pairs) if links is None else links.unionByName(linked(pairs))
+        groups = connected_components(links)
+
+    known = grouped(groups)
     parts = known.groupBy("key", "component").agg(F.count("*").alias("n"))
     main = parts.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
     split = staged(known.join(main.filter("parts > 1").select("key", "main"), "key"), "split-keys")
@@ -295,7 +312,7 @@ def similar_documents(docs: DataFrame, size: int = WORDS, percent: int = PERCENT
         "key", F.col("member").alias("one"), F.col("component").alias("part"), F.col("about").alias("of_one"))
     apart = (one["key"] == split["key"]) & (F.col("part") != F.col("component")) & _may_match("about", "of_one", percent)
     rest = (one.join(split, apart).select(F.greatest("one", "member").alias("a"), F.least("one", "member").alias("b")).distinct()
-            .join(stars, ["a", "b"], "left_anti"))
+            .join(tried, ["a", "b"], "left_anti"))
     more = linked(staged(rest, "other-pairs"))
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))
