@@ -77,6 +77,13 @@ def floor_time(ts: str | Column, seconds: int) -> Column:
     return F.timestamp_micros(m - F.pmod(m, F.lit(step)))
 
 
+def steps_per_window(size_s: int, slide_s: int) -> int:
+    """How many slides make a window; a window must be a whole number of them."""
+    if slide_s <= 0 or size_s < slide_s or size_s % slide_s:
+        raise ValueError(f"a window of {size_s} s is not a multiple of its slide of {slide_s} s")
+    return size_s // slide_s
+
+
 def utc_day(ts: str | Column) -> Column:
     """UTC calendar date of an instant, whatever the session time zone."""
     days = F.floor(epoch_micros(ts) / F.lit(86400 * MICROS_PER_SECOND))

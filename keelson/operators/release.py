@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelson.functions.exprs import LATENCY_BOUNDS, bucket_quantile, floor_time, epoch_micros, MICROS_PER_SECOND
+from keelson.functions.exprs import (
+    LATENCY_BOUNDS, MICROS_PER_SECOND, bucket_quantile, epoch_micros, floor_time, steps_per_window,
+)
 
 ROUTES = ("primary", "canary")
 
@@ -59,7 +61,7 @@ def route_window_counts(req: DataFrame, size_s: int = 300, slide_s: int | None =
     per_step = r.groupBy("model", floor_time("ts", slide_s).alias("_step")).agg(*_route_aggs())
     if slide_s == size_s:
         return per_step.withColumnRenamed("_step", "window_start")
-    k = size_s // slide_s
+    k = steps_per_window(size_s, slide_s)
     starts = F.transform(
         F.sequence(F.lit(0), F.lit(k - 1)),
         lambda j: F.timestamp_micros(epoch_micros("_step") - j * F.lit(slide_s * MICROS_PER_SECOND)),

@@ -26,6 +26,7 @@ from keelson.functions.exprs import (
     utc_day,
     epoch_micros,
     MICROS_PER_SECOND,
+    steps_per_window,
 )
 
 REQUEST_COLUMNS = ["request_id", "ts", "logged_ts", "model", "route", "status", "latency_ms", "batch_size"]
@@ -84,7 +85,7 @@ def latency_quantiles(req: DataFrame, size_s: int = 300, qs=(0.5, 0.9)) -> DataF
 
 def _fan_out(counts: DataFrame, step_s: int, size_s: int, key: str = "_step") -> DataFrame:
     """Each step's counts go to every window of ``size_s`` sliding by ``step_s`` that holds the step."""
-    k = size_s // step_s
+    k = steps_per_window(size_s, step_s)
     shifts = F.sequence(F.lit(0), F.lit(k - 1))
     start = lambda j: F.timestamp_micros(epoch_micros(key) - j * F.lit(step_s * MICROS_PER_SECOND))
     return counts.withColumn("window_start", F.explode(F.transform(shifts, start))).drop(key)

@@ -119,11 +119,21 @@ def _side_rows(rows: DataFrame, by) -> DataFrame:
 
 def drift_check_tables(labelled: DataFrame, cutoff: str = D.DEFAULT_CUTOFF, bins: int = 10):
     """Per-feature KS and PSI, and the per-model decision."""
+    per_feature = feature_drift(labelled, cutoff, bins)
+    return per_feature, drift_decisions(labelled, per_feature, cutoff)
+
+
+def feature_drift(labelled: DataFrame, cutoff: str = D.DEFAULT_CUTOFF, bins: int = 10) -> DataFrame:
+    """KS and PSI per model and feature."""
+    return D.single_batch_drift_joint(joint_side_counts(labelled, cutoff), G, bins)
+
+
+def drift_decisions(labelled: DataFrame, per_feature: DataFrame, cutoff: str = D.DEFAULT_CUTOFF) -> DataFrame:
+    """The per-model decision from the drift of its features."""
     rows = distinct_rows(labelled).withColumn("_base", D.is_baseline("observed_ts", cutoff))
-    per_feature = D.single_batch_drift_joint(joint_side_counts(labelled, cutoff), G, bins)
     sides = _side_rows(rows, ["model"]).filter((F.col("n_base") > 0) & (F.col("n_batch") > 0))
     decision = D.drift_decision(per_feature, ["model"])
-    summary = sides.join(decision, "model", "left").select(
+    return sides.join(decision, "model", "left").select(
         "model",
         F.col("n_base").cast("long"),
         F.col("n_batch").cast("long"),
@@ -131,7 +141,6 @@ def drift_check_tables(labelled: DataFrame, cutoff: str = D.DEFAULT_CUTOFF, bins
         "psi_mean",
         F.coalesce("drift_detected", F.lit(False)).alias("drift_detected"),
     )
-    return per_feature, summary
 
 
 def drift_check(labelled: DataFrame, cutoff: str = D.DEFAULT_CUTOFF, bins: int = 10) -> DataFrame:

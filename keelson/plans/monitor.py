@@ -56,9 +56,9 @@ def drift_check_job(spark: SparkSession, store: Store, labelled: DataFrame, cuto
                     bins: int = 10) -> DataFrame:
     """Writes per-feature KS and PSI, records the runs, gauges and alerts; returns the per-model decision."""
     work = fresh_folder(spark, "drift-check")
-    per_feature, summary = DP.drift_check_tables(labelled, cutoff, bins)
-    per_feature.write.mode("overwrite").parquet(os.path.join(work, "features"))
-    summary.write.mode("overwrite").parquet(os.path.join(work, "summary"))
+    DP.feature_drift(labelled, cutoff, bins).write.mode("overwrite").parquet(os.path.join(work, "features"))
+    per_feature = spark.read.parquet(os.path.join(work, "features"))
+    DP.drift_decisions(labelled, per_feature, cutoff).write.mode("overwrite").parquet(os.path.join(work, "summary"))
     summary = spark.read.parquet(os.path.join(work, "summary"))
     record_drift_runs(store, summary)
     return summary

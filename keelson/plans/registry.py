@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keelson.functions.exprs import norm_route
 from keelson.operators import history as H
 from keelson.operators.rollout import release_rollout
 from keelson.plans.serving import requests
@@ -96,9 +97,12 @@ def record_promotions(store: Store, plan: DataFrame, now=None) -> None:
     ok = plan.filter(F.col("status") == "ok")
     deps, stages = store.read("deployments"), store.read("stage_events")
     seq = _next_seq(deps, stages)
-    promote = _with_seq(ok, seq, ["model"]).select(
+    source = deps.filter(norm_route("route") == "canary").groupBy("model", F.col("version").alias("canary_version")).agg(
+        F.max_by("source_version", "seq").alias("source_version")
+    )
+    promote = _with_seq(ok, seq, ["model"]).join(source, ["model", "canary_version"], "left").select(
         "seq", now.alias("ts"), "model", F.lit("primary").alias("route"), F.col("publish_as").alias("version"),
-        F.col("canary_version").alias("source_version"), "last_good_version", F.lit("promote").alias("action"),
+        "source_version", "last_good_version", F.lit("promote").alias("action"),
     )
     store.append("deployments", promote)
     current = H.current_stages(stages).filter(F.col("stage") == "Production").select(
@@ -112,8 +116,9 @@ def record_promotions(store: Store, plan: DataFrame, now=None) -> None:
         "model", F.col("_old").alias("version"), F.col("_old_run").alias("run_id"), F.lit("Archived").alias("stage"),
         F.lit(0).alias("_o"),
     )
-    produced = moves.select("model", F.col("registry_version").alias("version"), "run_id",
-                            F.lit("Production").alias("stage"), F.lit(1).alias("_o"))
+    produced = moves.filter(F.col("registry_version").isNotNull()).select(
+        "model", F.col("registry_version").alias("version"), "run_id", F.lit("Production").alias("stage"), F.lit(1).alias("_o"),
+    )
     events = _with_seq(archived.unionByName(produced), seq + 100_000, ["model", "_o"]).select(
         "seq", now.alias("ts"), "model", "version", "run_id", "stage"
     )

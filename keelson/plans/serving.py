@@ -15,7 +15,7 @@ from keelson.functions.exprs import utc_day
 from keelson.operators import history as H
 from keelson.operators import release as R
 from keelson.operators import telemetry as T
-from keelson.sources.tables import fresh_folder, read_table
+from keelson.sources.tables import fresh_folder, read_table, same_days
 
 TELEMETRY_COLUMNS = ["request_id", "ts", "logged_ts", "model", "route", "status", "latency_ms"]
 
@@ -116,9 +116,11 @@ def merge_clean_log(spark: SparkSession, clean: DataFrame, target: str) -> DataF
     request's day never changes, so only the days being merged are read.
     Returns the rows that were added.
     """
-    new = clean.withColumn("day", utc_day("ts"))
+    work = fresh_folder(spark, "clean-requests")
+    clean.withColumn("day", utc_day("ts")).write.parquet(work)
+    new = spark.read.parquet(work)
     if _has_table(spark, target):
-        existing = spark.read.parquet(target).select("day", "request_id")
+        existing = same_days(spark.read.parquet(target), new).select("day", "request_id")
         new = new.join(existing, ["day", "request_id"], "left_anti")
     new.write.mode("append").partitionBy("day").parquet(target)
     return new

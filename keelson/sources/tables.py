@@ -13,6 +13,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 WORKSPACE_CONF = "spark.keelson.workspace"
 
@@ -111,3 +112,9 @@ class Store:
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(os.path.join(self.out, name))
+
+
+def same_days(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """``table``, partitioned by ``day``, cut to the days of ``rows``, so that only their folders are read."""
+    days = [r["day"] for r in rows.select("day").filter("day IS NOT NULL").distinct().collect()]
+    return table.filter(F.col("day").isin(days))

@@ -32,7 +32,7 @@ from keelson.plans import features as FP
 from keelson.plans import scoring as SC
 from keelson.plans import serving as SV
 from keelson.sources import requests as REQ
-from keelson.sources.tables import fresh_folder, read_table
+from keelson.sources.tables import fresh_folder, read_table, same_days
 from keelson.streaming import sinks
 
 DEFAULT_DELAY = "7 hours"
@@ -184,9 +184,9 @@ def start_score(spark, root, dirs: StreamDirs, max_files=None):
             "day", utc_day("ts"))
         seen_path = os.path.join(dirs.base, "seen")
         if sinks.exists(spark, seen_path):
-            # only earlier batches count, so a replayed batch rewrites the same output; the
-            # join on (day, request_id) reads only the days of this batch
-            seen = spark.read.parquet(seen_path).filter(F.col("batch_id") < batch_id)
+            # only earlier batches count, so a replayed batch rewrites the same output
+            seen = same_days(spark.read.parquet(seen_path), batch.select(utc_day("ts").alias("day")))
+            seen = seen.filter(F.col("batch_id") < batch_id)
             req = req.join(seen.select("day", "request_id"), ["day", "request_id"], "left_anti")
         checked = REQ.with_validation(req).drop("body")
         scored, rejected = SC.score_requests(spark, checked, deployments, scaler, weights)

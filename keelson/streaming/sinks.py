@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.functions.exprs import utc_day
+from keelson.sources.tables import same_days
 
 END_OF_INPUT = "2100-01-01T00:00:00Z"
 
@@ -119,7 +120,7 @@ def append_new(batch: DataFrame, target: str, key: str, ts_col: str) -> None:
     spark = batch.sparkSession
     rows = batch.dropDuplicates([key]).withColumn("day", utc_day(ts_col))
     if exists(spark, target):
-        seen = spark.read.parquet(target).select("day", key)
+        seen = same_days(spark.read.parquet(target), batch.select(utc_day(ts_col).alias("day"))).select("day", key)
         rows = rows.join(seen, ["day", key], "left_anti")
     rows.write.mode("append").partitionBy("day").parquet(target)
 

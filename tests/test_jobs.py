@@ -7,11 +7,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from keelson.functions.exprs import FEATURES
+from keelson.functions.exprs import FEATURES, steps_per_window
 from keelson.operators import metrics as M
 from keelson.operators import model as NN
 from keelson.plans import monitor, prepare, registry, serving, training
-from keelson.sources.tables import Store
+from keelson.sources.tables import Store, same_days
 
 
 def test_drift_check_records_runs_gauges_and_alerts(spark, small, scratch):
@@ -107,3 +107,48 @@ def test_registered_runs_do_not_see_each_others_records(spark, small):
     back = sorted(registry.run_rollback_to_previous(spark, small).collect())
     assert first == again
     assert back == sorted(registry.run_rollback_to_previous(spark, small).collect())
+
+
+def test_promotion_records_where_the_canary_came_from(spark, small, scratch):
+    """Deployment numbers and registry versions differ here; model b was never registered."""
+    root = os.path.join(scratch, "in")
+    schema = {t: spark.read.parquet(f"{small}/{t}.parquet").schema for t in ("deployments", "stage_events", "tracking_runs")}
+
+    def save(table, rows):
+        full = [tuple(r.get(f.name) for f in schema[table].fields) for r in rows]
+        spark.createDataFrame(full, schema[table]).write.parquet(f"{root}/{table}.parquet")
+
+    save("deployments", [
+        {"seq": 1, "model": "a", "route": "primary", "version": 1, "source_version": 4, "action": "promote"},
+        {"seq": 2, "model": "a", "route": "canary", "version": 2, "source_version": 7, "action": "publish_canary"},
+        {"seq": 3, "model": "b", "route": "canary", "version": 5, "source_version": 9, "action": "publish_canary"},
+    ])
+    save("stage_events", [{"seq": 4, "model": "a", "version": 7, "run_id": "r7", "stage": "Staging"}])
+    save("tracking_runs", [])
+    out = os.path.join(scratch, "out")
+    registry.run_promote_canary(spark, root, out).collect()
+    store = Store(spark, root, out)
+    promoted = spark.read.parquet(store.appended_path("deployments")).collect()
+    assert sorted((d.model, d.version, d.source_version) for d in promoted) == [("a", 2, 7), ("b", 5, 9)]
+    events = spark.read.parquet(store.appended_path("stage_events")).collect()
+    assert [(e.model, e.version, e.stage) for e in events] == [("a", 7, "Production")]
+
+
+def test_merge_reads_only_the_days_of_its_rows(spark, scratch):
+    target = os.path.join(scratch, "clean")
+    days = spark.sql("SELECT id AS request_id, timestamp'2024-01-01 12:00:00' + make_dt_interval(id) AS ts FROM range(5)")
+    assert serving.merge_clean_log(spark, days, target).count() == 5
+    again = days.filter("request_id = 2").unionByName(spark.sql("SELECT 9L AS request_id, timestamp'2024-01-03 01:00:00' AS ts"))
+    assert [r.request_id for r in serving.merge_clean_log(spark, again, target).collect()] == [9]
+    assert spark.read.parquet(target).count() == 6
+    read = same_days(spark.read.parquet(target), spark.sql("SELECT date'2024-01-03' AS day"))
+    assert {r.request_id for r in read.collect()} == {2, 9}
+    scan = read._jdf.queryExecution().executedPlan().toString()
+    assert "2024-01-03" in scan.split("PartitionFilters:")[1].split("]")[0] or "19725" in scan.split("PartitionFilters:")[1]
+
+
+def test_windows_must_be_whole_numbers_of_slides():
+    assert steps_per_window(300, 60) == 5
+    for size, slide in ((300, 70), (60, 300), (300, 0)):
+        with pytest.raises(ValueError):
+            steps_per_window(size, slide)
