@@ -94,30 +94,6 @@ def seconds_between(later: str | Column, earlier: str | Column) -> Column:
     return (epoch_micros(later) - epoch_micros(earlier)) / F.lit(float(MICROS_PER_SECOND))
 
 
-def windows_of(ts: str | Column, size_s: int, slide_s: int | None = None) -> Column:
-    """Start of every epoch-aligned window [start, start + size) holding ``ts``.
-
-    Returns an array; explode it for sliding windows. A tumbling window gives one start.
-    """
-    slide_s = slide_s or size_s
-    if slide_s == size_s:
-        return F.array(floor_time(ts, size_s))
-    step = slide_s * MICROS_PER_SECOND
-    size = size_s * MICROS_PER_SECOND
-    m = epoch_micros(ts)
-    last = m - F.pmod(m, F.lit(step))
-    n = (size + step - 1) // step
-    starts = F.sequence(F.lit(0), F.lit(n - 1))
-    return F.filter(
-        F.transform(starts, lambda k: F.timestamp_micros(last - k * F.lit(step))),
-        lambda s: epoch_micros(s) + F.lit(size) > m,
-    )
-
-
-def safe_ratio(num: Column, den: Column) -> Column:
-    return F.try_divide(num, den)
-
-
 def cumulative_counts(latency: str | Column, bounds=LATENCY_BOUNDS) -> list[Column]:
     """One ``count_if(latency <= bound)`` per histogram bound, then the +Inf count."""
     lat = col_(latency)
@@ -154,11 +130,3 @@ def bucket_quantile(q: float, buckets: str | Column, bounds=LATENCY_BOUNDS) -> C
         .when(here <= 0, hi)
         .otherwise(inside)
     )
-
-
-def relu(x: Column) -> Column:
-    return F.greatest(x, F.lit(0.0))
-
-
-def sigmoid(x: Column) -> Column:
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(-x))

@@ -227,29 +227,6 @@ def ks_table(
     )
 
 
-def wasserstein_table(base: DataFrame, batch: DataFrame, by: Sequence[str], n_buckets: int | None = None) -> DataFrame:
-    """First Wasserstein distance per group: sum over consecutive distinct values of
-    |F_base - F_batch| times the gap. Returns ``by, n_base, n_batch, w1``."""
-    by = list(by)
-    both = (
-        base.select(*by, "value", F.col("n").alias("nb"), F.lit(0).cast("long").alias("na"))
-        .unionByName(batch.select(*by, "value", F.lit(0).cast("long").alias("nb"), F.col("n").alias("na")))
-        .groupBy(*by, "value")
-        .agg(F.sum("nb").alias("nb"), F.sum("na").alias("na"))
-    )
-    tot = both.groupBy(*by).agg(F.sum("nb").alias("n_base"), F.sum("na").alias("n_batch")).filter(
-        (F.col("n_base") > 0) & (F.col("n_batch") > 0)
-    )
-    rt = running_totals(both, by, ["value"], ["nb", "na"], n_buckets=n_buckets, with_next=True)
-    gap = F.coalesce(F.col("_next") - F.col("value"), F.lit(0.0))
-    diff = F.abs(F.col("cum_nb") / F.col("n_base") - F.col("cum_na") / F.col("n_batch"))
-    return rt.join(tot, by).groupBy(*by).agg(
-        F.first("n_base").cast("long").alias("n_base"),
-        F.first("n_batch").cast("long").alias("n_batch"),
-        F.sum(diff * gap).alias("w1"),
-    )
-
-
 def population_std(values: DataFrame, by: Sequence[str]) -> DataFrame:
     """Population standard deviation per group from distinct-value counts (two passes)."""
     by = list(by)
