@@ -112,7 +112,7 @@ def hourly_release_cycle(spark: SparkSession, root: str) -> DataFrame:
     labelled = read_table(spark, root, "labelled_rows")
     rows, base, batch, bk = DP.side_counts(labelled, batch_key=("hour_start", floor_time("observed_ts", 3600)))
     hours = rows.filter(~F.col("_base")).groupBy("model", "hour_start").agg(F.count(F.lit(1)).alias("n_batch"))
-    drift = DP.hourly_psi(base, batch, hours)
+    drift = hours.join(D.drift_decision(DP.per_feature_drift(base, batch, bk), ["model", "hour_start"]), ["model", "hour_start"], "left")
     req = requests(spark, root)
     g = R.gate_inputs(R.route_window_counts(req, 300), 300)
     aucs = H.stage_aucs(read_table(spark, root, "stage_events"), read_table(spark, root, "tracking_runs"))
@@ -135,9 +135,9 @@ def hourly_release_cycle(spark: SparkSession, root: str) -> DataFrame:
     return keys.join(drift, ["model", "hour_start"], "left").join(last, ["model", "hour_start"], "left").join(
         ro, ["model", "hour_start"], "left"
     ).select(
-        "model", "hour_start", "n_batch", "psi_mean",
-        F.coalesce("drifted", F.lit(False)).alias("drift_detected"),
-        F.coalesce("drifted", F.lit(False)).alias("retrain"),
+        "model", "hour_start", "n_batch", "ks_mean", "psi_mean",
+        F.coalesce("drift_detected", F.lit(False)).alias("drift_detected"),
+        F.coalesce("drift_detected", F.lit(False)).alias("retrain"),
         F.col("_g.promote").alias("promote_ok"), F.col("_g.rollback").alias("rollback"),
         F.coalesce("rollouts", F.lit(0)).alias("rollouts"), F.coalesce("approved", F.lit(0)).alias("approved"),
         F.coalesce("timed_out", F.lit(0)).alias("timed_out"), "max_percent",
