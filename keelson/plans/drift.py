@@ -160,16 +160,6 @@ def daily_drift(labelled: DataFrame, cutoff: str = D.DEFAULT_CUTOFF, bins: int =
     )
 
 
-def hourly_psi(base: DataFrame, batch: DataFrame, hours: DataFrame, bins: int = 10) -> DataFrame:
-    """Mean PSI per (model, hour) against a frozen baseline; ``hours`` has n_batch."""
-    psi = D.psi_table(base, batch, G, ["hour_start"], bins=bins)
-    means = psi.groupBy("model", "hour_start").agg(F.avg("psi").alias("psi_mean"))
-    return hours.join(means, ["model", "hour_start"], "left").select(
-        "model", "hour_start", F.col("n_batch").cast("long"), "psi_mean",
-        F.coalesce(F.col("psi_mean") >= F.lit(D.PSI_THRESHOLD), F.lit(False)).alias("drifted"),
-    )
-
-
 def shift_features(labelled: DataFrame, shift: float = 0.5, features=FEATURES) -> DataFrame:
     """Adds ``shift`` to every even-positioned feature; other columns pass through."""
     out = []

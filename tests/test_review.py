@@ -6,9 +6,11 @@ import os
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType, TimestampType
 
-from keelson.plans import prepare, review
+from keelson.operators import prepare as P
+from keelson.plans import prepare, review, scoring
 from keelson.sources.tables import Store, read_table
 
 NOON = datetime(2026, 3, 10, 12)
@@ -122,3 +124,15 @@ def test_delivered_files_become_labelled_rows(spark, scratch):
     assert rows[2]["f0"] != rows[2]["f0"] and rows[5]["f0"] is None
     rejected = spark.read.parquet(os.path.join(out, "rejected_lines")).collect()
     assert sorted(r["reason"] for r in rejected) == ["bad observed_ts", "wrong number of fields"]
+
+
+def test_production_quality_uses_the_version_of_the_time(spark, small):
+    labelled, scaler, weights = (read_table(spark, small, t) for t in ("labelled_rows", "scaler_params", "layer_weights"))
+    newest = scoring.artefact_versions(scaler, weights).groupBy("model").agg(F.max("version").alias("version"))
+    deployments = newest.select(F.lit(1).alias("seq"), F.lit(NOON - timedelta(days=9999)).alias("ts"), "model",
+                                F.lit(" Primary").alias("route"), F.col("version").alias("source_version"))
+    got = review.production_quality(spark, labelled, deployments, scaler, weights).collect()
+    scored = scoring.score_rows(spark, P.usable_rows(labelled), scaler, weights).toPandas()
+    assert sum(r["n"] for r in got) == len(scored)
+    assert sum(r["positives"] for r in got) == scored["label"].sum()
+    assert sum(r["n"] * r["accuracy"] for r in got) == pytest.approx((scored["label"] == scored["predicted"]).sum())
