@@ -3,7 +3,8 @@
 A small network sees the three words on either side of a masked one and predicts it. The
 sum of a text's conditional log-probabilities, each word masked in turn, says how well it
 reads. Words are counted over the whole corpus; the most frequent have ids of their own,
-the others share a few by hash. Training goes over all documents: each task trains its own
+the others share a few by hash: such a word's probability is that of its id times the
+word's part of all words with that id. Training goes over all documents: each task trains its own
 copy of the network on masked words of its texts, and the copies are averaged, in rounds.
 """
 
@@ -34,15 +35,20 @@ SHAPES = {"embed": (VOCABULARY, WIDTH), "mix": (2 * SIDE * WIDTH, HIDDEN), "bias
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """(word, count) over all texts, in lower case."""
-    words = F.explode(F.split(F.lower(whole_text()), r"[^\p{L}\p{M}\p{N}]+"))
-    return docs.select(words.alias("word")).filter("word <> ''").groupBy("word").count()
+    """(word, count) over all texts; words are in lower case and given by their hashes."""
+    return _words(docs).select(F.explode("words").alias("word")).groupBy("word").count()
 
 
-def frequent_words(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """(hashes, counts) of the most frequent words, in order of their ids: as many as have one of their own."""
-    top = counts.orderBy(F.desc("count"), "word").limit(EDGE - SHARED).select(F.xxhash64("word"), "count").collect()
-    return np.array([r[0] for r in top], "i8"), np.array([r[1] for r in top], "i8")
+def count_ids(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """(hashes of the words with an id of their own, in order of their ids; how often each id occurs)."""
+    top = counts.orderBy(F.desc("count"), "word").limit(EDGE - SHARED).collect()
+    hashes, by_id = np.array([r["word"] for r in top], "i8"), np.zeros(VOCABULARY)
+    for shared, n in counts.groupBy(F.pmod("word", F.lit(SHARED))).agg(F.sum("count")).collect():
+        by_id[EDGE - SHARED + shared] = n
+    frequent = np.array([r["count"] for r in top], "i8")
+    np.subtract.at(by_id, EDGE - SHARED + hashes % SHARED, frequent)
+    by_id[:len(top)] = frequent
+    return hashes, by_id
 
 
 class Network:
@@ -112,7 +118,7 @@ class WordIds:
         self.hashes = hashes[self.order]
 
     def __call__(self, words: np.ndarray) -> np.ndarray:
-        shared = EDGE - SHARED + (words.view("u8") % np.uint64(SHARED)).astype("i8")
+        shared = EDGE - SHARED + words % SHARED
         if not len(self.hashes):
             return shared
         at = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
@@ -129,6 +135,20 @@ def _windows(batch: pa.RecordBatch, ids: WordIds) -> tuple[np.ndarray, np.ndarra
     return flat, at, sizes
 
 
+def _rare_words(batch: pa.RecordBatch, ids: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """For each text, its words with a shared id, and how often it has them."""
+    ends, rare = batch["words"].offsets, np.flatnonzero(ids >= EDGE - SHARED)
+    words = np.asarray(batch["words"].values)[ends[0].as_py():][rare]
+    text = np.repeat(np.arange(len(sizes)), sizes)[rare]
+    order = np.lexsort((words, text))
+    words, text = words[order], text[order]
+    first = np.flatnonzero(np.r_[True, (words[1:] != words[:-1]) | (text[1:] != text[:-1])][:len(words)])
+    times = np.diff(np.r_[first, len(words)])
+    starts = np.searchsorted(text[first], np.arange(len(sizes) + 1))
+    pairs = pa.StructArray.from_arrays([pa.array(words[first], pa.int64()), pa.array(times, pa.int32())], ["word", "times"])
+    return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pairs)
+
+
 _AROUND = np.array([i for i in range(-SIDE, SIDE + 1) if i])
 
 
@@ -137,16 +157,12 @@ def _words(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.transform(words, lambda w: F.xxhash64(w)).alias("words"))
 
 
-def train_network(docs: DataFrame, known: tuple[np.ndarray, np.ndarray], total: int) -> Network:
+def train_network(docs: DataFrame, hashes: np.ndarray, by_id: np.ndarray) -> Network:
     """Trains on every document once. Each task's copy counts by the words it has seen.
 
-    ``total`` is the number of words in all texts; those not ``known`` share the common ids.
+    ``hashes`` and ``by_id`` are those of ``count_ids``.
     """
-    hashes, frequent = known
-    counts = np.zeros(VOCABULARY)
-    counts[EDGE - SHARED:EDGE] = (total - frequent.sum()) / SHARED
-    counts[:len(frequent)] = frequent
-    network = Network.fresh(counts)
+    network = Network.fresh(by_id)
 
     def fit(flat: np.ndarray):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,8 +200,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
     """
     bounded_batches(docs.sparkSession, "8m")
     counts = staged(count_words(docs), "word-counts")
-    known, total = frequent_words(counts), counts.agg(F.sum("count")).first()[0] or 0
-    flat, hashes = train_network(docs, known, total).packed(), known[0]
+    hashes, by_id = count_ids(counts)
+    flat = train_network(docs, hashes, by_id).packed()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, ids = Network.unpacked(flat), WordIds(hashes)
@@ -197,11 +213,20 @@ def score_documents(docs: DataFrame) -> DataFrame:
             total = np.concatenate([[0.0], np.cumsum(np.concatenate(logs), dtype="f8")])
             ends = np.cumsum(sizes)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes), pa.array(total[ends] - total[ends - sizes])],
-                ["doc_id", "n_words", "log_likelihood"])
+                [batch["doc_id"], pa.array(sizes), pa.array(total[ends] - total[ends - sizes]),
+                 _rare_words(batch, words[at], sizes)],
+                ["doc_id", "n_words", "by_ids", "rare"])
 
     key = docs.schema["doc_id"].dataType.simpleString()
-    scored = _words(docs).mapInArrow(run, f"doc_id {key}, n_words long, log_likelihood double")
+    scored = _words(docs).mapInArrow(
+        run, f"doc_id {key}, n_words long, by_ids double, rare array<struct<word: long, times: int>>")
+    scored = staged(scored.withColumn("row", F.monotonically_increasing_id()), "scores-by-ids")
+    of_id = F.get(F.lit(by_id[EDGE - SHARED:EDGE].tolist()), F.pmod("word", F.lit(SHARED)).cast("int"))
+    parts = counts.select("word", (F.log("count") - F.log(of_id)).alias("part"))
+    rare = scored.select("row", F.inline("rare")).join(parts, "word")
+    rare = rare.groupBy("row").agg(F.sum(F.col("times") * F.col("part")).alias("within_ids"))
+    scored = scored.drop("rare").join(rare, "row", "left").select(
+        "doc_id", "n_words", (F.col("by_ids") + F.coalesce("within_ids", F.lit(0.0))).alias("log_likelihood"))
     return scored.withColumn("score", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
 
 

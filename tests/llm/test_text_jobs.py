@@ -202,3 +202,15 @@ def test_likely_texts_score_above_shuffled_words(spark):
     rows = {r["doc_id"]: r for r in pseudo_likelihood.score_documents(docs).collect()}
     assert rows[150]["score"] > rows[151]["score"]
     assert (rows[152]["n_words"], rows[152]["log_likelihood"], rows[153]["score"]) == (0, 0.0, None)
+
+
+def test_rare_words_are_less_likely_than_frequent_ones(spark):
+    frequent, rare = [f"often{i}" for i in range(3840)], [f"once{i}" for i in range(25_000)]
+    texts = [" ".join(random.Random(i).sample(frequent, k=3840)) for i in range(4)]
+    texts += [" ".join(rare[i:i + 20]) for i in range(0, len(rare), 20)] + [" ".join(frequent[:20]), ""]
+    docs = spark.createDataFrame([(None, t) for t in texts], "doc_id long, text string")
+    rows = pseudo_likelihood.score_documents(docs).toPandas()
+    short = rows[rows["n_words"] == 20]["score"].sort_values()
+    assert len(rows) == len(texts) and len(short) == 1251
+    # A rare word occurs once among about 40,000, a frequent one five times.
+    assert short.iloc[:-1].max() < short.iloc[-1] - 1 and abs(short.iloc[:-1].mean() + np.log(40_380)) < 0.7
