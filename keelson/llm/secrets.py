@@ -1,10 +1,12 @@
 """Secret scan: known credential patterns, and strings too random to be words.
 
 Credentials with a telling form are found by pattern. For the rest, every long run of
-letters, digits and joining marks that has a digit is a candidate. A window slides over
-it; the counts of its characters are kept up to date as one enters and one leaves, and
-give the window's Shannon entropy without a recount. The bound depends on the candidate's
-character class: hexadecimal digits can't be as diverse as base64. Candidates on the allow
+letters, digits and joining marks is a candidate. A window slides over it; the counts of
+its characters are kept up to date as one enters and one leaves, and give the window's
+Shannon entropy without a recount. The bound depends on the window's character class, so
+that a name or path before a key doesn't matter: hexadecimal digits and letters of one case
+can't be as diverse as base64. In a candidate without any digit, only windows of letters
+alone count, since others are mostly words joined by marks. Candidates on the allow
 list (UUIDs, dates, checksums of public files, placeholders) are left alone.
 """
 
@@ -26,10 +28,16 @@ CREDENTIALS = (
 
 WINDOW = 20
 RUN = "A-Za-z0-9+/_="
-CANDIDATE = rf"(?<![{RUN}-])(?=[A-Za-z+/_=-]*+[0-9])[{RUN}-]{{{WINDOW},}}"
+CANDIDATE = rf"(?<![{RUN}-])[{RUN}-]{{{WINDOW},}}"
 ALPHABET = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/_=-"
 #: Bits per character above which a window counts as random; random text reaches 3.4 and 4.0.
 HEX_BITS, BASE64_BITS = 3.0, 3.7
+#: The same for windows of letters in one case, and of both cases if the candidate has no digit.
+#: Random keys of 32 letters stay below in about 1 of 100 cases.
+ONE_CASE_BITS, LETTER_BITS = 3.5, 3.8
+#: (characters, name of the bound) of each class; the first that has the whole window counts.
+CLASSES = (("0123456789abcdefABCDEF", "hex"), (ALPHABET[10:36], "one_case"), (ALPHABET[36:62], "one_case"),
+           (ALPHABET[10:62], "letters"), (ALPHABET, "others"))
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     r"^\d{4}-\d\d-\d\d",
@@ -55,21 +63,32 @@ def _weight(count: Column) -> Column:
     return F.when(count > 1, count * F.log2(count)).otherwise(F.lit(0.0))
 
 
-def random_part(found: Column, bits: Column, window: int = WINDOW) -> Column:
-    """(first, last): characters covered by windows of ``found`` with more than ``bits`` of
-    entropy per character, counted from 0, end exclusive; first is null if there are none.
+def random_part(found: Column, window: int = WINDOW) -> Column:
+    """(first, last): characters covered by windows of ``found`` with more entropy per character
+    than their class allows, counted from 0, end exclusive; first is null if there are none.
 
     With n characters in the window and c of each kind, entropy is log2(n) - sum(c log2 c) / n.
     """
     codes = F.transform(F.split(found, ""), lambda c: F.instr(F.lit(ALPHABET), c) - 1)
 
+    digit = found.rlike("[0-9]")
+    bounds = {"hex": F.lit(HEX_BITS), "one_case": F.lit(ONE_CASE_BITS),
+              "letters": F.when(digit, BASE64_BITS).otherwise(LETTER_BITS),
+              "others": F.when(digit, BASE64_BITS).otherwise(math.inf)}
+
     def slide(state: Column, step: Column) -> Column:
         into, out = step["into"], F.coalesce(step["out"], F.lit(-1))
         old = F.when(out >= 0, F.get(state["counts"], out)).otherwise(F.lit(0))
         new = F.get(state["counts"], into) - F.when(into == out, 1).otherwise(0)
         total = state["total"] - _weight(old) + _weight(old - 1) - _weight(new) + _weight(new + 1)
-        hot = (step["at"] >= window - 1) & (F.lit(math.log2(window)) - total / window > bits)
+        outside = [F.when(F.get(F.lit([c not in kind for c in ALPHABET]), into), step["at"]).otherwise(state[f"outside{i}"])
+                   for i, (kind, _) in enumerate(CLASSES)]
+        bound = F.coalesce(*[F.when(step["at"] - last >= window, state[name]) for last, (_, name) in zip(outside, CLASSES)])
+        entropy = F.lit(math.log2(window)) - total / window
+        hot = (step["at"] >= window - 1) & (entropy > HEX_BITS) & (entropy > bound)
         return F.struct(
+            *[state[name].alias(name) for name in bounds],
+            *[last.alias(f"outside{i}") for i, last in enumerate(outside)],
             F.transform(state["counts"], lambda c, i: c + F.when(i == into, 1).otherwise(0) - F.when(i == out, 1).otherwise(0)).alias("counts"),
             total.alias("total"),
             F.coalesce(state["first"], F.when(hot, step["at"] - (window - 1))).alias("first"),
@@ -78,7 +97,9 @@ def random_part(found: Column, bits: Column, window: int = WINDOW) -> Column:
     shifted = F.concat(F.array_repeat(F.lit(None).cast("int"), window), codes)
     steps = F.transform(codes, lambda c, i: F.struct(c.alias("into"), F.get(shifted, i).alias("out"), i.alias("at")))
     none = F.lit(None).cast("int")
-    start = F.struct(F.array_repeat(F.lit(0), len(ALPHABET)).alias("counts"), F.lit(0.0).alias("total"),
+    start = F.struct(*[bound.alias(name) for name, bound in bounds.items()],
+                     *[F.lit(-1).alias(f"outside{i}") for i in range(len(CLASSES))],
+                     F.array_repeat(F.lit(0), len(ALPHABET)).alias("counts"), F.lit(0.0).alias("total"),
                      none.alias("first"), none.alias("last"))
     return F.aggregate(steps, start, slide, lambda s: F.struct(s["first"].alias("first"), s["last"].alias("last")))
 
@@ -105,8 +126,7 @@ def scan_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFra
     rows = rows.withColumn("end", F.sum(F.col("skipped") + F.length("found")).over(so_far).cast("int"))
     rows = rows.withColumn("start", F.col("end") - F.length("found"))
     suspect = (F.col("kind") == "random") & ~F.col("found").rlike("|".join(f"(?:{p})" for p in allowed) or r"(?!)")
-    bits = F.when(F.col("found").rlike("^[0-9a-fA-F]+$"), HEX_BITS).otherwise(BASE64_BITS)
-    rows = rows.withColumn("part", F.when(suspect, random_part(F.col("found"), bits)))
+    rows = rows.withColumn("part", F.when(suspect, random_part(F.col("found"))))
     is_random = F.col("kind") == "random"
     keep = F.when(is_random, F.col("part.first").isNotNull()).otherwise(
         F.col("value") >= F.create_map(*[F.lit(x) for pair in least.items() for x in pair])[F.col("kind")])

@@ -148,6 +148,19 @@ def test_secrets_by_pattern_and_by_entropy(spark):
                      8: "assign:0:23,assign:24:47"}
 
 
+def test_random_keys_are_found_behind_names_and_without_digits(spark):
+    # All keys here are made up for the test.
+    pick = random.Random(4)
+    kinds = {"hex": "0123456789ABCDEF", "lower": "abcdefghijklmnopqrstuvwxyz", "mixed": "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"}
+    rows = [(f"{kind} {mark}", f"see {mark}{''.join(pick.choices(letters, k=40))} there")
+            for kind, letters in kinds.items() for mark in ("", "key=", "/blob/", "sig-") for _ in range(50)]
+    plain = ["the small-boat-left-the-quiet-harbour", "internationalization/of/the/settings", "-" * 50]
+    docs = spark.createDataFrame(rows + [("plain", t) for t in plain], "doc_id string, text string")
+    found = secrets.scan_secrets(docs).toPandas()
+    shares = found["spans"].str.contains("random").groupby(found["doc_id"]).mean()
+    assert shares.pop("plain") == 0 and len(shares) == 12 and shares.min() >= 0.94
+
+
 def test_leaks_are_found_inside_long_texts(spark):
     item = " ".join(f"term{i}" for i in range(40))
     texts = [prose(2000, 8) + " " + item.upper().replace(" ", ", ") + " " + prose(2000, 9), prose(3000, 10),
