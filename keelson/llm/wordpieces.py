@@ -34,7 +34,7 @@ def split_words(text: str) -> list[str]:
     return _ASCII_SPACE.split(text) if _SEPARATORS.search(text) else text.split()
 
 
-def _byte_letters() -> dict[int, int]:
+def byte_letters() -> dict[int, int]:
     """The byte-level alphabet: printable bytes stand for themselves, the rest follow from 256."""
     shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
     hidden = [b for b in range(256) if b not in shown]
@@ -56,7 +56,7 @@ class WordEncoder(dict):
         self.tokenizer.no_padding()
         self.max_words = max_words
         self._model = self.tokenizer.model
-        self._letters = _byte_letters()
+        self._letters = byte_letters()
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self.max_words:
