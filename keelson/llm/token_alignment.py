@@ -43,6 +43,7 @@ _SPACED = re.compile(r"  |\s (?!\S)")
 _UNIT_START = re.compile(r"(?<=\S)(?= )|(?<=[^ ])(?= \S)")
 
 Group = tuple[list[int], list[int]]
+MARKS = np.array([",", "|", ";", "\n"], object)
 NOTHING = ([], []), [], [], [], ([], [])
 SUMMARY = "n_a long, n_b long, n_groups long, n_links long"
 LINKS = "pairs array<long>, times array<long>"
@@ -73,6 +74,14 @@ def byte_ranges(parts: Sequence[str], size: int) -> Iterator[tuple[list[str], in
         yield list(parts[first:last + 1]), start - before, end - before
 
 
+def _summed(owner: np.ndarray, pairs: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sums ``times`` over equal (owner, pair), in order of both."""
+    order = np.lexsort((pairs, owner))
+    owner, pairs, times = owner[order], pairs[order], times[order]
+    new = np.flatnonzero((np.diff(owner, prepend=-1) != 0) | (np.diff(pairs, prepend=-1) != 0))
+    return owner[new], pairs[new], np.add.reduceat(times, new) if len(new) else times
+
+
 class TokenAligner:
     """Aligns a byte-level BPE file (A) with a sentencepiece BPE model (B)."""
 
@@ -94,6 +103,8 @@ class TokenAligner:
         self.bytes_b = [
             bytes([int(self.b.id_to_piece(i)[1:-1], 16)]) if self.b.is_byte(i)
             else self.b.id_to_piece(i).replace("▁", " ").encode() for i in range(self.n_b)]
+        self.sizes = [np.array([len(x) for x in table], "i8") for table in (self.bytes_a, self.bytes_b)]
+        self.decimal = np.array([str(i) for i in range(max(len(self.bytes_a), self.n_b))], object)
         self.space_b = self.b.piece_to_id("▁")
         self.max_units = max_units
         self._forget()
@@ -136,18 +147,52 @@ class TokenAligner:
         return out, (a, b)
 
     def _learn(self, parts: list[str]) -> None:
-        facts, pairs, times = [], [], []
-        for part, ids in zip(parts, self.tokens(parts)):
-            groups = self.groups(ids)[0] if (sound := self.sound(part, ids)) else []
-            links = linked(groups, self.n_b)
-            self.index[part] = len(self.shown)
-            self.shown.append(show(groups))
-            facts.append((sound, len(ids[0]), len(ids[1]), len(groups), sum(links.values()), len(links)))
-            pairs += links.keys()
-            times += links.values()
-        self.facts = np.concatenate([self.facts, np.array(facts, "i8").reshape(-1, 6)])
-        self.pairs = np.append(self.pairs, np.array(pairs, "i8"))
-        self.times = np.append(self.times, np.array(times, "i8"))
+        """Aligns units that aren't known yet, all at once."""
+        if not parts:
+            return
+        ids, data = self.tokens(parts), [p.encode() for p in parts]
+        sound = np.ones(len(parts), bool)
+        if any(b"".join(map(table.__getitem__, chain.from_iterable(i[side] for i in ids))) != b"".join(data)
+               for side, table in enumerate((self.bytes_a, self.bytes_b))):
+            sound = np.array([self.sound(p, i) for p, i in zip(parts, ids)])
+            ids, data = [i for i, ok in zip(ids, sound) if ok], [d for d, ok in zip(data, sound) if ok]
+        token = [np.fromiter(chain.from_iterable(i[side] for i in ids), "i8") for side in (0, 1)]
+        ends = [np.cumsum(size[t]) for size, t in zip(self.sizes, token)]
+        shared = np.intersect1d(*ends, assume_unique=True)
+        group = [np.searchsorted(shared, e) for e in ends]
+        unit = np.searchsorted(np.cumsum([len(d) for d in data]), shared)  # of each group
+
+        # Both sides' tokens in the order in which they are shown, each behind its mark.
+        place = np.concatenate([2 * group[0], 2 * group[1] + 1])
+        order = np.argsort(place, kind="stable")
+        place = place[order]
+        new = np.diff(place, prepend=-1) > 0
+        first = np.diff(unit[place // 2], prepend=-1) > 0
+        text = np.empty(2 * len(order), object)
+        text[::2] = MARKS[np.where(first, 3, np.where(new, np.where(place % 2 == 1, 1, 2), 0))]
+        text[1::2] = self.decimal[np.concatenate(token)[order]]
+        shown = iter("".join(text.tolist()).split("\n")[1:])
+
+        # Distinct ids of each group and side, then every one of A with every one of B.
+        (of_a, times_a), (of_b, times_b) = (
+            np.unique(g * len(self.decimal) + t, return_counts=True) for g, t in zip(group, token))
+        (group_a, of_a), (group_b, of_b) = np.divmod(of_a, len(self.decimal)), np.divmod(of_b, len(self.decimal))
+        n = np.bincount(group_b, minlength=len(shared))
+        starts, n = (np.cumsum(n) - n)[group_a], n[group_a]
+        left = np.repeat(np.arange(len(of_a)), n)
+        right = np.repeat(starts - np.cumsum(n) + n, n) + np.arange(n.sum())
+        owner, pairs, times = _summed(unit[group_a[left]], of_a[left] * self.n_b + of_b[right], times_a[left] * times_b[right])
+
+        facts = np.zeros((len(parts), 6), "i8")
+        facts[:, 0] = sound
+        counted = [unit[group[0]], unit[group[1]], unit]
+        facts[sound, 1:4] = np.array([np.bincount(c, minlength=len(ids)) for c in counted]).T
+        facts[sound, 4] = np.bincount(owner, times, len(ids))
+        facts[sound, 5] = np.bincount(owner, minlength=len(ids))
+        self.index.update(zip(parts, range(len(self.shown), len(self.shown) + len(parts))))
+        self.shown += [next(shown) if ok else "" for ok in sound]
+        self.facts = np.concatenate([self.facts, facts])
+        self.pairs, self.times = np.append(self.pairs, pairs), np.append(self.times, times)
 
     def summarise(self, texts: Sequence[Sequence[str]]) -> dict[str, object]:
         """Columns that describe texts given as units: sound, SUMMARY, shown, LINKS.
@@ -174,14 +219,11 @@ class TokenAligner:
         first = np.cumsum(self.facts[:, 5]) - self.facts[:, 5]
         place = np.repeat(first[unit] - np.cumsum(n) + n, n) + np.arange(n.sum())
         owner, pairs, times = np.repeat(owner, n), self.pairs[place], self.times[place] * np.repeat(again, n)
-        order = np.lexsort((pairs, owner))
-        owner, pairs, times = owner[order], pairs[order], times[order]
-        new = np.flatnonzero(np.diff(owner, prepend=-1) | np.diff(pairs, prepend=-1))
-        offsets = pa.array(np.searchsorted(owner[new], np.arange(len(texts) + 1)), pa.int32())
+        owner, pairs, times = _summed(owner, pairs, times)
+        offsets = pa.array(np.searchsorted(owner, np.arange(len(texts) + 1)), pa.int32())
         return {
             "sound": sound, **dict(zip(("n_a", "n_b", "n_groups", "n_links"), sums)), "shown": shown,
-            "pairs": pa.ListArray.from_arrays(offsets, pa.array(pairs[new])),
-            "times": pa.ListArray.from_arrays(offsets, pa.array(np.add.reduceat(times, new) if len(new) else times))}
+            "pairs": pa.ListArray.from_arrays(offsets, pa.array(pairs)), "times": pa.ListArray.from_arrays(offsets, pa.array(times))}
 
     def fragment(self, parts: list[str], start: int, end: int) -> tuple[Group, list[Group], list[str], list[Group], Group]:
         """What tokens that end in a byte range make: (head, groups, whole units, groups, tail)."""
