@@ -16,7 +16,7 @@ unit once and looks it up afterwards.
 from __future__ import annotations
 
 import hashlib
-import os
+import json
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
@@ -32,13 +32,17 @@ from keelson.llm.tables import bounded_batches, read_table, staged
 from keelson.llm.wordpieces import byte_letters, tokenizer_file
 
 #: Texts of more bytes are aligned in ranges of this size.
-RANGE_BYTES = 32_768
+RANGE_BYTES = 65_536
 #: So many neighbouring fragments are put together at a time.
 FAN_IN = 16
 #: Counts of so many id pairs are broadcast (some 50 bytes each).
 BROADCAST_PAIRS = 1_000_000
 MAX_UNITS = 300_000
 
+#: How A splits a text before it merges bytes, and the entry of its vocabulary that isn't text.
+WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPECIAL = ("<|endoftext|>",)
+
 _SPACED = re.compile(r"  |\s (?!\S)")
 _UNIT_START = re.compile(r"(?<=\S)(?= )|(?<=[^ ])(?= \S)")
 
@@ -76,10 +80,12 @@ def byte_ranges(parts: Sequence[str], size: int) -> Iterator[tuple[list[str], in
 
 def _summed(owner: np.ndarray, pairs: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sums ``times`` over equal (owner, pair), in order of both."""
-    order = np.lexsort((pairs, owner))
-    owner, pairs, times = owner[order], pairs[order], times[order]
-    new = np.flatnonzero((np.diff(owner, prepend=-1) != 0) | (np.diff(pairs, prepend=-1) != 0))
-    return owner[new], pairs[new], np.add.reduceat(times, new) if len(new) else times
+    base = int(pairs.max(initial=0)) + 1
+    key = owner * base + pairs
+    order = np.argsort(key)
+    key = key[order]
+    new = np.flatnonzero(np.diff(key, prepend=-1))
+    return *np.divmod(key[new], base), np.add.reduceat(times[order], new) if len(new) else times
 
 
 class TokenAligner:
@@ -87,18 +93,17 @@ class TokenAligner:
 
     def __init__(self, byte_bpe: str, piece_bpe: str, max_units: int = MAX_UNITS):
         import sentencepiece
-        from tokenizers import Tokenizer
+        import tiktoken
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use all cores
-        self.a, self.b = Tokenizer.from_file(byte_bpe), sentencepiece.SentencePieceProcessor(model_file=piece_bpe)
-        self.a.encode_special_tokens = True
-        self.a.no_truncation()
-        self.a.no_padding()
+        with open(byte_bpe, encoding="utf-8") as file:
+            vocabulary = json.load(file)["model"]["vocab"]
         letters = {chr(c): b for b, c in ({b: b for b in range(256)} | byte_letters()).items()}
-        vocabulary = self.a.get_vocab(with_added_tokens=True)
-        self.bytes_a = [b""] * (max(vocabulary.values()) + 1)
-        for token, i in vocabulary.items():
-            self.bytes_a[i] = bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
+        ranks = {bytes(map(letters.__getitem__, token)): i for token, i in vocabulary.items() if token not in SPECIAL}
+        self.a = tiktoken.Encoding("byte-bpe", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.b = sentencepiece.SentencePieceProcessor(model_file=piece_bpe)
+        self.bytes_a = [b""] * (max(ranks.values()) + 1)
+        for token, i in ranks.items():
+            self.bytes_a[i] = token
         self.n_b = self.b.get_piece_size()
         self.bytes_b = [
             bytes([int(self.b.id_to_piece(i)[1:-1], 16)]) if self.b.is_byte(i)
@@ -118,7 +123,7 @@ class TokenAligner:
     def tokens(self, parts: Sequence[str]) -> list[Group]:
         """The ids of each unit in A and in B, whose model puts the first space itself."""
         of_b = self.b.encode([p[1:] for p in parts], num_threads=1)
-        return [(a.ids, b or [self.space_b]) for a, b in zip(self.a.encode_batch(list(parts), add_special_tokens=False), of_b)]
+        return [(self.a.encode_ordinary(p), b or [self.space_b]) for p, b in zip(parts, of_b)]
 
     def sound(self, part: str, ids: Group) -> bool:
         """Whether the tokens of both stand for exactly the unit's bytes."""
@@ -150,13 +155,22 @@ class TokenAligner:
         """Aligns units that aren't known yet, all at once."""
         if not parts:
             return
-        ids, data = self.tokens(parts), [p.encode() for p in parts]
-        sound = np.ones(len(parts), bool)
-        if any(b"".join(map(table.__getitem__, chain.from_iterable(i[side] for i in ids))) != b"".join(data)
-               for side, table in enumerate((self.bytes_a, self.bytes_b))):
-            sound = np.array([self.sound(p, i) for p, i in zip(parts, ids)])
-            ids, data = [i for i, ok in zip(ids, sound) if ok], [d for d, ok in zip(data, sound) if ok]
-        token = [np.fromiter(chain.from_iterable(i[side] for i in ids), "i8") for side in (0, 1)]
+        # A can read units in a row, unless white space at the end of one would join the next.
+        parts.sort(key=lambda p: p[-1].isspace())
+        joined = next((i for i, p in enumerate(parts) if p[-1].isspace()), len(parts))
+        of_a = self.a.encode_ordinary("".join(parts[:joined]))
+        of_a += chain.from_iterable(map(self.a.encode_ordinary, parts[joined:]))
+        of_b = [ids or [self.space_b] for ids in self.b.encode([p[1:] for p in parts], num_threads=1)]
+        data = [p.encode() for p in parts]
+        if b"".join(map(self.bytes_b.__getitem__, chain.from_iterable(of_b))) != b"".join(data):
+            good = {p for p, d, b in zip(parts, data, of_b) if b"".join(map(self.bytes_b.__getitem__, b)) == d}
+            for part in parts:
+                if part not in good:
+                    self.index[part] = len(self.shown)
+                    self.shown.append("")
+            self.facts = np.concatenate([self.facts, np.zeros((len(parts) - len(good), 6), "i8")])
+            return self._learn(list(good))
+        token = [np.array(of_a, "i8"), np.fromiter(chain.from_iterable(of_b), "i8")]
         ends = [np.cumsum(size[t]) for size, t in zip(self.sizes, token)]
         shared = np.intersect1d(*ends, assume_unique=True)
         group = [np.searchsorted(shared, e) for e in ends]
@@ -171,7 +185,7 @@ class TokenAligner:
         text = np.empty(2 * len(order), object)
         text[::2] = MARKS[np.where(first, 3, np.where(new, np.where(place % 2 == 1, 1, 2), 0))]
         text[1::2] = self.decimal[np.concatenate(token)[order]]
-        shown = iter("".join(text.tolist()).split("\n")[1:])
+        shown = "".join(text.tolist()).split("\n")[1:]
 
         # Distinct ids of each group and side, then every one of A with every one of B.
         (of_a, times_a), (of_b, times_b) = (
@@ -183,14 +197,11 @@ class TokenAligner:
         right = np.repeat(starts - np.cumsum(n) + n, n) + np.arange(n.sum())
         owner, pairs, times = _summed(unit[group_a[left]], of_a[left] * self.n_b + of_b[right], times_a[left] * times_b[right])
 
-        facts = np.zeros((len(parts), 6), "i8")
-        facts[:, 0] = sound
-        counted = [unit[group[0]], unit[group[1]], unit]
-        facts[sound, 1:4] = np.array([np.bincount(c, minlength=len(ids)) for c in counted]).T
-        facts[sound, 4] = np.bincount(owner, times, len(ids))
-        facts[sound, 5] = np.bincount(owner, minlength=len(ids))
+        counted = [np.bincount(c, minlength=len(parts)) for c in (unit[group[0]], unit[group[1]], unit)]
+        n_links = np.bincount(owner, times, len(parts)).astype("i8")
+        facts = np.stack([np.ones(len(parts), "i8"), *counted, n_links, np.bincount(owner, minlength=len(parts))], axis=1)
         self.index.update(zip(parts, range(len(self.shown), len(self.shown) + len(parts))))
-        self.shown += [next(shown) if ok else "" for ok in sound]
+        self.shown += shown
         self.facts = np.concatenate([self.facts, facts])
         self.pairs, self.times = np.append(self.pairs, pairs), np.append(self.times, times)
 
@@ -284,17 +295,19 @@ def _fragments(docs: DataFrame, files: tuple[str, str], size: int) -> DataFrame:
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         aligner = TokenAligner(*files)
         for batch in batches:
-            for r in batch.itertuples():
-                parts = list(r.parts)
+            made = []
+            for parts, start, end in zip(batch["parts"], batch["start"], batch["end"]):
                 sound = all(map(aligner.sound, (parts[0], parts[-1]), aligner.tokens([parts[0], parts[-1]])))
-                head, opening, whole, closing, tail = aligner.fragment(parts, r.start, r.end) if sound else NOTHING
-                found = aligner.summarise([whole])
-                sound &= bool(found["sound"][0])
+                made.append((sound, *(aligner.fragment(list(parts), start, end) if sound else NOTHING)))
+            found = aligner.summarise([whole for _, _, _, whole, _, _ in made])
+            rows = []
+            for i, (sound, head, opening, _, closing, tail) in enumerate(made):
                 piece = _closed(aligner.n_b, opening)
-                _add(piece, {c: found[c][0] for c in ("n_a", "n_b", "n_groups", "n_links", "shown")} | {
-                    "links": Counter(dict(zip(found["pairs"][0].as_py(), found["times"][0].as_py())))})
+                _add(piece, {c: found[c][i] for c in ("n_a", "n_b", "n_groups", "n_links", "shown")} | {
+                    "links": Counter(dict(zip(found["pairs"][i].as_py(), found["times"][i].as_py())))})
                 _add(piece, _closed(aligner.n_b, closing))
-                yield _fragment_row(r.row, r.place, sound, head, piece, tail)
+                rows.append(_fragment_row(batch["row"][i], batch["place"][i], bool(sound and found["sound"][i]), head, piece, tail))
+            yield pd.concat(rows)
 
     pieces = docs.mapInArrow(cut, "row long, place int, parts array<string>, start long, end long")
     return pieces.repartition("row", "place").mapInPandas(align, FRAGMENT)
