@@ -304,14 +304,21 @@ def similar_documents(docs: DataFrame, size: int = WORDS, percent: int = PERCENT
         links = linked(pairs) if links is None else links.unionByName(linked(pairs))
         groups = connected_components(links)
 
+    # Two documents share many segments. So what is left to compare is gathered by document and group, and each
+    # group's members are looked up once, not in every segment.
     known = grouped(groups)
-    parts = known.groupBy("key", "component").agg(F.count("*").alias("n"))
+    parts = known.groupBy("key", "component").agg(F.count("*").alias("n"), F.first("about").alias("about"))
     main = parts.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
-    split = staged(known.join(main.filter("parts > 1").select("key", "main"), "key"), "split-keys")
-    one = split.filter("component <> main").select(
+    split = staged(main.filter("parts > 1").select("key", "main"), "split-keys")
+    parts = parts.join(split.select("key"), "key")
+    one = known.join(split, "key").filter("component <> main").select(
         "key", F.col("member").alias("one"), F.col("component").alias("part"), F.col("about").alias("of_one"))
-    apart = (one["key"] == split["key"]) & (F.col("part") != F.col("component")) & _may_match("about", "of_one", percent)
-    rest = (one.join(split, apart).select(F.greatest("one", "member").alias("a"), F.least("one", "member").alias("b")).distinct()
+    apart = (one["key"] == parts["key"]) & (F.col("part") != F.col("component")) & (
+        (F.col("n") > 1) | _may_match("about", "of_one", percent))
+    wanted = staged(one.join(parts, apart).select("one", "of_one", "component").distinct(), "document-groups")
+    members = known.select("member", "about", "component").distinct()
+    both = (wanted["component"] == members["component"]) & _may_match("about", "of_one", percent)
+    rest = (wanted.join(members, both).select(F.greatest("one", "member").alias("a"), F.least("one", "member").alias("b")).distinct()
             .join(tried, ["a", "b"], "left_anti"))
     more = linked(staged(rest, "other-pairs"))
     if not more.isEmpty():
