@@ -6,8 +6,9 @@ its characters are kept up to date as one enters and one leaves, and give the wi
 Shannon entropy without a recount. The bound depends on the window's character class, so
 that a name or path before a key doesn't matter: hexadecimal digits and letters of one case
 can't be as diverse as base64. In a candidate without any digit, only windows of letters
-alone count, since others are mostly words joined by marks. Candidates on the allow
-list (UUIDs, dates, checksums of public files, placeholders) are left alone.
+alone count, since others are mostly words joined by marks. Parts on the allow list (UUIDs,
+dates, checksums of public files, placeholders) count as one repeated character, so they
+are never random themselves and don't hide a key beside them.
 """
 
 from __future__ import annotations
@@ -38,11 +39,17 @@ ONE_CASE_BITS, LETTER_BITS = 3.5, 3.8
 #: (characters, name of the bound) of each class; the first that has the whole window counts.
 CLASSES = (("0123456789abcdefABCDEF", "hex"), (ALPHABET[10:36], "one_case"), (ALPHABET[36:62], "one_case"),
            (ALPHABET[10:62], "letters"), (ALPHABET, "others"))
+#: (pattern, length of what it matches).
 ALLOWED = (
-    r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    r"^\d{4}-\d\d-\d\d",
-    r"^sha(256|384|512)-",
-    r"(?i)example|placeholder|changeme|xxxx",
+    (r"(?<![0-9a-fA-F])[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![0-9a-fA-F])", 36),
+    (r"(?<!\d)\d{4}-\d\d-\d\d(?!\d)", 10),
+    (r"sha256-[A-Za-z0-9+/]{43}=", 51),
+    (r"sha384-[A-Za-z0-9+/]{64}", 71),
+    (r"sha512-[A-Za-z0-9+/]{86}==", 95),
+    (r"(?i)example", 7),
+    (r"(?i)placeholder", 11),
+    (r"(?i)changeme", 8),
+    (r"(?i)xxxx", 4),
 )
 
 
@@ -108,12 +115,12 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def scan_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFrame:
+def scan_secrets(docs: DataFrame, allowed: tuple[tuple[str, int], ...] = ALLOWED) -> DataFrame:
     """One row per document: doc_id, n_assign, n_access, n_hex, base_sha256, spans.
 
     ``spans`` lists kind:start:end of every finding by start, in characters, end exclusive;
     kind ``random`` is a string of high entropy. ``base_sha256`` digests the list without
-    those. ``allowed`` patterns suppress random strings only. A null or empty text has no
+    those. What ``allowed`` patterns match isn't random. A null or empty text has no
     findings. A row repeated with the same id and text gives one row.
     """
     order = [kind for kind, *_ in CREDENTIALS] + ["random"]
@@ -125,9 +132,11 @@ def scan_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFra
     so_far = Window.partitionBy("doc_id", "text_key", "kind").orderBy("at")
     rows = rows.withColumn("end", F.sum(F.col("skipped") + F.length("found")).over(so_far).cast("int"))
     rows = rows.withColumn("start", F.col("end") - F.length("found"))
-    suspect = (F.col("kind") == "random") & ~F.col("found").rlike("|".join(f"(?:{p})" for p in allowed) or r"(?!)")
-    rows = rows.withColumn("part", F.when(suspect, random_part(F.col("found"))))
     is_random = F.col("kind") == "random"
+    plain = F.col("found")
+    for pattern, length in allowed:
+        plain = F.regexp_replace(plain, pattern, "=" * length)
+    rows = rows.withColumn("plain", F.when(is_random, plain)).withColumn("part", F.when(is_random, random_part(F.col("plain"))))
     keep = F.when(is_random, F.col("part.first").isNotNull()).otherwise(
         F.col("value") >= F.create_map(*[F.lit(x) for pair in least.items() for x in pair])[F.col("kind")])
     span = F.struct(

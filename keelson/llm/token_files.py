@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,8 +21,8 @@ from keelson.llm.tables import bounded_batches, fresh_folder, gather_small, read
 from keelson.llm.wordpieces import WordEncoder, tokenizer_file
 
 END_ID = 2
-#: Offsets of so many files are broadcast (some 100 bytes each); those of more are joined by a shuffle.
-MAX_FILES = 200_000
+#: Offsets of so many runs are broadcast (some 50 bytes each); those of more are joined by a shuffle.
+MAX_RUNS = 200_000
 LAYOUT = {
     "parquet.writer.version": "v2",
     "parquet.block.size": str(16 << 20),
@@ -35,16 +36,17 @@ LAYOUT = {
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID) -> None:
-    """Encodes every text of ``docs`` (doc_id, text) and writes (doc_id, start, n_tokens, tokens).
+    """Encodes every text of ``docs`` (doc_id, text) and writes (doc_id, part, start, n_tokens, tokens).
 
-    Each document ends with ``end_id``; a null or empty text has that alone. ``start`` is the
-    number of ids before it in its file. Null ids come first; rows with one id stay together.
+    Each document ends with ``end_id``; a null or empty text has that alone. ``part`` numbers
+    runs of documents in order, ``start`` is the number of ids before it in its run. Null ids come first; rows with one id stay together.
     An empty table gives files without rows.
     """
     bounded_batches(docs.sparkSession)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, start, end = WordEncoder(tokenizer), 0, np.array([end_id], "<u4").tobytes()
+        part = TaskContext.get().partitionId()
         for batch in batches:
             ids = [words.encode(text) + end for text in batch["text"].to_pylist()]
             n = np.array([len(x) // 4 for x in ids], "i8")
@@ -52,27 +54,27 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
             tokens = pa.ListArray.from_arrays(
                 pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(start + ends - n), pa.array(n), tokens], ["doc_id", "start", "n_tokens", "tokens"])
+                [batch["doc_id"], pa.array(np.full(len(ids), part, "i4")), pa.array(start + ends - n), pa.array(n), tokens],
+                ["doc_id", "part", "start", "n_tokens", "tokens"])
             start += int(n.sum())
 
     key = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    encoded = rows.mapInArrow(encode, f"doc_id {key}, start long, n_tokens long, tokens array<int>")
+    encoded = rows.mapInArrow(encode, f"doc_id {key}, part int, start long, n_tokens long, tokens array<int>")
     encoded.write.options(**LAYOUT).parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """(doc_id, start, n_tokens, tokens), with ``start`` counted from the first file on.
+    """(doc_id, start, n_tokens, tokens), with ``start`` counted from the first document on.
 
     A filter on doc_id reads the pages that hold those ids; a query without ``tokens`` reads none.
     """
-    rows = spark.read.parquet(path).select("*", F.col("_metadata.file_name").alias("file"))
-    part = F.regexp_extract("file", r"part-(\d+)", 1).cast("long")
+    rows = spark.read.parquet(path)
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    files = (rows.groupBy("file").agg(F.sum("n_tokens").alias("total")).withColumn("part", part)
-             .select("file", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("offset")))
-    files = gather_small(staged(files, "token-file-offsets"), MAX_FILES)
-    return rows.join(files, "file").select("doc_id", (F.col("start") + F.col("offset")).alias("start"), "n_tokens", "tokens")
+    runs = (rows.groupBy("part").agg(F.sum("n_tokens").alias("total"))
+            .select("part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("offset")))
+    runs = gather_small(staged(runs, "token-run-offsets"), MAX_RUNS)
+    return rows.join(runs, "part").select("doc_id", (F.col("start") + F.col("offset")).alias("start"), "n_tokens", "tokens")
 
 
 def digest_tokens(rows: DataFrame) -> DataFrame:

@@ -9,8 +9,7 @@ from __future__ import annotations
 
 import os
 import re
-
-import numpy as np
+import struct
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
@@ -41,6 +40,10 @@ def byte_letters() -> dict[int, int]:
     return {b: 256 + i for i, b in enumerate(hidden)}
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordEncoder(dict):
     """Maps a word to its token ids, as little-endian unsigned 32-bit integers.
 
@@ -63,12 +66,12 @@ class WordEncoder(dict):
             self.clear()
         marked = _MARKED.fullmatch(word)
         if _PLAIN.fullmatch(word):
-            letters = word.encode().decode("latin-1").translate(self._letters)
-            ids = np.array([t.id for t in self._model.tokenize(letters)], "<u4").tobytes()
+            letters = word if word.isascii() else word.encode().decode("latin-1").translate(self._letters)
+            ids = _packed([t.id for t in self._model.tokenize(letters)])
         elif marked and marked[2].lower() != word:
             ids = b"".join(self[part] for part in (marked[1], marked[2].lower(), marked[3]) if part)
         else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+            ids = _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
         self[word] = ids
         return ids
 

@@ -161,6 +161,30 @@ def test_random_keys_are_found_behind_names_and_without_digits(spark):
     assert shares.pop("plain") == 0 and len(shares) == 12 and shares.min() >= 0.94
 
 
+def test_allowed_parts_hide_no_key_beside_them(spark):
+    # All keys here are made up for the test.
+    key = "q8Zt3LmX0vRb7YcK5nWd2HsJ9fTg"
+    hidden = [f"{mark}{key}" for mark in ("2024-01-01-", "/examples/", "example=", "path/placeholder/")]
+    plain = ["123e4567-e89b-12d3-a456-426614174000", "/items/123e4567-e89b-12d3-a456-426614174000/2024-01-01",
+             "sha256-" + (key * 2)[:43] + "="]
+    docs = spark.createDataFrame(list(enumerate(hidden + plain)), "doc_id long, text string")
+    spans = [r["spans"] for r in secrets.scan_secrets(docs).orderBy("doc_id").collect()]
+    assert ["random" in s for s in spans] == [True] * len(hidden) + [False] * len(plain)
+
+
+def test_token_offsets_hold_with_small_files(spark, scratch):
+    docs = spark.createDataFrame([(i, f"text number {i} " * (i % 5)) for i in range(300)], "doc_id long, text string")
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", "20")
+    try:
+        token_files.write_token_files(docs, os.path.join(scratch, "tokens"), tokenizer_file())
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    start = 0
+    for r in token_files.read_token_files(spark, os.path.join(scratch, "tokens")).orderBy("doc_id").collect():
+        assert (r["start"], r["n_tokens"]) == (start, len(r["tokens"]))
+        start += r["n_tokens"]
+
+
 def test_leaks_are_found_inside_long_texts(spark):
     item = " ".join(f"term{i}" for i in range(40))
     texts = [prose(2000, 8) + " " + item.upper().replace(" ", ", ") + " " + prose(2000, 9), prose(3000, 10),
