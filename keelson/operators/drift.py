@@ -57,9 +57,9 @@ def is_baseline(ts_col: str, cutoff: str):
 # ----------------------------------------------------------------------------- cuts and bins
 
 
-def quantile_cuts(base: DataFrame, by: Sequence[str], bins: int = 10, n_buckets: int | None = None) -> DataFrame:
+def quantile_cuts(base: DataFrame, by: Sequence[str], bins: int = 10) -> DataFrame:
     """Per group, ``n_base`` and the distinct baseline quantile cuts at k / bins, ascending."""
-    q = exact_quantiles(base, by, "value", "n", [(k, bins) for k in range(bins + 1)], n_buckets=n_buckets)
+    q = exact_quantiles(base, by, "value", "n", [(k, bins) for k in range(bins + 1)])
     cuts = F.array_distinct(F.col("_q"))
     return q.select(*by, F.col("_n").alias("n_base"), cuts.alias("cuts")).withColumn(
         "n_cuts", F.size("cuts").cast("int")
@@ -188,7 +188,6 @@ def ks_table(
     batch: DataFrame,
     by: Sequence[str],
     batch_keys: Sequence[str] = (),
-    n_buckets: int | None = None,
 ) -> DataFrame:
     """Two-sample KS distance per (by, batch_keys) group where both sides have values.
 
@@ -208,10 +207,10 @@ def ks_table(
         .groupBy(*by, "value")
         .agg(F.sum("nb").alias("nb"))
     )
-    base_cdf = running_totals(marks, by, ["value"], ["nb"], n_buckets=n_buckets).select(
+    base_cdf = running_totals(marks, by, ["value"], ["nb"]).select(
         *by, "value", F.col("cum_nb").alias("b_le"), (F.col("cum_nb") - F.col("nb")).alias("b_lt")
     )
-    batch_cdf = running_totals(batch, by + bk, ["value"], ["n"], n_buckets=n_buckets)
+    batch_cdf = running_totals(batch, by + bk, ["value"], ["n"])
     j = (
         batch_cdf.join(base_cdf, by + ["value"])
         .join(n_base, by)
@@ -250,10 +249,10 @@ def joint_counts(base: DataFrame, batch: DataFrame, by: Sequence[str]) -> DataFr
     )
 
 
-def joint_cdf(both: DataFrame, by: Sequence[str], with_next: bool = False, n_buckets: int | None = None) -> DataFrame:
+def joint_cdf(both: DataFrame, by: Sequence[str], with_next: bool = False) -> DataFrame:
     """Both empirical distribution functions at every distinct value, in one ordered pass:
     ``cum_nb``, ``cum_na`` (counts at or below the value) and totals ``tot_nb``, ``tot_na``."""
-    return running_totals(both, by, ["value"], ["nb", "na"], n_buckets=n_buckets, with_next=with_next)
+    return running_totals(both, by, ["value"], ["nb", "na"], with_next=with_next)
 
 
 def _both_sides(cdf: DataFrame) -> DataFrame:

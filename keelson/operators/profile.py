@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from keelson.functions.exprs import FEATURES, clean_number
 from keelson.operators.drift import long_values, value_counts
 from keelson.operators.ranks import exact_quantiles
+from keelson.sources.tables import written_once
 
 QUARTILES = [(1, 4), (2, 4), (3, 4)]
 
@@ -48,7 +49,7 @@ def column_profile(rows: DataFrame, by: Sequence[str] = ("model",), features: Se
     """Exact profile; ``rows`` holds one row per record (already de-duplicated)."""
     by = list(by)
     m = _moments(rows, by, features)
-    counts = value_counts(long_values(rows, by, features), by + ["feature"])
+    counts = written_once(value_counts(long_values(rows, by, features), by + ["feature"]), "value-counts")
     q = exact_quantiles(counts, by + ["feature"], "value", "n", QUARTILES)
     distinct = counts.groupBy(*by, "feature").agg(F.count(F.lit(1)).alias("n_distinct"))
     return _finish(m.join(q, by + ["feature"], "left").join(distinct, by + ["feature"], "left"), by, "_q")

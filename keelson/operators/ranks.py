@@ -2,78 +2,33 @@
 
 ``Window.partitionBy(g).orderBy(v)`` sends every row of a group to one task, and a
 hot group (one model can hold a third of all rows) then runs on one core. Here each
-group is cut into value ranges by approximate quantiles, each range is totalled,
-the offsets of the ranges come from that small table, and the ordered window runs
-within (group, range) only. The result is exact whatever the range bounds are.
+group is cut into narrow value ranges, each range is totalled, the offsets of the
+ranges come from that small table, and the ordered window runs within (group, range)
+only. A value's range depends on the value alone, so nothing has to be sampled first.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
-DEFAULT_ACCURACY = 10_000
-#: Inputs smaller than this (in bytes on disk) cannot hold a group too large for one
-#: task, so their groups are ranked by one ordered window each.
-SMALL_INPUT_CONF = "spark.keelson.singleTaskGroupBytes"
-SMALL_INPUT_DEFAULT = 64 * 1024 * 1024
-
-
-def input_bytes(df: DataFrame) -> int:
-    """Total size of the files ``df`` reads (0 for data built in memory)."""
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    try:
-        files = df.inputFiles()
-    except Exception:
-        return 1 << 62
-    for f in files:
-        p = jvm.org.apache.hadoop.fs.Path(f)
-        total += p.getFileSystem(conf).getFileStatus(p).getLen()
-    return total
-
-
-def buckets_for(df: DataFrame, n_buckets: int | None) -> int:
-    """``n_buckets`` when given; otherwise 1 for inputs below the size limit, else the default."""
-    if n_buckets is not None:
-        return n_buckets
-    limit = int(df.sparkSession.conf.get(SMALL_INPUT_CONF, str(SMALL_INPUT_DEFAULT)))
-    return 1 if input_bytes(df) < limit else DEFAULT_BUCKETS
-
-
-def _range_splits(df: DataFrame, by: Sequence[str], key: str, n_buckets: int, accuracy: int) -> DataFrame:
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    return df.groupBy(*by).agg(
-        F.array_distinct(F.percentile_approx(F.col(key).cast("double"), probs, accuracy)).alias("_splits")
-    )
+#: Value ranges between a number and its double. Values that differ by their 1,400th part fall in different ranges.
+RANGES_PER_DOUBLING = 1024
 
 
-def with_range_bucket(
-    df: DataFrame,
-    by: Sequence[str],
-    key: str,
-    n_buckets: int = DEFAULT_BUCKETS,
-    accuracy: int = DEFAULT_ACCURACY,
-) -> DataFrame:
-    """Adds ``_bucket``: the index of the value range of ``key`` within its ``by`` group.
+def value_range(key: Column) -> Column:
+    """The number of the range that ``key`` lies in, which never falls as ``key`` grows.
 
-    Equal keys always share a bucket. The splitter table has one row per group, so
-    it is small next to the data and the join becomes a broadcast at run time.
+    NULL sorts first and NaN last, as Spark sorts them; ranges widen with the distance from 0.
     """
-    if n_buckets <= 1:
-        return df.withColumn("_bucket", F.lit(0))
-    splits = _range_splits(df, by, key, n_buckets, accuracy)
-    k = F.col(key).cast("double")
-    return (
-        df.join(splits, list(by))
-        .withColumn("_bucket", F.size(F.filter("_splits", lambda s: s < k)).cast("int"))
-        .drop("_splits")
-    )
+    k = key.cast("double")
+    infinite = F.lit(float("inf"))
+    size = F.floor((F.log2(F.abs(k)) + 1100) * RANGES_PER_DOUBLING)  # positive for every number but 0
+    last = F.lit(1 << 40)
+    return (F.when(k.isNull() | (k == -infinite), -last).when(F.isnan(k) | (k == infinite), last)
+            .when(k == 0, 0).when(k < 0, -size).otherwise(size))
 
 
 def running_totals(
@@ -81,8 +36,6 @@ def running_totals(
     by: Sequence[str],
     order: Sequence[str],
     sums: Sequence[str],
-    n_buckets: int | None = None,
-    accuracy: int = DEFAULT_ACCURACY,
     with_next: bool = False,
     prefix: str = "cum_",
 ) -> DataFrame:
@@ -93,45 +46,27 @@ def running_totals(
     step together. ``by`` columns must not be NULL. Adds ``cum_<s>`` and the group
     total ``tot_<s>`` for every summed column; with ``with_next``, ``_next`` holds the
     next row's ``order[0]`` in the group (NULL for the last).
-
-    ``n_buckets`` None chooses by input size (see :func:`buckets_for`); 1 ranks each
-    group in one ordered window.
     """
-    by = list(by)
-    key = order[0]
-    n_buckets = buckets_for(df, n_buckets)
-    if n_buckets <= 1:
-        w = Window.partitionBy(*by).orderBy(*order)
-        upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        cols = [F.col(c) for c in df.columns]
-        cols += [F.sum(s).over(upto).alias(prefix + s) for s in sums]
-        cols += [F.sum(s).over(whole).alias(f"tot_{s}") for s in sums]
-        if with_next:
-            cols.append(F.lead(key).over(w).alias("_next"))
-        return df.select(*cols)
-    b = with_range_bucket(df, by, key, n_buckets, accuracy)
-    totals = b.groupBy(*by, "_bucket").agg(
-        *[F.sum(s).alias(f"_t_{s}") for s in sums], F.min(key).alias("_bmin")
-    )
-    wb = Window.partitionBy(*by).orderBy("_bucket")
-    before = wb.rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*by)
+    by, key = list(by), order[0]
+    ranged = df.withColumn("_range", value_range(F.col(key)))
+    totals = ranged.groupBy(*by, "_range").agg(*[F.sum(s).alias(f"_t_{s}") for s in sums], F.min(key).alias("_least"))
+    in_group = Window.partitionBy(*by).orderBy("_range")
+    before = in_group.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = totals.select(
-        *by,
-        "_bucket",
+        *by, "_range",
         *[F.coalesce(F.sum(f"_t_{s}").over(before), F.lit(0)).alias(f"_o_{s}") for s in sums],
         *[F.sum(f"_t_{s}").over(whole).alias(f"tot_{s}") for s in sums],
-        F.lead("_bmin").over(wb).alias("_next_bmin"),
+        F.lead("_least").over(in_group).alias("_next_least"),
     )
-    w = Window.partitionBy(*by, "_bucket").orderBy(*order)
+    w = Window.partitionBy(*by, "_range").orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cols = [F.col(c) for c in df.columns]
     cols += [(F.col(f"_o_{s}") + F.sum(s).over(upto)).alias(prefix + s) for s in sums]
     cols += [F.col(f"tot_{s}") for s in sums]
     if with_next:
-        cols.append(F.coalesce(F.lead(key).over(w), F.col("_next_bmin")).alias("_next"))
-    return b.join(offsets, by + ["_bucket"]).select(*cols)
+        cols.append(F.coalesce(F.lead(key).over(w), F.col("_next_least")).alias("_next"))
+    return ranged.join(offsets, [*by, "_range"]).select(*cols)
 
 
 def row_numbers(
@@ -139,11 +74,10 @@ def row_numbers(
     by: Sequence[str],
     order: Sequence[str],
     name: str = "row_num",
-    n_buckets: int | None = None,
 ) -> DataFrame:
     """0-based position of each row within its ``by`` group, in ``order`` (which must be unique)."""
     one = "_one"
-    out = running_totals(df.withColumn(one, F.lit(1)), by, order, [one], n_buckets=n_buckets)
+    out = running_totals(df.withColumn(one, F.lit(1)), by, order, [one])
     return out.withColumn(name, (F.col("cum_" + one) - 1).cast("long")).drop(one, "cum_" + one, "tot_" + one)
 
 
@@ -222,9 +156,22 @@ def exact_quantiles(
     value: str,
     count: str,
     fractions: Sequence[tuple[int, int]],
-    n_buckets: int | None = None,
 ) -> DataFrame:
     """Interpolated quantiles (see :func:`quantiles_from_totals`) from one row per
-    (group, distinct value) with its count."""
-    rt = running_totals(counts, by, [value], [count], n_buckets=n_buckets)
+    (group, distinct value) with its count.
+
+    Only value ranges that hold a needed rank are put in order.
+    """
+    by = list(by)
+    ranged = counts.withColumn("_range", value_range(F.col(value)))
+    totals = ranged.groupBy(*by, "_range").agg(F.sum(count).alias("_t"))
+    in_group = Window.partitionBy(*by).orderBy("_range")
+    before = in_group.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    offsets = totals.select(*by, "_range", "_t", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_o"),
+                            F.sum("_t").over(whole).alias("tot_" + count))
+    held = offsets.filter((F.col("_t") > 0) & _may_hold_target(
+        F.col("_o"), F.col("_o") + F.col("_t"), F.col("tot_" + count), fractions)).drop("_t")
+    upto = Window.partitionBy(*by, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rt = ranged.join(held, [*by, "_range"]).withColumn("cum_" + count, F.col("_o") + F.sum(count).over(upto))
     return quantiles_from_totals(rt, by, value, count, fractions)

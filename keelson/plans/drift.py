@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from keelson.functions.exprs import FEATURES, utc_day
 from keelson.operators import drift as D
-from keelson.sources.tables import read_table
+from keelson.sources.tables import read_table, written_once
 
 G = ["model", "feature"]
 
@@ -49,12 +49,13 @@ def side_counts(
 
 def joint_side_counts(labelled: DataFrame, cutoff: str = D.DEFAULT_CUTOFF, features=FEATURES) -> DataFrame:
     """Baseline and batch counts of every distinct value side by side (``nb``, ``na``),
-    from one aggregation over the unpivoted rows."""
+    from one aggregation over the unpivoted rows, written once for the steps that read them."""
     rows = distinct_rows(labelled, features).withColumn("_base", D.is_baseline("observed_ts", cutoff))
     long = D.long_values(rows, ["model", "_base"], features)
-    return long.groupBy(*G, "value").agg(
+    counts = long.groupBy(*G, "value").agg(
         F.count_if(F.col("_base")).alias("nb"), F.count_if(~F.col("_base")).alias("na")
     )
+    return written_once(counts, "value-counts")
 
 
 def baseline_cuts(labelled: DataFrame, cutoff: str = D.DEFAULT_CUTOFF, bins: int = 10) -> DataFrame:
@@ -80,7 +81,7 @@ def bin_counts(labelled: DataFrame, cutoff: str = D.DEFAULT_CUTOFF, bins: int =
 
 def psi_by_feature(labelled: DataFrame, cutoff: str = D.DEFAULT_CUTOFF, bins: int = 10) -> DataFrame:
     both = joint_side_counts(labelled, cutoff)
-    cuts = D.cuts_from_cdf(D.joint_cdf(both, G), G, bins)
+    cuts = D.quantile_cuts(both.filter("nb > 0").select(*G, "value", F.col("nb").alias("n")), G, bins)
     return D.psi_from_bins(D.joint_bins(both, cuts, G), cuts, G).select(
         *G, "n_base", "n_batch", "n_bins", "n_out_of_range", "psi"
     )

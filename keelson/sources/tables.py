@@ -71,6 +71,13 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return os.path.join(workspace(spark), "runs", f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+def written_once(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to the workspace and read back, for results that several later steps read."""
+    path = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class Store:
     """The platform tables of one folder, plus the rows jobs appended under ``out``.
 

@@ -97,7 +97,7 @@ def test_random_samples_match_numpy(spark):
     row = D.single_batch_drift(base, batch, G).first()
     assert row.ks == pytest.approx(np_ks(e, a), abs=1e-12)
     assert row.psi == pytest.approx(np_psi(e, a), abs=1e-9)
-    cuts = D.quantile_cuts(base, G, n_buckets=4).first().cuts
+    cuts = D.quantile_cuts(base, G).first().cuts
     assert cuts == pytest.approx(np_cuts(e))
 
 

@@ -37,7 +37,7 @@ def test_split_in_many_buckets(spark):
     out = prep.assign_splits(rows)
     got = {m: c for m, c in out.groupBy("model", "split").count().rdd.map(lambda r: ((r[0], r[1]), r[2])).collect()}
     assert got[("0", "test")] == 150 and got[("0", "val")] == 50 and got[("0", "train")] == 800
-    assert row_numbers(rows, ["model"], ["row_id"], n_buckets=16).agg(F.max("row_num")).first()[0] == 999
+    assert row_numbers(rows, ["model"], ["row_id"]).agg(F.max("row_num")).first()[0] == 999
 
 
 def test_scaler_example(spark):
