@@ -27,6 +27,7 @@ JOBS = {
     "production_quality": review.run_production_quality,
     "shadow_compare": review.run_shadow_compare,
     "log_inference_runs": review.run_log_inference_runs,
+    "train_from_feature_store": training.run_train_from_feature_store,
     "drift_check": monitor.run_drift_check,
     "retrain_on_drift": monitor.run_retrain_on_drift,
     "train_then_monitor": monitor.run_train_then_monitor,
@@ -41,6 +42,7 @@ JOBS = {
     "shift_features": drift.run_shift_features,
     "drift_report": drift.run_drift_report,
     "column_profile": drift.run_column_profile,
+    "frequent_values": drift.run_frequent_values,
     "approx_column_profile": drift.run_approx_column_profile,
     "request_counts": serving.run_request_counts,
     "latency_histogram": serving.run_latency_histogram,

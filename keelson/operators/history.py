@@ -68,8 +68,12 @@ def stage_aucs(stage_events: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def next_version(stage_events: DataFrame, deployments: DataFrame) -> DataFrame:
-    """1 + the highest version published on the canary route, or 1."""
-    models = stage_events.select("model").distinct()
+    """1 + the highest version published on the canary route, or 1, for every registered model."""
+    return next_version_of(stage_events.select("model").distinct(), deployments)
+
+
+def next_version_of(models: DataFrame, deployments: DataFrame) -> DataFrame:
+    """The same for the models listed in ``models``, registered or not."""
     canary = deployments.filter(norm_route("route") == "canary").groupBy("model").agg(F.max("version").alias("_m"))
     return models.join(canary, "model", "left").select(
         "model", (F.coalesce("_m", F.lit(0)) + 1).cast("int").alias("next_version")

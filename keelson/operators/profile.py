@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.functions.exprs import FEATURES, clean_number
@@ -55,6 +55,25 @@ def column_profile(rows: DataFrame, by: Sequence[str] = ("model",), features: Se
     return _finish(m.join(q, by + ["feature"], "left").join(distinct, by + ["feature"], "left"), by, "_q")
 
 
+def frequent_values(rows: DataFrame, by: Sequence[str] = ("model",), features: Sequence[str] = FEATURES, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent values of every group and feature, with their exact counts.
+
+    ``rows`` holds one row per record. NULL and NaN don't count, 0 and -0 are equal, and of equally
+    frequent values the smaller comes first. ``share`` is of all rows with a value. Repeats are
+    folded before the shuffle, and each task passes on only the ``k`` leading values of a
+    group, so a group of any size is ranked from a few rows per task.
+    """
+    by = list(by)
+    counts = value_counts(long_values(rows, by, features), [*by, "feature"])
+    leading = Window.partitionBy(*by, "feature").orderBy(F.col("n").desc(), F.col("value").asc())
+    top = counts.withColumn("rank", F.row_number().over(leading)).filter(F.col("rank") <= k)
+    present = rows.groupBy(*by).agg(*[F.count(clean_number(F.col(f).cast("double"))).alias(f) for f in features])
+    totals = present.unpivot(by, list(features), "feature", "total")
+    return top.join(totals, [*by, "feature"]).select(
+        *by, "feature", F.col("rank").cast("int"), (F.col("value") + 0.0).alias("value"), F.col("n").cast("long"),
+        (F.col("n") / F.col("total")).alias("share"))
+
+
 def approx_column_profile(rows: DataFrame, by: Sequence[str] = ("model",), features: Sequence[str] = FEATURES,
                           accuracy: int = 10_000, rsd: float = 0.01) -> DataFrame:
     """Profile with sketch quartiles (rank error about 1 / accuracy) and distinct counts (relative error ``rsd``)."""

@@ -249,6 +249,13 @@ def run_drift_report(spark, root):
     return drift_report(_labelled(spark, root))
 
 
+def run_frequent_values(spark, root):
+    """The ten most frequent values of every model and feature, which show constants, defaults and placeholders."""
+    from keelson.operators.profile import frequent_values
+
+    return frequent_values(distinct_rows(_labelled(spark, root)))
+
+
 def run_column_profile(spark, root):
     """Exact per-feature profile of each model's rows: counts, extremes, moments, quartiles, distinct values."""
     from keelson.operators.profile import column_profile
@@ -365,6 +372,19 @@ SELECT s.model, s.feature, (s.i - 1)::INTEGER AS bin, s.cuts[s.i] AS lo, s.cuts[
 FROM slots s LEFT JOIN counts c ON c.model = s.model AND c.feature = s.feature AND c.bin = s.i - 1
 """
 
+FREQUENT_VALUES_SQL = f"""
+WITH rows AS (SELECT DISTINCT ON (row_id) * FROM labelled_rows),
+long AS (
+    SELECT model, feature, value + 0.0 AS value
+    FROM (UNPIVOT (SELECT model, {", ".join(f"f{i}" for i in range(20))} FROM rows) ON COLUMNS(* EXCLUDE model) INTO NAME feature VALUE value)
+    WHERE value::VARCHAR <> 'nan'),
+counts AS (SELECT model, feature, value, count(*) AS n, sum(count(*)) OVER (PARTITION BY model, feature) AS total
+           FROM long GROUP BY model, feature, value)
+SELECT model, feature, row_number() OVER (PARTITION BY model, feature ORDER BY n DESC, value)::INT AS rank, value, n,
+       n / total AS share
+FROM counts QUALIFY rank <= 10
+"""
+
 COLUMN_PROFILE_SQL = f"""
 WITH d AS (SELECT DISTINCT * FROM labelled_rows),
 w AS (SELECT model, {_F} FROM d),

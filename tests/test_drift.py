@@ -196,3 +196,18 @@ def test_bin_counts_equal_numpy_at_any_number_of_bins(spark, bins):
     counted = D.binned_counts(table, D.quantile_cuts(table, ["feature"], bins), ["feature"]).filter("bin IS NOT NULL")
     edges = np.quantile(values, np.linspace(0, 1, bins + 1))
     assert [r["n"] for r in counted.orderBy("bin").collect()] == np.histogram(values, edges)[0].tolist()
+
+
+def test_frequent_values_equal_a_plain_count(spark):
+    """A hot value, ties, both zeros, and values that don't count."""
+    from collections import Counter
+
+    from keelson.operators.profile import frequent_values
+
+    values = [7.0] * 500 + [float(i % 13) for i in range(60)] + [0.0, -0.0, -0.0, float("nan"), None] + [i / 7 for i in range(40)]
+    rows = spark.createDataFrame([("m", v, None) for v in values] + [("empty", None, None)], "model string, f0 double, f1 double")
+    found = frequent_values(rows.repartition(5), features=["f0", "f1"]).orderBy("rank").collect()
+    kept = [v for v in values if v is not None and v == v]
+    expected = sorted(Counter(kept).items(), key=lambda x: (-x[1], x[0]))[:10]
+    assert [(r["model"], r["feature"], r["rank"], r["value"], r["n"], r["share"]) for r in found] == [
+        ("m", "f0", i + 1, v, n, n / len(kept)) for i, (v, n) in enumerate(expected)]

@@ -152,3 +152,40 @@ def test_windows_must_be_whole_numbers_of_slides():
     for size, slide in ((300, 70), (60, 300), (300, 0)):
         with pytest.raises(ValueError):
             steps_per_window(size, slide)
+
+
+def test_versions_follow_canaries_that_were_never_registered(spark):
+    deployments = spark.createDataFrame([("a", "Canary ", 4), ("a", "primary", 9), ("b", "canary", 2)], "model string, route string, version int")
+    models = spark.createDataFrame([("a",), ("new",)], "model string")
+    found = {r["model"]: r["next_version"] for r in training.H.next_version_of(models, deployments).collect()}
+    assert found == {"a": 5, "new": 1}
+
+
+def test_training_rows_are_rebuilt_as_the_feature_store_held_them(spark):
+    """The last label counts, features are never from the future, and the table's own are not used."""
+    from datetime import datetime, timedelta
+
+    at = datetime(2026, 11, 10, 12)
+    own = ", ".join(f"{f} double" for f in FEATURES)
+    labelled = [(i, "m", at, *[99.0] * 20) for i in (1, 1, 2, 3, 4)]
+    arrivals = [(1, 7, at, 0), (1, 7, at + timedelta(days=1), 1), (2, None, at, 1), (3, 8, at, 1), (9, 7, at, 1)]
+    history = [(7, at - timedelta(hours=3), at, *[1.0] * 20, 0), (7, at - timedelta(hours=1), at, *[2.0] * 19, None, 0),
+               (7, at - timedelta(hours=1), at, *[3.0] * 20, 0), (7, at + timedelta(hours=1), at, *[4.0] * 20, 0),
+               (8, at - timedelta(days=2), at, *[5.0] * 20, 0)]
+    found = training.rebuilt_rows(
+        spark.createDataFrame(labelled, f"row_id long, model string, observed_ts timestamp, {own}"),
+        spark.createDataFrame(arrivals, "row_id long, entity_id long, known_ts timestamp, label long"),
+        spark.createDataFrame(history, f"entity_id long, event_ts timestamp, created_ts timestamp, {own}, target long"))
+    rows = {r["row_id"]: (r["entity_id"], r["f0"], r["f19"], r["target"]) for r in found.collect()}
+    assert rows == {1: (7, 3.0, 3.0, 1), 3: (8, None, None, 1)}
+
+
+def test_feature_store_training_logs_its_run(spark, small, scratch):
+    store = Store(spark, small, os.path.join(scratch, "tables"))
+    tables = [store.base(name) for name in ("labelled_rows", "label_arrivals", "feature_history")]
+    rows = training.train_from_feature_store(spark, store, *tables, epochs=2).collect()
+    assert rows and all(r.n_rows >= r.n_found >= r.n_usable == r.n_train + r.n_val + r.n_test for r in rows)
+    trained = {r.model: r for r in rows if r.n_train}
+    runs = spark.read.parquet(store.appended_path("tracking_runs")).collect()
+    assert {r.tags["model"] for r in runs} == set(trained)
+    assert store.table("training_rows").count() == sum(r.n_rows for r in rows)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from keelson.functions.exprs import FEATURES
@@ -109,3 +110,36 @@ def test_routed_score_keeps_requests_on_one_route(spark, small):
     assert per.filter("r > 1").count() == 0
     share = scored.select("request_id", "route").distinct().groupBy().agg(F.avg((F.col("route") == "canary").cast("double"))).first()[0]
     assert 0.15 < share < 0.35
+
+
+def test_shards_are_averaged_by_their_rows(spark):
+    """Averaging in steps of 3 equals one weighted mean, also where a model has no training rows."""
+    schema = ("model string, shard int, n long, loss double, correct long, n_val long, val_loss double, "
+              "val_correct long, params array<double>, m array<double>, v array<double>, t long")
+    rows = [(m, i, n * (i + 1), 1.0, 2, 3, 0.5, 1, [float(i), 1.0], [i * 2.0, 0.0], [0.0, i + 1.0], i)
+            for m, n in (("a", 2), ("b", 0)) for i in range(11)]
+    found = {r["model"]: r for r in NN.averaged(spark.createDataFrame(rows, schema), 11, fan_in=3).collect()}
+    weights = np.arange(1, 12)
+    assert found["a"]["params"] == pytest.approx([np.average(np.arange(11), weights=weights), 1.0])
+    assert found["a"]["v"][1] == pytest.approx(np.average(weights, weights=weights))
+    assert (found["a"]["n"], found["a"]["loss"], found["a"]["n_val"], found["a"]["t"]) == (132, 11.0, 33, 10)
+    assert found["b"]["n"] == 0 and 0 <= found["b"]["params"][0] <= 10
+
+
+def test_training_with_several_shards_learns_as_well(spark):
+    from keelson.operators import metrics as M
+    from keelson.plans.training import prepared_rows
+    from keelson.sources.tables import fresh_folder
+
+    table = synthesize(spark, spark.createDataFrame([("toy", 5000)], "model string, n long"))
+    rows, _ = prepared_rows(spark, table, fresh_folder(spark, "shards"))
+    test = rows.filter("split = 'test'").select(
+        "model", F.lit(1).alias("version"), F.col("target").alias("label"), F.array(*FEATURES).alias("x"))
+    auc = []
+    for shard_rows in (250_000, 500):
+        params, curves = NN.train(spark, rows.filter("split <> 'test'"), epochs=6, shard_rows=shard_rows)
+        layers = zip(NN.unflatten(params["toy"], NN.layer_shapes()), NN.ACTIVATIONS)
+        bank = {("toy", 1): [(i, w, b, a) for i, ((w, b), a) in enumerate(layers)]}
+        auc.append(M.binary_metrics(NN.score_vectors(test, bank, spark), ["model"]).first()["auc"])
+        assert len([c for c in curves if c[2] == "train"]) == 6
+    assert min(auc) > 0.75 and auc[1] > auc[0] - 0.08

@@ -45,6 +45,7 @@ CASES = {
     "psi_by_feature": (drift.run_psi_by_feature, drift.PSI_BY_FEATURE_SQL),
     "drift_check": (drift.run_drift_check_summary, drift.DRIFT_CHECK_SQL),
     "bin_counts": (drift.run_bin_counts, drift.BIN_COUNTS_SQL),
+    "frequent_values": (drift.run_frequent_values, drift.FREQUENT_VALUES_SQL),
     "column_profile": (drift.run_column_profile, drift.COLUMN_PROFILE_SQL),
     "gauge_latest": (serving.run_gauge_latest, serving.GAUGE_LATEST_SQL),
     "counter_rate": (serving.run_counter_rate, serving.COUNTER_RATE_SQL),
