@@ -38,6 +38,6 @@ def gather_small(side: DataFrame, limit: int) -> DataFrame:
     return F.broadcast(side) if side.limit(limit + 1).count() <= limit else side
 
 
-def bounded_batches(spark: SparkSession, size: str = "32m") -> None:
+def bounded_batches(spark: SparkSession, size: str = "8m") -> None:
     """Lets Python workers get texts in batches of ``size`` bytes, however long the texts are."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)

@@ -385,7 +385,7 @@ def align_documents(docs: DataFrame, files: tuple[str, str], size: int = RANGE_B
     ``docs`` has doc_id and text. A null or empty text, or one that a tokenizer alters,
     has no tokens. Repeated rows and null ids give a row each; other columns are ignored.
     """
-    bounded_batches(docs.sparkSession, "8m")
+    bounded_batches(docs.sparkSession, "2m")
     key = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     short = F.octet_length("text") <= size

@@ -50,7 +50,7 @@ class WordEncoder(dict):
     Holds ``max_words`` words at most, then starts anew.
     """
 
-    def __init__(self, path: str, max_words: int = 1_000_000):
+    def __init__(self, path: str, max_words: int = 400_000):
         from tokenizers import Tokenizer
 
         super().__init__()
