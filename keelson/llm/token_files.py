@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.llm.tables import bounded_batches, fresh_folder, gather_small, read_table, staged
-from keelson.llm.wordpieces import WordEncoder, tokenizer_file
+from keelson.llm.wordpieces import kept_encoder, tokenizer_file
 
 END_ID = 2
 #: Offsets of so many runs are broadcast (some 50 bytes each); those of more are joined by a shuffle.
@@ -45,7 +45,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     bounded_batches(docs.sparkSession)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, start, end = WordEncoder(tokenizer), 0, np.array([end_id], "<u4").tobytes()
+        words, start, end = kept_encoder(tokenizer), 0, np.array([end_id], "<u4").tobytes()
         part = TaskContext.get().partitionId()
         for batch in batches:
             ids = [words.encode(text) + end for text in batch["text"].to_pylist()]

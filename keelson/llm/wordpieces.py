@@ -10,6 +10,8 @@ from __future__ import annotations
 import os
 import re
 import struct
+import sys
+from types import ModuleType
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
@@ -64,11 +66,12 @@ class WordEncoder(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self.max_words:
             self.clear()
-        marked = _MARKED.fullmatch(word)
-        if _PLAIN.fullmatch(word):
-            letters = word if word.isascii() else word.encode().decode("latin-1").translate(self._letters)
+        if word.isascii() and word.isalpha():
+            ids = _packed([t.id for t in self._model.tokenize(word)]) if word.islower() else self[word.lower()]
+        elif _PLAIN.fullmatch(word):
+            letters = word.encode().decode("latin-1").translate(self._letters)
             ids = _packed([t.id for t in self._model.tokenize(letters)])
-        elif marked and marked[2].lower() != word:
+        elif (marked := _MARKED.fullmatch(word)) and marked[2].lower() != word:
             ids = b"".join(self[part] for part in (marked[1], marked[2].lower(), marked[3]) if part)
         else:
             ids = _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
@@ -78,3 +81,14 @@ class WordEncoder(dict):
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text; a null text has none."""
         return b"".join(map(self.__getitem__, split_words(text or "")))
+
+
+def kept_encoder(path: str) -> WordEncoder:
+    """The word encoder of this Python worker, which later tasks find filled.
+
+    Functions travel with each task, so their globals don't outlast it; a module of the worker does.
+    """
+    state = sys.modules.setdefault("keelson_worker_state", ModuleType("keelson_worker_state"))
+    if getattr(state, "tokenizer_path", None) != path:
+        state.encoder, state.tokenizer_path = WordEncoder(path), path
+    return state.encoder
