@@ -66,6 +66,7 @@ JOBS = {
     "next_version": registry.run_next_version,
     "recent_runs": registry.run_recent_runs,
     "compare_runs": registry.run_compare_runs,
+    "release_policy_backtest": registry.run_release_policy_backtest,
     "release_history": registry.run_release_history,
     "model_overview": registry.run_model_overview,
     "alert_events": registry.run_alert_events,

@@ -130,13 +130,17 @@ def compare_runs(runs: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------------------- deployments
 
 
-def release_history(deployments: DataFrame, stage_events: DataFrame, runs: DataFrame) -> DataFrame:
-    rel = deployments.filter(F.col("action").isin("promote", "rollback"))
+def version_aucs(stage_events: DataFrame, runs: DataFrame) -> DataFrame:
+    """(model, version, test_auc) of every registered version, from the run behind its last stage event."""
     run_of = stage_events.groupBy("model", "version").agg(F.max_by("run_id", "seq").alias("run_id"))
     auc = runs.select("run_id", _metric("metrics", "test_auc").alias("test_auc"))
-    j = rel.join(run_of.withColumnRenamed("version", "source_version"), ["model", "source_version"], "left").join(
-        auc, "run_id", "left"
-    )
+    return run_of.join(auc, "run_id", "left").drop("run_id")
+
+
+def release_history(deployments: DataFrame, stage_events: DataFrame, runs: DataFrame) -> DataFrame:
+    rel = deployments.filter(F.col("action").isin("promote", "rollback"))
+    aucs = version_aucs(stage_events, runs).withColumnRenamed("version", "source_version")
+    j = rel.join(aucs, ["model", "source_version"], "left")
     w = Window.partitionBy("model").orderBy("seq")
     return j.select(
         "seq", "model", "action", "ts", "version", "source_version", "test_auc",

@@ -58,15 +58,18 @@ def route_window_counts(req: DataFrame, size_s: int = 300, slide_s: int | None =
     """
     r = req.filter(F.col("route").isNotNull())
     slide_s = slide_s or size_s
-    per_step = r.groupBy("model", floor_time("ts", slide_s).alias("_step")).agg(*_route_aggs())
-    if slide_s == size_s:
-        return per_step.withColumnRenamed("_step", "window_start")
+    per_step = r.groupBy("model", floor_time("ts", slide_s).alias("window_start")).agg(*_route_aggs())
+    return per_step if slide_s == size_s else sum_steps(per_step, size_s, slide_s)
+
+
+def sum_steps(per_step: DataFrame, size_s: int, slide_s: int) -> DataFrame:
+    """Counts of windows from those of shorter ones, whose length divides ``slide_s``."""
     k = steps_per_window(size_s, slide_s)
     starts = F.transform(
         F.sequence(F.lit(0), F.lit(k - 1)),
-        lambda j: F.timestamp_micros(epoch_micros("_step") - j * F.lit(slide_s * MICROS_PER_SECOND)),
+        lambda j: F.timestamp_micros(epoch_micros(floor_time("window_start", slide_s)) - j * F.lit(slide_s * MICROS_PER_SECOND)),
     )
-    fanned = per_step.withColumn("window_start", F.explode(starts)).drop("_step")
+    fanned = per_step.withColumn("window_start", F.explode(starts))
     return fanned.groupBy("model", "window_start").agg(*[F.sum(c).alias(c) for c in _count_cols()])
 
 

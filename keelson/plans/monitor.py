@@ -10,16 +10,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.functions.exprs import floor_time
+from keelson.functions.exprs import MICROS_PER_SECOND, epoch_micros, floor_time
 from keelson.operators import drift as D
 from keelson.operators import history as H
-from keelson.operators import release as R
 from keelson.operators.rollout import release_rollout
 from keelson.plans import drift as DP
-from keelson.plans.serving import requests
+from keelson.plans.registry import run_release_policy_backtest
 from keelson.plans.training import train_and_register
 from keelson.sources.tables import Store, fresh_folder, read_table
 
+#: With fewer rows in a batch, the KS distance of unchanged features often exceeds its threshold.
+MIN_DRIFT_ROWS = 100
+
 
 def record_drift_runs(store: Store, summary: DataFrame) -> DataFrame:
     """Appends one drift_check run per model, the two drift gauges and an alert per drifted model."""
@@ -103,48 +105,38 @@ def run_train_then_monitor(spark: SparkSession, root: str, out: str | None = Non
     )
 
 
-def hourly_release_cycle(spark: SparkSession, root: str) -> DataFrame:
-    """Replays the hourly schedule over the history: for every model and hour, the drift
-    check of that hour's labelled rows, the retrain decision, the canary evaluation and
-    rollback check of the hour's last five-minute window, and the outcome of the rollouts
-    started in that hour.
+def hourly_release_cycle(spark: SparkSession, root: str, min_rows: int = MIN_DRIFT_ROWS) -> DataFrame:
+    """Replays the hourly schedule over the history, one row per model and hour in which it acted.
+
+    An hour brings too few labelled rows to tell drift from chance, so the first hour of a
+    day checks the rows of the day before, if there are ``min_rows``, and orders one
+    retraining if they drifted. Canary versions are judged, rolled out, promoted and rolled
+    back as in ``release_policy_backtest``: ``production`` is the version in production when
+    the hour began, which its own and earlier promotions change for the hours after it.
+    Recorded rollouts that started in the hour are given beside that.
     """
     labelled = read_table(spark, root, "labelled_rows")
-    rows, base, batch, bk = DP.side_counts(labelled, batch_key=("hour_start", floor_time("observed_ts", 3600)))
-    hours = rows.filter(~F.col("_base")).groupBy("model", "hour_start").agg(F.count(F.lit(1)).alias("n_batch"))
-    drift = hours.join(D.drift_decision(DP.per_feature_drift(base, batch, bk), ["model", "hour_start"]), ["model", "hour_start"], "left")
-    req = requests(spark, root)
-    g = R.gate_inputs(R.route_window_counts(req, 300), 300)
-    aucs = H.stage_aucs(read_table(spark, root, "stage_events"), read_table(spark, root, "tracking_runs"))
-    gates = R.promotion_criteria(g, aucs).join(R.rollback_criteria(g).select("model", "window_start", "rollback"),
-                                               ["model", "window_start"])
-    last = gates.groupBy("model", floor_time("window_start", 3600).alias("hour_start")).agg(
-        F.max_by(F.struct("promote", "rollback"), "window_start").alias("_g")
-    )
+    next_day = F.timestamp_micros(epoch_micros(floor_time("observed_ts", 86400)) + F.lit(86400 * MICROS_PER_SECOND))
+    rows, base, batch, bk = DP.side_counts(labelled, batch_key=("hour", next_day))
+    days = rows.filter(~F.col("_base")).groupBy("model", "hour").agg(F.count(F.lit(1)).alias("n_batch"))
+    decisions = D.drift_decision(DP.per_feature_drift(base, batch, bk), ["model", "hour"])
+    drift = days.join(decisions, ["model", "hour"], "left").withColumn(
+        "retrain", F.coalesce("drift_detected", F.lit(False)) & (F.col("n_batch") >= min_rows))
     ticks = read_table(spark, root, "rollout_ticks")
     starts = ticks.groupBy("rollout_id").agg(F.min("ts").alias("_first"))
-    ro = release_rollout(ticks).join(starts, "rollout_id").groupBy(
-        "model", floor_time("_first", 3600).alias("hour_start")
-    ).agg(
-        F.count(F.lit(1)).alias("rollouts"), F.count_if(F.col("state") == "approved").alias("approved"),
-        F.count_if(F.col("state") == "timed_out").alias("timed_out"),
-        F.max("percent").alias("max_percent"),
-    )
-    keys = drift.select("model", "hour_start").unionByName(last.select("model", "hour_start")).unionByName(
-        ro.select("model", "hour_start")).distinct()
-    return keys.join(drift, ["model", "hour_start"], "left").join(last, ["model", "hour_start"], "left").join(
-        ro, ["model", "hour_start"], "left"
-    ).select(
-        "model", "hour_start", "n_batch", "ks_mean", "psi_mean",
-        F.coalesce("drift_detected", F.lit(False)).alias("drift_detected"),
-        F.coalesce("drift_detected", F.lit(False)).alias("retrain"),
-        F.col("_g.promote").alias("promote_ok"), F.col("_g.rollback").alias("rollback"),
+    rollouts = release_rollout(ticks).join(starts, "rollout_id").groupBy("model", floor_time("_first", 3600).alias("hour")).agg(
+        F.count(F.lit(1)).alias("rollouts"), F.count_if(F.col("state") == "approved").alias("approved"))
+    key = ["model", "hour"]
+    cycle = run_release_policy_backtest(spark, root).join(drift, key, "full").join(rollouts, key, "full")
+    return cycle.select(
+        *key, "n_batch", "ks_mean", "psi_mean", F.coalesce("retrain", F.lit(False)).alias("retrain"),
+        "candidate", "production", "outcome", "decided_ts",
+        F.coalesce(F.col("outcome") == "promoted", F.lit(False)).alias("promoted"),
+        F.coalesce(F.col("outcome") == "rolled_back", F.lit(False)).alias("rolled_back"),
         F.coalesce("rollouts", F.lit(0)).alias("rollouts"), F.coalesce("approved", F.lit(0)).alias("approved"),
-        F.coalesce("timed_out", F.lit(0)).alias("timed_out"), "max_percent",
-        (F.coalesce(F.col("approved"), F.lit(0)) > 0).alias("promoted"),
     )
 
 
 def run_hourly_release_cycle(spark, root):
-    """Per model and hour, the drift, canary, rollout and rollback decisions of the hourly schedule."""
+    """Per model and hour: retraining orders, canary decisions, promotions and rollbacks of the hourly schedule."""
     return hourly_release_cycle(spark, root)

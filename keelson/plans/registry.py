@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.functions.exprs import norm_route
+from keelson.operators import backtest as B
 from keelson.operators import history as H
 from keelson.operators.rollout import release_rollout
 from keelson.plans.serving import requests
@@ -55,6 +56,16 @@ def run_release_history(spark, root):
     )
 
 
+def run_release_policy_backtest(spark, root):
+    """What the release rules would have decided over the logged traffic, each release changing what later hours judge."""
+    raw = read_table(spark, root, "served_requests")
+    return B.release_backtest(
+        B.gate_history(requests(spark, root)), read_table(spark, root, "deployments"),
+        H.version_aucs(read_table(spark, root, "stage_events"), read_table(spark, root, "tracking_runs")),
+        raw.groupBy("model").agg(F.min("ts").alias("since")),
+    )
+
+
 def run_model_overview(spark, root):
     """One row per model: registry and deployed versions and traffic summary."""
     return H.model_overview(
