@@ -4,8 +4,8 @@ A small network sees the three words on either side of a masked one and predicts
 sum of a text's conditional log-probabilities, each word masked in turn, says how well it
 reads. Words are counted over the whole corpus; the most frequent have ids of their own,
 the others share a few by hash: such a word's probability is that of its id times the
-word's part of all words with that id. Training goes over all documents: each task trains its own
-copy of the network on masked words of its texts, and the copies are averaged, in rounds.
+word's part of all words with that id. Training masks every word of every document once: each
+task trains its own copy of the network on its texts, and the copies are averaged, in rounds.
 """
 
 from __future__ import annotations
@@ -25,9 +25,9 @@ VOCABULARY = 64 * GROUP
 #: The last id stands beyond a text's ends; those before it are shared by rare words.
 EDGE, SHARED = VOCABULARY - 1, 255
 SIDE, WIDTH, HIDDEN = 3, 16, 32
-#: One word in so many is masked in training; each round takes its own part of the documents.
-MASKED, ROUNDS = 16, 2
-STEP, BATCH = 0.05, 256
+#: Each round of training takes its own part of the documents.
+ROUNDS = 2
+STEP, BATCH = 0.1, 1024
 CHUNK = 1 << 15
 
 SHAPES = {"embed": (VOCABULARY, WIDTH), "mix": (2 * SIDE * WIDTH, HIDDEN), "bias": (HIDDEN,),
@@ -56,6 +56,7 @@ class Network:
 
     def __init__(self, weights: dict[str, np.ndarray]):
         self.w = weights
+        self.past = {name: np.ones_like(w) for name, w in weights.items()}
 
     @classmethod
     def fresh(cls, counts: np.ndarray) -> "Network":
@@ -91,7 +92,7 @@ class Network:
         row = np.arange(len(target))
         return group[row, target // GROUP] + word[row, target % GROUP]
 
-    def learn(self, around: np.ndarray, target: np.ndarray, step: float = STEP) -> None:
+    def learn(self, around: np.ndarray, target: np.ndarray) -> None:
         """One step of gradient descent on a batch."""
         w, row = self.w, np.arange(len(target))
         seen, hidden, group, word = self._forward(around, target)
@@ -99,15 +100,27 @@ class Network:
         group[row, target // GROUP] -= 1
         word[row, target % GROUP] -= 1
         back = (group @ w["group"].T + word @ w["word"].T) * (1 - hidden**2)
-        rate = step / len(target) ** 0.5
         into = (back @ w["mix"].T).reshape(-1, WIDTH)
-        w["group"] -= rate * hidden.T @ group
-        w["word"] -= rate * hidden.T @ word
-        w["group_bias"] -= rate * group.sum(0)
-        np.subtract.at(w["word_bias"], target // GROUP, rate * word)
-        w["mix"] -= rate * seen.T @ back
-        w["bias"] -= rate * back.sum(0)
-        np.subtract.at(w["embed"], around.ravel(), rate * into)
+        self._descend("group", hidden.T @ group)
+        self._descend("word", hidden.T @ word)
+        self._descend("group_bias", group.sum(0))
+        self._descend("word_bias", *_sum_rows(word, target // GROUP))
+        self._descend("mix", seen.T @ back)
+        self._descend("bias", back.sum(0))
+        self._descend("embed", *_sum_rows(into, around.ravel()))
+
+    def _descend(self, name: str, slope: np.ndarray, at: np.ndarray | slice = slice(None)) -> None:
+        """Moves weights against their slope, the less the steeper it has been so far (Adagrad)."""
+        self.past[name][at] += slope**2
+        self.w[name][at] -= STEP * slope / np.sqrt(self.past[name][at])
+
+
+def _sum_rows(rows: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(sums of the rows with equal ids, those ids)."""
+    order = np.argsort(ids.astype("i2"), kind="stable")
+    ids = ids[order]
+    first = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
+    return np.add.reduceat(rows[order], first), ids[first]
 
 
 class WordIds:
@@ -170,7 +183,7 @@ def train_network(docs: DataFrame, hashes: np.ndarray, by_id: np.ndarray) -> Net
             random = np.random.default_rng(11)
             for batch in batches:
                 words, at, _ = _windows(batch, ids)
-                at = random.permutation(at[random.integers(0, MASKED, len(at)) == 0])
+                at = random.permutation(at)
                 for i in range(0, len(at), BATCH):
                     part = at[i:i + BATCH]
                     own.learn(words[part[:, None] + _AROUND], words[part])
