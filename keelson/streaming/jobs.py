@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from keelson.functions.exprs import FEATURES, is_number, norm_route, utc_day
+from keelson.functions.exprs import FEATURES, floor_time, is_number, norm_route, utc_day
 from keelson.operators import drift as D
 from keelson.operators import history as H
 from keelson.operators import release as R
@@ -36,8 +36,6 @@ from keelson.sources.tables import fresh_folder, read_table, same_days
 from keelson.streaming import sinks
 
 DEFAULT_DELAY = "7 hours"
-#: Labelled rows are loaded in bulk, so rows of the last month may come in any order.
-LABEL_DELAY = "31 days"
 
 
 class StreamDirs:
@@ -212,9 +210,13 @@ def run_stream_score(spark: SparkSession, root: str, base: str | None = None, ma
 # ----------------------------------------------------------------------------- drift
 
 
-def start_drift(spark, root, dirs: StreamDirs, cutoff=D.DEFAULT_CUTOFF, bins: int = 10, delay=LABEL_DELAY, max_files=None):
-    """Bins every arriving value against the frozen baseline's cuts (a stream-static
-    join) and counts per (model, hour, feature, bin); PSI is taken when an hour closes."""
+HOURLY_BINS = "model string, hour_start timestamp, feature string, bin int, in_range boolean, n long"
+
+
+def start_drift(spark, root, dirs: StreamDirs, cutoff=D.DEFAULT_CUTOFF, bins: int = 10, max_files=None):
+    """Bins every arriving value against the frozen baseline's cuts and counts per (model,
+    hour, feature, bin). Each batch adds its own counts, so rows may come in any order and
+    at any age; ids seen by earlier batches are looked up in the days of the batch only."""
     static = read_table(spark, root, "labelled_rows")
     rows = DP.distinct_rows(static).filter(D.is_baseline("observed_ts", cutoff))
     base = D.value_counts(D.long_values(rows, ["model"]), DP.G)
@@ -228,46 +230,50 @@ def start_drift(spark, root, dirs: StreamDirs, cutoff=D.DEFAULT_CUTOFF, bins: in
     cuts = spark.read.parquet(os.path.join(frozen, "cuts"))
     base_bins = spark.read.parquet(os.path.join(frozen, "bins"))
 
-    stream = sinks.table_stream(spark, root, "labelled_rows", max_files)
-    s = sinks.with_end_marker(stream, dirs.control, "observed_ts").withWatermark("observed_ts", delay).filter(
-        sinks.before_end("observed_ts") & ~D.is_baseline("observed_ts", cutoff)
-    ).dropDuplicatesWithinWatermark(["row_id"])
+    if not sinks.exists(spark, dirs.sink):
+        sinks.write_batch(spark.createDataFrame([], HOURLY_BINS), dirs.sink, -1)
     entries = [F.struct(F.lit("_rows").alias("feature"), F.lit(0.0).alias("value"))] + [
         F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in FEATURES
     ]
-    long = s.select("model", "observed_ts", F.explode(F.array(*entries)).alias("_e")).select(
-        "model", "observed_ts", "_e.feature", "_e.value"
-    ).filter((F.col("feature") == "_rows") | is_number("value"))
-    binned = long.join(F.broadcast(cuts.select(*DP.G, "cuts", "n_cuts")), DP.G, "left")
     bin_, in_range = D.bin_column()
-    counts = binned.groupBy(
-        "model", F.window("observed_ts", "1 hour"), "feature", bin_.alias("bin"),
-        F.coalesce(in_range, F.lit(False)).alias("in_range"),
-    ).agg(F.count(F.lit(1)).alias("n"))
 
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        b = batch.withColumn("hour_start", F.col("window.start")).drop("window")
-        hours = b.filter(F.col("feature") == "_rows").groupBy("model", "hour_start").agg(F.sum("n").alias("n_batch"))
-        feats = b.filter(F.col("feature") != "_rows")
-        psi = D.psi_from_batch_bins(base_bins, cuts, feats, DP.G, ["hour_start"])
-        means = psi.groupBy("model", "hour_start").agg(F.avg("psi").alias("psi_mean"))
-        out = hours.join(means, ["model", "hour_start"], "left").select(
-            "model", "hour_start", F.col("n_batch").cast("long"), "psi_mean",
-            F.coalesce(F.col("psi_mean") >= F.lit(D.PSI_THRESHOLD), F.lit(False)).alias("drifted"),
-        )
-        sinks.write_batch(out, dirs.sink, batch_id)
+    def count(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.filter(~D.is_baseline("observed_ts", cutoff)).dropDuplicates(["row_id"]).withColumn(
+            "day", utc_day("observed_ts"))
+        seen_path = os.path.join(dirs.base, "seen")
+        if sinks.exists(spark, seen_path):
+            # only earlier batches count, so a replayed batch rewrites the same counts
+            seen = same_days(spark.read.parquet(seen_path), rows.select("day")).filter(F.col("batch_id") < batch_id)
+            rows = rows.join(seen.select("day", "row_id"), ["day", "row_id"], "left_anti")
+        long = rows.select("model", floor_time("observed_ts", 3600).alias("hour_start"), F.inline(F.array(*entries)))
+        binned = long.filter((F.col("feature") == "_rows") | is_number("value")).join(
+            cuts.select(*DP.G, "cuts", "n_cuts"), DP.G, "left")
+        counts = binned.groupBy("model", "hour_start", "feature", bin_.cast("int").alias("bin"),
+                                F.coalesce(in_range, F.lit(False)).alias("in_range")).agg(F.count(F.lit(1)).alias("n"))
+        sinks.write_batch(counts, dirs.sink, batch_id)
+        rows.select("day", "row_id").withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("day") \
+            .parquet(seen_path)
 
-    return (counts.writeStream.foreachBatch(emit).outputMode("append").option("checkpointLocation", dirs.checkpoint)
-            .trigger(availableNow=True).start())
+    return (sinks.table_stream(spark, root, "labelled_rows", max_files).writeStream.foreachBatch(count)
+            .option("checkpointLocation", dirs.checkpoint).trigger(availableNow=True).start())
+
+
+def hourly_drift(spark: SparkSession, dirs: StreamDirs) -> DataFrame:
+    """The drift of every hour by the rows that have arrived so far."""
+    key = ["model", "hour_start"]
+    counts = sinks.read_batches(spark, dirs.sink).groupBy(*key, "feature", "bin", "in_range").agg(F.sum("n").alias("n"))
+    hours = counts.filter(F.col("feature") == "_rows").groupBy(*key).agg(F.sum("n").alias("n_batch"))
+    base_bins, cuts = (spark.read.parquet(os.path.join(dirs.base, "baseline", name)) for name in ("bins", "cuts"))
+    psi = D.psi_from_batch_bins(base_bins, cuts, counts.filter(F.col("feature") != "_rows"), DP.G, ["hour_start"])
+    return hours.join(psi.groupBy(*key).agg(F.avg("psi").alias("psi_mean")), key, "left").select(
+        *key, "n_batch", "psi_mean", F.coalesce(F.col("psi_mean") >= F.lit(D.PSI_THRESHOLD), F.lit(False)).alias("drifted"))
 
 
-def run_stream_drift(spark: SparkSession, root: str, base: str | None = None, max_files=None,
-                     delay: str = LABEL_DELAY) -> DataFrame:
-    """Hourly mean PSI of newly observed rows against the frozen baseline. Rows may arrive
-    in any order within ``delay``."""
+def run_stream_drift(spark: SparkSession, root: str, base: str | None = None, max_files=None) -> DataFrame:
+    """Hourly mean PSI of newly observed rows against the frozen baseline."""
     dirs = _dirs(spark, "stream-drift", base)
-    schema = sinks.table_stream(spark, root, "labelled_rows").schema
-    return _run_windows(lambda d: start_drift(spark, root, d, delay=delay, max_files=max_files), spark, dirs, schema, "observed_ts")
+    _run(lambda: start_drift(spark, root, dirs, max_files=max_files), spark, dirs)
+    return hourly_drift(spark, dirs)
 
 
 # ----------------------------------------------------------------------------- rollout

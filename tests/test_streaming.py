@@ -84,17 +84,15 @@ def test_latest_features_stream_equals_batch(spark, small, scratch):
     assert sorted(out.select(*key).collect()) == sorted(batch.select(*key).collect())
 
 
-def test_stream_drift_counts_every_hour(spark, small, scratch):
-    split_table(spark, small, "labelled_rows", scratch, parts=2, order="observed_ts")
+def test_stream_drift_takes_rows_of_any_age_in_any_order(spark, small, scratch):
+    """The newest rows come first, then all rows, so that many come twice."""
+    rows = spark.read.parquet(f"{small}/labelled_rows.parquet")
+    for part in (rows.filter("observed_ts >= '2026-11-27'"), rows):
+        part.coalesce(1).write.mode("append").parquet(os.path.join(scratch, "labelled_rows"))
     out = jobs.run_stream_drift(spark, scratch, base=os.path.join(scratch, "drift"), max_files=1)
-    from keelson.plans import drift as DP
-    from keelson.operators import drift as D
-    from keelson.functions.exprs import floor_time
-
-    rows = DP.distinct_rows(spark.read.parquet(f"{small}/labelled_rows.parquet"))
-    hours = rows.filter(~D.is_baseline("observed_ts", D.DEFAULT_CUTOFF)).groupBy(
-        "model", floor_time("observed_ts", 3600).alias("hour_start")).count()
-    assert sorted((r.model, r.hour_start, r.n_batch) for r in out.collect()) == sorted(tuple(r) for r in hours.collect())
+    once = jobs.run_stream_drift(spark, small)
+    as_text = lambda df: sorted((r.model, r.hour_start, r.n_batch, f"{r.psi_mean or 0:.9f}", r.drifted) for r in df.collect())
+    assert as_text(out) == as_text(once)
 
 
 def test_score_stream_scores_each_request_once(spark, small, scratch):
