@@ -243,7 +243,8 @@ def start_drift(spark, root, dirs: StreamDirs, cutoff=D.DEFAULT_CUTOFF, bins: in
         seen_path = os.path.join(dirs.base, "seen")
         if sinks.exists(spark, seen_path):
             # only earlier batches count, so a replayed batch rewrites the same counts
-            seen = same_days(spark.read.parquet(seen_path), rows.select("day")).filter(F.col("batch_id") < batch_id)
+            ids = rows.select("day", "row_id", F.lit(batch_id).alias("batch_id")).schema
+            seen = same_days(spark.read.schema(ids).parquet(seen_path), rows.select("day")).filter(F.col("batch_id") < batch_id)
             rows = rows.join(seen.select("day", "row_id"), ["day", "row_id"], "left_anti")
         long = rows.select("model", floor_time("observed_ts", 3600).alias("hour_start"), F.inline(F.array(*entries)))
         binned = long.filter((F.col("feature") == "_rows") | is_number("value")).join(
