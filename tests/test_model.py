@@ -143,3 +143,18 @@ def test_training_with_several_shards_learns_as_well(spark):
         auc.append(M.binary_metrics(NN.score_vectors(test, bank, spark), ["model"]).first()["auc"])
         assert len([c for c in curves if c[2] == "train"]) == 6
     assert min(auc) > 0.75 and auc[1] > auc[0] - 0.08
+
+
+def test_parameters_stay_on_the_executors(spark, monkeypatch):
+    """Nothing that has a model's parameters is collected while every model trains."""
+    from keelson.plans import training
+
+    rows = synthesize(spark, spark.createDataFrame([("one", 200), ("two", 150)], "model string, n long"))
+    collected, collect = [], type(rows).collect
+    monkeypatch.setattr(type(rows), "collect", lambda self: collected.append(self.columns) or collect(self))
+    layers = training.train_classifier(spark, rows)
+    assert not [columns for columns in collected if "params" in columns]
+    monkeypatch.undo()
+    found = {(r["model"], r["layer"]): (len(r["weights"]), len(r["bias"]), r["activation"]) for r in layers.collect()}
+    shapes = [(20, 64, "relu"), (64, 32, "relu"), (32, 1, "sigmoid")]
+    assert found == {(m, i): shape for m in ("one", "two") for i, shape in enumerate(shapes)}
