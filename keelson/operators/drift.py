@@ -19,11 +19,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.functions.exprs import FEATURES, is_number
-from keelson.operators.ranks import exact_quantiles, quantiles_from_totals, running_totals
+from keelson.operators.ranks import exact_quantiles, quantiles_from_totals, running_totals, value_range
+from keelson.sources.tables import written_once
 
 KS_THRESHOLD = 0.15
 PSI_THRESHOLD = 0.25
@@ -249,6 +250,14 @@ def joint_counts(base: DataFrame, batch: DataFrame, by: Sequence[str]) -> DataFr
     )
 
 
+def counted_sides(base: DataFrame, batch: DataFrame, by: Sequence[str]) -> DataFrame:
+    """:func:`joint_counts` of two tables ``(by..., value)`` with a row per value, from one
+    aggregation, written once for the steps that read them."""
+    sides = [side.select(*by, "value", F.lit(is_base).alias("_base")) for side, is_base in ((base, True), (batch, False))]
+    return written_once(sides[0].unionByName(sides[1]).groupBy(*by, "value").agg(
+        F.count_if(F.col("_base")).alias("nb"), F.count_if(~F.col("_base")).alias("na")), "value-counts")
+
+
 def joint_cdf(both: DataFrame, by: Sequence[str], with_next: bool = False) -> DataFrame:
     """Both empirical distribution functions at every distinct value, in one ordered pass:
     ``cum_nb``, ``cum_na`` (counts at or below the value) and totals ``tot_nb``, ``tot_na``."""
@@ -268,6 +277,39 @@ def ks_from_cdf(cdf: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def ks_distance(both: DataFrame, by: Sequence[str]) -> DataFrame:
+    """:func:`ks_from_cdf` straight from joint counts, which should be a written table.
+
+    The gap at the end of every value range follows from the totals of the ranges. Within a
+    range neither function leaves its values at both ends, so only ranges where these leave
+    room for a larger gap than any found at an end are put in order.
+    """
+    by = list(by)
+    ranged = both.withColumn("_range", value_range(F.col("value")))
+    totals = ranged.groupBy(*by, "_range").agg(F.sum("nb").alias("_nb"), F.sum("na").alias("_na"), F.count("*").alias("_values"))
+    group = Window.partitionBy(*by)
+    upto = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ends = totals.select(
+        *by, "_range", "_nb", "_na", "_values", F.sum("_nb").over(upto).alias("_cb"), F.sum("_na").over(upto).alias("_ca"),
+        F.sum("_nb").over(group).alias("tot_nb"), F.sum("_na").over(group).alias("tot_na"),
+        F.max("_range").over(group).alias("_last"),
+    )
+    b, a = F.col("_cb") / F.col("tot_nb"), F.col("_ca") / F.col("tot_na")
+    b_before, a_before = (F.col("_cb") - F.col("_nb")) / F.col("tot_nb"), (F.col("_ca") - F.col("_na")) / F.col("tot_na")
+    found = _both_sides(ends).withColumn("_at_ends", F.max(F.abs(b - a)).over(group)).withColumn(
+        "_open", (F.col("_values") > 1) & (F.greatest(b - a_before, a - b_before) >= F.col("_at_ends")))
+    kept = written_once(found.filter(F.col("_open") | (F.col("_range") == F.col("_last"))), "largest-gaps")
+
+    within = Window.partitionBy(*by, "_range").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inner = ranged.join(kept.filter("_open").drop("_values", "_last", "_at_ends"), [*by, "_range"]).select(*by, F.abs(
+        (F.col("_cb") - F.col("_nb") + F.sum("nb").over(within)) / F.col("tot_nb")
+        - (F.col("_ca") - F.col("_na") + F.sum("na").over(within)) / F.col("tot_na")).alias("_gap"))
+    inner = inner.groupBy(*by).agg(F.max("_gap").alias("_within"))
+    return kept.filter(F.col("_range") == F.col("_last")).join(inner, by, "left").select(
+        *by, F.col("tot_nb").cast("long").alias("n_base"), F.col("tot_na").cast("long").alias("n_batch"),
+        F.greatest("_at_ends", "_within").alias("ks"))
+
+
 def w1_from_cdf(cdf: DataFrame, by: Sequence[str]) -> DataFrame:
     """W1: the gap between the functions times the distance to the next distinct value, summed."""
     gap = F.coalesce(F.col("_next") - F.col("value"), F.lit(0.0))
@@ -329,16 +371,16 @@ def psi_from_bins(binned: DataFrame, cuts: DataFrame | None, by: Sequence[str])
 
 
 def single_batch_drift(base: DataFrame, batch: DataFrame, by: Sequence[str], bins: int = 10) -> DataFrame:
-    """KS and PSI per group for one batch, sharing one ordered pass over the joint counts."""
-    return single_batch_drift_joint(joint_counts(base, batch, by), by, bins)
+    """KS and PSI per group for one batch, from the joint counts of both sides."""
+    return single_batch_drift_joint(written_once(joint_counts(base, batch, by), "value-counts"), by, bins)
 
 
 def single_batch_drift_joint(both: DataFrame, by: Sequence[str], bins: int = 10) -> DataFrame:
-    """:func:`single_batch_drift` from joint counts ``(by..., value, nb, na)``."""
-    cdf = joint_cdf(both, by)
-    cuts = cuts_from_cdf(cdf, by, bins)
+    """:func:`single_batch_drift` from joint counts ``(by..., value, nb, na)``, which should be a written table."""
+    base = both.filter("nb > 0").select(*by, "value", F.col("nb").alias("n"))
+    cuts = written_once(quantile_cuts(base, by, bins), "cuts")
     psi = psi_from_bins(joint_bins(both, cuts, by), cuts, by).drop("n_base", "n_batch")
-    return ks_from_cdf(cdf, by).join(psi, list(by))
+    return ks_distance(both, by).join(psi, list(by))
 
 
 # ----------------------------------------------------------------------------- decision

@@ -211,3 +211,31 @@ def test_frequent_values_equal_a_plain_count(spark):
     expected = sorted(Counter(kept).items(), key=lambda x: (-x[1], x[0]))[:10]
     assert [(r["model"], r["feature"], r["rank"], r["value"], r["n"], r["share"]) for r in found] == [
         ("m", "f0", i + 1, v, n, n / len(kept)) for i, (v, n) in enumerate(expected)]
+
+
+def test_largest_gap_between_and_within_value_ranges(spark):
+    """Equals the gap over all values, also where both samples crowd within one value range."""
+    rng = np.random.default_rng(3)
+    samples = {
+        "wide": (rng.normal(0, 50, 400).round(1), rng.normal(9, 40, 300).round(1)),
+        "narrow": (1000 + rng.random(300).round(3) / 4, 1000.1 + rng.random(200).round(3) / 4),
+        "apart": (np.array([-1.0, -2.0]), np.array([5.0])),
+    }
+    rows = [(g, float(v), int(side == 0), int(side == 1)) for g, pair in samples.items() for side in (0, 1) for v in pair[side]]
+    both = spark.createDataFrame([*rows, ("one side", 1.0, 1, 0)], "g string, value double, nb long, na long").groupBy(
+        "g", "value").agg(F.sum("nb").alias("nb"), F.sum("na").alias("na"))
+    found = {r["g"]: (r["n_base"], r["n_batch"], r["ks"]) for r in D.ks_distance(both, ["g"]).collect()}
+    assert found.keys() == samples.keys()
+    for g, (base, batch) in samples.items():
+        at = np.concatenate([base, batch])[:, None]
+        gap = np.abs((base <= at).mean(1) - (batch <= at).mean(1)).max()
+        assert found[g] == (len(base), len(batch), pytest.approx(gap, abs=1e-12))
+
+
+def test_requests_and_features_are_read_once(spark, small):
+    """What is left to compute works on written counts, not on the request log or the unpivoted rows again."""
+    from keelson.plans import drift, scoring
+
+    for run in (scoring.run_serving_skew, scoring.run_prediction_drift):
+        assert not [f for f in run(spark, small).inputFiles() if "served_requests" in f]
+    assert "Expand" not in drift.run_simulated_drift_check(spark, small)._jdf.queryExecution().optimizedPlan().toString()
