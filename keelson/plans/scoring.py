@@ -20,7 +20,7 @@ from keelson.operators import model as NN
 from keelson.operators import prepare as P
 from keelson.plans.drift import distinct_rows
 from keelson.sources import requests as REQ
-from keelson.sources.tables import fresh_folder, read_table
+from keelson.sources.tables import fresh_folder, read_table, written_once
 
 
 def artefact_versions(scaler_params: DataFrame, layer_weights: DataFrame) -> DataFrame:
@@ -199,18 +199,14 @@ def run_score_logged_requests(spark: SparkSession, root: str, out: str | None =
 
 def prediction_drift(scored: DataFrame) -> DataFrame:
     """Canary against primary probabilities per model: counts, means and KS distance."""
-    p = scored.filter(F.col("probability").isNotNull())
-    counts = p.groupBy("model").agg(
-        F.count_if(F.col("route") == "primary").alias("n_primary"), F.count_if(F.col("route") == "canary").alias("n_canary"),
-        F.avg(F.when(F.col("route") == "primary", F.col("probability"))).alias("mean_primary"),
-        F.avg(F.when(F.col("route") == "canary", F.col("probability"))).alias("mean_canary"),
-    ).filter((F.col("n_primary") > 0) & (F.col("n_canary") > 0))
-    vals = p.select("model", "route", F.col("probability").alias("value"))
-    base = vals.filter(F.col("route") == "primary").groupBy("model", "value").agg(F.count(F.lit(1)).alias("n"))
-    batch = vals.filter(F.col("route") == "canary").groupBy("model", "value").agg(F.count(F.lit(1)).alias("n"))
-    ks = D.ks_table(base, batch, ["model"]).select("model", "ks")
-    return counts.join(ks, "model").select(
-        "model", F.col("n_primary").cast("long"), F.col("n_canary").cast("long"), "mean_primary", "mean_canary", "ks"
+    p = written_once(scored.filter(F.col("probability").isNotNull()).select("model", "route", "probability"), "probabilities")
+    primary, canary = F.col("route") == "primary", F.col("route") == "canary"
+    means = p.groupBy("model").agg(F.avg(F.when(primary, F.col("probability"))).alias("mean_primary"),
+                                   F.avg(F.when(canary, F.col("probability"))).alias("mean_canary"))
+    values = p.withColumnRenamed("probability", "value")
+    ks = D.ks_distance(D.counted_sides(values.filter(primary), values.filter(canary), ["model"]), ["model"])
+    return means.join(ks, "model").select(
+        "model", F.col("n_base").alias("n_primary"), F.col("n_batch").alias("n_canary"), "mean_primary", "mean_canary", "ks"
     )
 
 
