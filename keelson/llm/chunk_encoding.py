@@ -24,7 +24,8 @@ from keelson.llm.wordpieces import WordEncoder, tokenizer_file
 
 #: The hash covers so many bytes; one position in 2^CHUNK_BITS ends a chunk.
 HASHED_BYTES, CHUNK_BITS = 8, 8
-MAX_CHUNKS = 100_000
+#: What a task keeps for reuse: bytes of chunks with their ids, and words. Every core of an executor runs such a task.
+MAX_CHUNK_BYTES, MAX_WORDS = 8 << 20, 100_000
 
 _INNER = re.compile(rb"([^ \t-\r]*)([ \t-\r].*[ \t-\r]|[ \t-\r])([^ \t-\r]*)", re.DOTALL)
 
@@ -41,10 +42,11 @@ def chunk_ends(data: bytes) -> list[int]:
 
 
 class ChunkEncoder:
-    """Encodes texts chunk by chunk; keeps the last chunks' ids, ``MAX_CHUNKS`` at most."""
+    """Encodes texts chunk by chunk; keeps the last chunks and their ids, ``max_bytes`` at most."""
 
-    def __init__(self, path: str):
-        self.words = WordEncoder(path)
+    def __init__(self, path: str, max_bytes: int = MAX_CHUNK_BYTES):
+        self.words = WordEncoder(path, MAX_WORDS)
+        self.max_bytes, self.held = max_bytes, 0
         self.chunks: dict[bytes, tuple[bytes, bytes | None, bytes]] = {}
         self.reused = 0
 
@@ -57,9 +59,13 @@ class ChunkEncoder:
             made = inner[1], self.words.encode(inner[2].decode()), inner[3]
         else:
             made = data, None, b""
-        if len(self.chunks) >= MAX_CHUNKS:
-            self.chunks.clear()
-        self.chunks[data] = made
+        size = len(data) + sum(len(part or b"") for part in made)
+        if size <= self.max_bytes:
+            if self.held + size > self.max_bytes:
+                self.chunks.clear()
+                self.held = 0
+            self.chunks[data] = made
+            self.held += size
         return made
 
     def encode(self, text: str | None) -> bytes:

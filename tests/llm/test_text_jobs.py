@@ -251,3 +251,16 @@ def test_rare_words_are_less_likely_than_frequent_ones(spark):
     assert len(rows) == len(texts) and len(short) == 1251
     # A rare word occurs once among about 40,000, a frequent one five times.
     assert short.iloc[:-1].max() < short.iloc[-1] - 1 and abs(short.iloc[:-1].mean() + np.log(40_380)) < 0.7
+
+
+def test_kept_chunks_are_bounded_in_bytes():
+    """A few long chunks weigh as much as many short ones; dropping them changes no ids."""
+    from keelson.llm.chunk_encoding import ChunkEncoder
+    from keelson.llm.wordpieces import tokenizer_file
+
+    small, large = ChunkEncoder(tokenizer_file(), max_bytes=5_000), ChunkEncoder(tokenizer_file())
+    for i in range(40):
+        text = " ".join(f"word{i * j % 97}" for j in range(300)) + " " + "a" * (i * 200)
+        assert small.encode(text) == large.encode(text)
+        assert sum(len(data) + sum(len(part or b"") for part in made) for data, made in small.chunks.items()) <= 5_000
+    assert len(large.chunks) > len(small.chunks) > 0
