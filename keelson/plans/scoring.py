@@ -222,14 +222,10 @@ def run_prediction_drift(spark, root):
 def serving_skew(labelled: DataFrame, raw_requests: DataFrame, bins: int = 10) -> DataFrame:
     """Per model and feature: KS and PSI of the instances sent for scoring against the labelled rows."""
     G = ["model", "feature"]
-    rows = distinct_rows(labelled)
-    base = D.value_counts(D.long_values(rows, ["model"]), G)
     inst, _ = parse_request_bodies(raw_requests)
     wide = inst.select("model", *[F.col("values")[i].alias(f) for i, f in enumerate(FEATURES)])
-    batch = D.value_counts(D.long_values(wide, ["model"]), G)
-    ks = D.ks_table(base, batch, G)
-    psi = D.psi_table(base, batch, G, bins=bins).select(*G, "psi")
-    return ks.join(psi, G).select(*G, "n_base", "n_batch", "ks", "psi")
+    both = D.counted_sides(D.long_values(distinct_rows(labelled), ["model"]), D.long_values(wide, ["model"]), G)
+    return D.single_batch_drift_joint(both, G, bins).select(*G, "n_base", "n_batch", "ks", "psi")
 
 
 def run_serving_skew(spark, root):
