@@ -59,6 +59,20 @@ def test_missing_values_and_unknown_versions_score_null(spark):
     assert [r.probability for r in NN.score_vectors(df, bank, spark).collect()] == [None, None, None]
 
 
+def test_weights_joined_to_the_rows_score_them_alike(spark):
+    """Two versions of one model, one without weights and missing values, in several slices."""
+    flats = {v: NN.init_params(v, NN.layer_shapes()) for v in (1, 2)}
+    one, two = (NN.layers_table(spark, {"m": flat}).withColumn("version", F.lit(v)) for v, flat in flats.items())
+    weights, rng = one.unionByName(two), np.random.default_rng(4)
+    rows = [(i, "m", i % 3 + 1, [float(v) for v in rng.normal(size=20)]) for i in range(60)]
+    rows += [(60, "m", 1, [1.0] * 19 + [None]), (61, "m", 2, [1.0] * 19 + [float("nan")])]
+    df = spark.createDataFrame(rows, "row_id long, model string, version int, x array<double>")
+    bank = NN.collect_bank(weights, df)
+    expected = {r["row_id"]: r["probability"] for r in NN.score_vectors(df, bank, spark).collect()}
+    found = {r["row_id"]: r["probability"] for r in NN.score_by_version(df, weights, slice_rows=7).collect()}
+    assert found == pytest.approx(expected, abs=1e-12) and sum(p is None for p in found.values()) == 22
+
+
 def test_training_learns_synthetic_table(spark):
     sizes = spark.createDataFrame([("toy", 2500)], "model string, n long")
     rows = synthesize(spark, sizes)
@@ -158,3 +172,16 @@ def test_parameters_stay_on_the_executors(spark, monkeypatch):
     found = {(r["model"], r["layer"]): (len(r["weights"]), len(r["bias"]), r["activation"]) for r in layers.collect()}
     shapes = [(20, 64, "relu"), (64, 32, "relu"), (32, 1, "sigmoid")]
     assert found == {(m, i): shape for m in ("one", "two") for i, shape in enumerate(shapes)}
+
+
+def test_weights_of_new_versions_stay_on_the_executors(spark, small, monkeypatch):
+    """Evaluating what was trained collects no weights, so any number of models can be registered."""
+    from keelson.plans import training
+    from keelson.sources.tables import Store
+
+    rows = synthesize(spark, spark.createDataFrame([("one", 200), ("two", 150)], "model string, n long"))
+    collected, collect = [], type(rows).collect
+    monkeypatch.setattr(type(rows), "collect", lambda self: collected.append(self.columns) or collect(self))
+    result = training.train_and_log(spark, Store(spark, small), rows, epochs=1)
+    assert not [columns for columns in collected if "weights" in columns]
+    assert {(r["model"], r["version"], r["test_auc"] is not None) for r in result.collect()} == {("one", 1, True), ("two", 1, True)}
