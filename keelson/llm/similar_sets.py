@@ -174,6 +174,24 @@ def _may_match(a: str, b: str, percent: int) -> Column:
             & (bits * (100 + percent) <= (100 - percent) * (size_a + size_b)))
 
 
+def _outline() -> list[Column]:
+    """Aggregates of ``about`` that bound the sizes and sketches of a group's sets."""
+    return [F.min("about.n_shingles").alias("least"), F.max("about.n_shingles").alias("most"),
+            *[F.bit_and(f"about.{s}").alias(f"all_{s}") for s in SKETCH], *[F.bit_or(f"about.{s}").alias(f"any_{s}") for s in SKETCH]]
+
+
+def _may_match_any(one: str, percent: int) -> Column:
+    """False if the outline of a group shows that none of its sets is similar enough to ``one``.
+
+    A bit that all of the group's sketches have alike, and ``one`` has not, differs from each of them.
+    """
+    size = F.col(f"{one}.n_shingles")
+    bits = sum(F.bit_count(F.col(f"{one}.{s}").bitwiseAND(F.bitwise_not(f"any_{s}")))
+               + F.bit_count(F.bitwise_not(F.col(f"{one}.{s}")).bitwiseAND(F.col(f"all_{s}"))) for s in SKETCH)
+    return ((100 * F.col("most") >= percent * size) & (100 * size >= percent * F.col("least"))
+            & (bits * (100 + percent) <= (100 - percent) * (size + F.col("most"))))
+
+
 def _profiles(docs: DataFrame, size: int) -> DataFrame:
     """(doc_id, n_shingles, set_id, sketch) of every document: equal sets share a 64-bit set_id."""
 
@@ -249,6 +267,16 @@ def _shared_keys(index: DataFrame) -> DataFrame:
     return index.repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(runs, "key long, set_id long")
 
 
+def _without_repeats(shared: DataFrame) -> DataFrame:
+    """``shared`` (key, set_id) with one key of those that the very same sets share.
+
+    Near copies share most of their segments; one tells as much as all of them.
+    """
+    owners = [F.bit_xor(F.xxhash64("set_id", F.lit(i))).alias(f"owners{i}") for i in range(2)]
+    of_key = shared.groupBy("key").agg(F.count("*").alias("n"), *owners)
+    return shared.join(of_key.groupBy("n", "owners0", "owners1").agg(F.min("key").alias("key")).select("key"), "key")
+
+
 def similar_documents(docs: DataFrame, size: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id.
 
@@ -268,7 +296,7 @@ def similar_documents(docs: DataFrame, size: int = WORDS, percent: int = PERCENT
 
     docs = docs.filter("doc_id IS NOT NULL")
     index = _index(docs, size, percent, _common_shingles(docs, size, profile.count()))
-    shared = staged(_shared_keys(index).join(sets, "set_id").select(
+    shared = staged(_without_repeats(staged(_shared_keys(index), "all-shared-keys")).join(sets, "set_id").select(
         "key", F.col("doc_id").alias("member"), "set_id", F.struct(*about).alias("about")), "shared-keys")
     members = staged(shared.select(F.col("member").alias("doc_id"), F.col("set_id").alias("wanted")).distinct(), "candidates")
     texts = docs.join(gather_small(members.select("doc_id").distinct(), BROADCAST_ROWS), "doc_id", "left_semi")
@@ -307,14 +335,13 @@ def similar_documents(docs: DataFrame, size: int = WORDS, percent: int = PERCENT
     # Two documents share many segments. So what is left to compare is gathered by document and group, and each
     # group's members are looked up once, not in every segment.
     known = grouped(groups)
-    parts = known.groupBy("key", "component").agg(F.count("*").alias("n"), F.first("about").alias("about"))
+    parts = known.groupBy("key", "component").agg(F.count("*").alias("n"), *_outline())
     main = parts.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
     split = staged(main.filter("parts > 1").select("key", "main"), "split-keys")
     parts = parts.join(split.select("key"), "key")
     one = known.join(split, "key").filter("component <> main").select(
         "key", F.col("member").alias("one"), F.col("component").alias("part"), F.col("about").alias("of_one"))
-    apart = (one["key"] == parts["key"]) & (F.col("part") != F.col("component")) & (
-        (F.col("n") > 1) | _may_match("about", "of_one", percent))
+    apart = (one["key"] == parts["key"]) & (F.col("part") != F.col("component")) & _may_match_any("of_one", percent)
     wanted = staged(one.join(parts, apart).select("one", "of_one", "component").distinct(), "document-groups")
     members = known.select("member", "about", "component").distinct()
     both = (wanted["component"] == members["component"]) & _may_match("about", "of_one", percent)

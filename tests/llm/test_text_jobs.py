@@ -264,3 +264,27 @@ def test_kept_chunks_are_bounded_in_bytes():
         assert small.encode(text) == large.encode(text)
         assert sum(len(data) + sum(len(part or b"") for part in made) for data, made in small.chunks.items()) <= 5_000
     assert len(large.chunks) > len(small.chunks) > 0
+
+
+def test_keys_shared_by_the_very_same_sets_count_once(spark):
+    shared = [(key, owner) for key, owners in {1: "ab", 2: "ab", 3: "abc", 4: "bc", 5: "abc"}.items() for owner in owners]
+    rows = spark.createDataFrame([(key, ord(owner)) for key, owner in shared], "key long, set_id long")
+    assert sorted({r["key"] for r in similar_sets._without_repeats(rows).collect()}) == [1, 3, 4]
+
+
+def test_the_outline_of_a_group_hides_no_similar_set(spark):
+    """Groups of two sets, made up of random shingles: one like the set compared with them, or none."""
+    pick = np.random.default_rng(3)
+
+    def about(shingles):
+        return (len(shingles), *map(int, similar_sets._sketch(shingles)))
+
+    rows = []
+    for i in range(40):
+        one, other = pick.integers(0, 2**63, (2, 60)).astype("u8")
+        like = np.append(one[:57], other[:2]) if i % 2 else other[:58]
+        rows += [(i, about(one), about(like)), (i, about(one), about(other))]
+    fields = "struct<n_shingles: long, " + ", ".join(f"{s}: long" for s in similar_sets.SKETCH) + ">"
+    groups = spark.createDataFrame(rows, f"i int, one {fields}, about {fields}").groupBy("i", "one").agg(*similar_sets._outline())
+    kept = {r["i"] for r in groups.filter(similar_sets._may_match_any("one", 80)).collect()}
+    assert kept >= set(range(1, 40, 2)) and len(kept) < 30
