@@ -28,7 +28,8 @@ SIDE, WIDTH, HIDDEN = 3, 16, 32
 #: Each round of training takes its own part of the documents.
 ROUNDS = 2
 STEP, BATCH = 0.1, 1024
-CHUNK = 1 << 15
+#: Words scored at a time, few enough for a core's cache.
+CHUNK = 1 << 11
 
 SHAPES = {"embed": (VOCABULARY, WIDTH), "mix": (2 * SIDE * WIDTH, HIDDEN), "bias": (HIDDEN,),
           "group": (HIDDEN, GROUP), "group_bias": (GROUP,), "word": (HIDDEN, GROUP), "word_bias": (GROUP, GROUP)}
@@ -36,7 +37,11 @@ SHAPES = {"embed": (VOCABULARY, WIDTH), "mix": (2 * SIDE * WIDTH, HIDDEN), "bias
 
 def count_words(docs: DataFrame) -> DataFrame:
     """(word, count) over all texts; words are in lower case and given by their hashes."""
-    return _words(docs).select(F.explode("words").alias("word")).groupBy("word").count()
+    return _counted(_words(docs))
+
+
+def _counted(texts: DataFrame) -> DataFrame:
+    return texts.select(F.explode("words").alias("word")).groupBy("word").count()
 
 
 def count_ids(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -51,6 +56,9 @@ def count_ids(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return hashes, by_id
 
 
+_ONES = np.ones(GROUP, "f4")
+
+
 class Network:
     """Predicts a word from those on both sides."""
 
@@ -77,26 +85,36 @@ class Network:
         return np.concatenate([self.w[k].ravel() for k in SHAPES])
 
     def _forward(self, around: np.ndarray, target: np.ndarray):
+        """(embeddings around, hidden units, scores of the groups, scores of the words in the target's group)."""
         w = self.w
-        seen = w["embed"][around].reshape(len(around), -1)
-        hidden = np.tanh(seen @ w["mix"] + w["bias"])
-        logs = []
-        for scores in (hidden @ w["group"] + w["group_bias"], hidden @ w["word"] + w["word_bias"][target // GROUP]):
-            scores -= scores.max(1, keepdims=True)
-            logs.append(scores - np.log(np.exp(scores).sum(1, keepdims=True)))
-        return seen, hidden, *logs
+        seen = w["embed"].take(around, axis=0).reshape(len(around), -1)
+        hidden = seen @ w["mix"]
+        hidden += w["bias"]
+        np.tanh(hidden, out=hidden)
+        both = []
+        for name, bias in (("group", w["group_bias"]), ("word", w["word_bias"].take(target // GROUP, axis=0))):
+            scores = hidden @ w[name]
+            scores += bias
+            # Hidden units lie between -1 and 1, so scores are seldom large enough for exp to overflow.
+            if np.abs(w[name]).sum(0).max() + np.abs(w[f"{name}_bias"]).max() > 80:
+                scores -= scores.max(1, keepdims=True)
+            both.append(scores)
+        return seen, hidden, *both
 
     def log_probability(self, around: np.ndarray, target: np.ndarray) -> np.ndarray:
         """ln p(target | words around it), for rows of 2 * SIDE ids."""
         _, _, group, word = self._forward(around, target)
         row = np.arange(len(target))
-        return group[row, target // GROUP] + word[row, target % GROUP]
+        found = group[row, target // GROUP] + word[row, target % GROUP]
+        return found - np.log(np.exp(group, out=group) @ _ONES) - np.log(np.exp(word, out=word) @ _ONES)
 
     def learn(self, around: np.ndarray, target: np.ndarray) -> None:
         """One step of gradient descent on a batch."""
         w, row = self.w, np.arange(len(target))
         seen, hidden, group, word = self._forward(around, target)
-        group, word = np.exp(group), np.exp(word)
+        for scores in (group, word):
+            np.exp(scores, out=scores)
+            scores /= (scores @ _ONES)[:, None]
         group[row, target // GROUP] -= 1
         word[row, target % GROUP] -= 1
         back = (group @ w["group"].T + word @ w["word"].T) * (1 - hidden**2)
@@ -166,8 +184,9 @@ _AROUND = np.array([i for i in range(-SIDE, SIDE + 1) if i])
 
 
 def _words(docs: DataFrame) -> DataFrame:
+    """(doc_id, draw, words): each text's words by their hashes, and a number that deals it to a round of training."""
     words = F.filter(F.split(F.lower(whole_text()), r"[^\p{L}\p{M}\p{N}]+"), lambda w: w != "")
-    return docs.select("doc_id", F.transform(words, lambda w: F.xxhash64(w)).alias("words"))
+    return docs.select("doc_id", F.xxhash64("doc_id", "text").alias("draw"), F.transform(words, lambda w: F.xxhash64(w)).alias("words"))
 
 
 def train_network(docs: DataFrame, hashes: np.ndarray, by_id: np.ndarray) -> Network:
@@ -175,6 +194,10 @@ def train_network(docs: DataFrame, hashes: np.ndarray, by_id: np.ndarray) -> Net
 
     ``hashes`` and ``by_id`` are those of ``count_ids``.
     """
+    return _trained(_words(docs), hashes, by_id)
+
+
+def _trained(texts: DataFrame, hashes: np.ndarray, by_id: np.ndarray) -> Network:
     network = Network.fresh(by_id)
 
     def fit(flat: np.ndarray):
@@ -196,8 +219,8 @@ def train_network(docs: DataFrame, hashes: np.ndarray, by_id: np.ndarray) -> Net
         return run
 
     for turn in range(ROUNDS):
-        part = docs.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(ROUNDS)) == turn)
-        trained = _words(part).mapInArrow(fit(network.packed()), "at int, weighted double, seen double")
+        part = texts.filter(F.pmod("draw", F.lit(ROUNDS)) == turn)
+        trained = part.mapInArrow(fit(network.packed()), "at int, weighted double, seen double")
         mean = trained.groupBy("at").agg((F.sum("weighted") / F.sum("seen")).alias("value")).toPandas()
         if len(mean):
             network = Network.unpacked(mean.sort_values("at")["value"].to_numpy())
@@ -212,9 +235,10 @@ def score_documents(docs: DataFrame) -> DataFrame:
     empty. Repeated rows and null ids give a row each. An empty table gives no rows.
     """
     bounded_batches(docs.sparkSession, "8m")
-    counts = staged(count_words(docs), "word-counts")
+    texts = staged(_words(docs), "words")  # counting, training and scoring read them
+    counts = staged(_counted(texts), "word-counts")
     hashes, by_id = count_ids(counts)
-    flat = train_network(docs, hashes, by_id).packed()
+    flat = _trained(texts, hashes, by_id).packed()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, ids = Network.unpacked(flat), WordIds(hashes)
@@ -231,7 +255,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
                 ["doc_id", "n_words", "by_ids", "rare"])
 
     key = docs.schema["doc_id"].dataType.simpleString()
-    scored = _words(docs).mapInArrow(
+    scored = texts.mapInArrow(
         run, f"doc_id {key}, n_words long, by_ids double, rare array<struct<word: long, times: int>>")
     scored = staged(scored.withColumn("row", F.monotonically_increasing_id()), "scores-by-ids")
     of_id = F.get(F.lit(by_id[EDGE - SHARED:EDGE].tolist()), F.pmod("word", F.lit(SHARED)).cast("int"))

@@ -42,3 +42,21 @@ def test_an_empty_table_gives_no_rows_and_further_columns_do_no_harm(spark):
     assert P.score_documents(spark.createDataFrame([], schema)).count() == 0
     row = P.score_documents(spark.createDataFrame([(1, "one two two", "a", 9, "b", 3)], schema)).first()
     assert (row["doc_id"], row["n_words"]) == (1, 3) and row["score"] < 0
+
+
+def test_texts_are_split_into_words_once(spark, monkeypatch):
+    """Counting, training and scoring read the same words instead of splitting every text again."""
+    split, words = [], P._words
+    monkeypatch.setattr(P, "_words", lambda docs: split.append(docs) or words(docs))
+    docs = spark.createDataFrame([(i, sentences(50, i)) for i in range(20)], "doc_id long, text string")
+    assert P.score_documents(docs).count() == 20 and len(split) == 1
+
+
+def test_probabilities_sum_to_one_also_for_large_weights():
+    """Scores beyond what exp can hold give no infinite or missing value."""
+    for scale in (1, 400):
+        network = P.Network.fresh(np.arange(P.VOCABULARY))
+        network.w["word"] *= scale
+        around = np.tile(np.arange(2 * P.SIDE), (P.VOCABULARY, 1))
+        total = np.exp(network.log_probability(around, np.arange(P.VOCABULARY)).astype("f8")).sum()
+        assert abs(total - 1) < 1e-3
