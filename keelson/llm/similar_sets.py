@@ -277,6 +277,30 @@ def _without_repeats(shared: DataFrame) -> DataFrame:
     return shared.join(of_key.groupBy("n", "owners0", "owners1").agg(F.min("key").alias("key")).select("key"), "key")
 
 
+def _split_keys(known: DataFrame) -> DataFrame:
+    """(key, hub) of the keys in ``known`` that several groups share: the hub is the largest set that has the key."""
+    largest = F.max_by("member", F.struct("about.n_shingles", F.xxhash64("member")))
+    return (known.groupBy("key").agg(largest.alias("hub"), F.min("component").alias("one"), F.max("component").alias("other"))
+            .filter("one < other").select("key", "hub"))
+
+
+def _groups_met(known: DataFrame, split: DataFrame, percent: int) -> DataFrame:
+    """(one, of_one, component): documents, and other groups with a key of theirs that may hold similar sets.
+
+    Each group is met from one side at least. Alike documents share hundreds of keys, most with the same hub; so they
+    meet at hubs, where their lists of keys tell whether they share any, and not once in every key.
+    """
+    met = known.join(split, "key")
+    parts = met.groupBy("hub", "component").agg(F.count("*").alias("n"), F.collect_set("key").alias("keys"), *_outline())
+    main = parts.groupBy("hub").agg(F.max_by("component", F.struct("n", "component")).alias("main"))
+    one = met.join(main, "hub").filter("component <> main").groupBy(
+        "hub", F.col("member").alias("one"), F.col("component").alias("part"), F.col("about").alias("of_one")).agg(
+        F.collect_set("key").alias("keys_of_one"))
+    apart = ((one["hub"] == parts["hub"]) & (F.col("part") != F.col("component")) & _may_match_any("of_one", percent)
+             & F.arrays_overlap("keys_of_one", "keys"))
+    return one.join(parts, apart).select("one", "of_one", "component")
+
+
 def similar_documents(docs: DataFrame, size: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id.
 
@@ -332,17 +356,10 @@ def similar_documents(docs: DataFrame, size: int = WORDS, percent: int = PERCENT
         links = linked(pairs) if links is None else links.unionByName(linked(pairs))
         groups = connected_components(links)
 
-    # Two documents share many segments. So what is left to compare is gathered by document and group, and each
-    # group's members are looked up once, not in every segment.
+    # What is left to compare is gathered by document and group, and each group's members are looked up once, not in
+    # every segment.
     known = grouped(groups)
-    parts = known.groupBy("key", "component").agg(F.count("*").alias("n"), *_outline())
-    main = parts.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
-    split = staged(main.filter("parts > 1").select("key", "main"), "split-keys")
-    parts = parts.join(split.select("key"), "key")
-    one = known.join(split, "key").filter("component <> main").select(
-        "key", F.col("member").alias("one"), F.col("component").alias("part"), F.col("about").alias("of_one"))
-    apart = (one["key"] == parts["key"]) & (F.col("part") != F.col("component")) & _may_match_any("of_one", percent)
-    wanted = staged(one.join(parts, apart).select("one", "of_one", "component").distinct(), "document-groups")
+    wanted = staged(_groups_met(known, staged(_split_keys(known), "split-keys"), percent).distinct(), "document-groups")
     members = known.select("member", "about", "component").distinct()
     both = (wanted["component"] == members["component"]) & _may_match("about", "of_one", percent)
     rest = (wanted.join(members, both).select(F.greatest("one", "member").alias("a"), F.least("one", "member").alias("b")).distinct()

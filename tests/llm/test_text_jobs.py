@@ -288,3 +288,25 @@ def test_the_outline_of_a_group_hides_no_similar_set(spark):
     groups = spark.createDataFrame(rows, f"i int, one {fields}, about {fields}").groupBy("i", "one").agg(*similar_sets._outline())
     kept = {r["i"] for r in groups.filter(similar_sets._may_match_any("one", 80)).collect()}
     assert kept >= set(range(1, 40, 2)) and len(kept) < 30
+
+
+def test_groups_that_share_many_keys_meet_once_and_not_in_every_key(spark):
+    """40 keys, each of which most of 24 documents have; documents 0 to 5 are one group, the others are alone.
+
+    Documents 24 and 25 share keys with others, but none with each other.
+    """
+    pick = np.random.default_rng(5)
+    keys = {i: set(map(int, np.flatnonzero(pick.random(40) < 0.8))) for i in range(24)} | {24: {0, 1}, 25: {2, 3}}
+    group = {i: max(i, 5) for i in keys}
+    about = (9, *[0] * len(similar_sets.SKETCH))
+    fields = "struct<n_shingles: long, " + ", ".join(f"{s}: long" for s in similar_sets.SKETCH) + ">"
+    known = spark.createDataFrame([(k, i, about, group[i]) for i in keys for k in keys[i]],
+                                  f"key long, member long, about {fields}, component long")
+    rows = [(r["one"], r["component"]) for r in similar_sets._groups_met(known, similar_sets._split_keys(known), 80).collect()]
+    met = set(rows)
+    for a in keys:
+        for b in range(a):
+            if group[a] != group[b] and keys[a] & keys[b]:
+                assert (a, group[b]) in met or (b, group[a]) in met
+    assert all(group[one] != c and any(keys[one] & keys[i] for i in keys if group[i] == c) for one, c in met)
+    assert len(rows) < 4 * len(met)
