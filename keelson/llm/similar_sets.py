@@ -42,7 +42,8 @@ SAMPLE_DOCS, COMMON_SHARE = 5_000, 0.002
 BROADCAST_ROWS = 4_000_000
 #: With so many documents of each segment its others are compared, turn by turn, before any other pairs are.
 PIVOTS = (1, 12)
-SKETCH = [f"sketch{i}" for i in range(4)]
+#: Sets that differ in more shingles than a sketch has bits look alike to it: 64 bits for each of these.
+SKETCH = [f"sketch{i}" for i in range(16)]
 
 _ODD = 0x9E3779B97F4A7C15
 
@@ -157,8 +158,9 @@ def _fingerprint(shingles: np.ndarray) -> int:
 
 
 def _sketch(shingles: np.ndarray) -> np.ndarray:
-    """Four integers whose bits tell whether an odd number of shingles fell on each."""
-    odd = np.bincount((_mix(shingles) >> np.uint64(56)).astype(np.int64), minlength=64 * len(SKETCH)) & 1
+    """Integers whose bits tell whether an odd number of shingles fell on each."""
+    bits = 64 * len(SKETCH)
+    odd = np.bincount((_mix(shingles) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(bool)).view("i8")
 
 
@@ -278,10 +280,13 @@ def _without_repeats(shared: DataFrame) -> DataFrame:
 
 
 def _split_keys(known: DataFrame) -> DataFrame:
-    """(key, hub) of the keys in ``known`` that several groups share: the hub is the largest set that has the key."""
-    largest = F.max_by("member", F.struct("about.n_shingles", F.xxhash64("member")))
-    return (known.groupBy("key").agg(largest.alias("hub"), F.min("component").alias("one"), F.max("component").alias("other"))
-            .filter("one < other").select("key", "hub"))
+    """(key, hub) of the keys in ``known`` that several groups share: the hub is the document that has the key and
+    meets most others in all such keys, so that variants of one text have it as their hub in nearly all of theirs."""
+    split = (known.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("one"), F.max("component").alias("other"))
+             .filter("one < other").select("key", "n"))
+    met = known.select("key", "member").join(split, "key")
+    often = met.groupBy("member").agg(F.sum("n").alias("met"))
+    return met.join(often, "member").groupBy("key").agg(F.max_by("member", F.struct("met", F.xxhash64("member"))).alias("hub"))
 
 
 def _groups_met(known: DataFrame, split: DataFrame, percent: int) -> DataFrame:

@@ -310,3 +310,25 @@ def test_groups_that_share_many_keys_meet_once_and_not_in_every_key(spark):
                 assert (a, group[b]) in met or (b, group[a]) in met
     assert all(group[one] != c and any(keys[one] & keys[i] for i in keys if group[i] == c) for one, c in met)
     assert len(rows) < 4 * len(met)
+
+
+def test_variants_of_one_text_meet_at_it_and_leave_few_comparisons(spark):
+    """Made-up sets of 900 shingles: document 0 and 40 variants that lack 15 in 100 of its shingles and have others instead.
+
+    No two are similar enough, except 39 and 40. All have the keys of document 0 but for some that vary.
+    """
+    pick = np.random.default_rng(7)
+    text = pick.integers(0, 2**63, 900).astype("u8")
+    sets = [text, *[np.where(pick.random(900) < 0.15, pick.integers(0, 2**63, 900).astype("u8"), text) for _ in range(39)]]
+    sets.append(sets[39][20:])
+    keys = [set(range(30)), *[set(map(int, np.flatnonzero(pick.random(30) < 0.7))) for _ in range(39)]]
+    keys.append(keys[39])
+    fields = "struct<n_shingles: long, " + ", ".join(f"{s}: long" for s in similar_sets.SKETCH) + ">"
+    known = spark.createDataFrame(
+        [(k, i, (len(s), *map(int, similar_sets._sketch(s))), i) for i, s in enumerate(sets) for k in keys[i]],
+        f"key long, member long, about {fields}, component long")
+    split = similar_sets._split_keys(known)
+    assert {(r["key"], r["hub"]) for r in split.collect()} == {(k, 0) for k in range(30)}
+    rows = [(r["one"], r["component"]) for r in similar_sets._groups_met(known, split, 80).collect()]
+    assert {(39, 40), (40, 39)} & set(rows)
+    assert len(rows) < 2 * len(sets)
